@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -37,3 +37,13 @@ def dataset_tag(data_dir: str) -> str:
 def job_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """Path of a job output for the tables in ``data_dir``."""
     return "/".join([checkpoint_root(spark), "flowlens", dataset_tag(data_dir), *parts])
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the checkpoint directory and continue from the written copy.
+
+    Cuts the lineage, so later passes re-read the copy instead of recomputing it,
+    and a lost executor costs a re-read, not a recomputation.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
