@@ -10,6 +10,9 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +21,10 @@ from flowlens.operators.joins import attach_small
 
 # Largest number of distinct column values a cross-tabulation spreads into cells.
 CROSSTAB_VALUE_LIMIT = 10_000
+# Correlation matrices with more pairs than this are built from Gram matrices.
+PAIR_AGGREGATE_LIMIT = 100
+# Relative size below which a centred sum of squares counts as zero (a constant column).
+ZERO_VARIANCE = 1e-12
 
 
 def _rows(agg: DataFrame, structs: list[Column]) -> DataFrame:
@@ -104,8 +111,12 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], full: bool = True) ->
     ``full`` gives every ordered pair with the diagonal; otherwise only pairs with
     ``col_a`` before ``col_b``.  The matrix is computed once per unordered pair and
     mirrored, so it is exactly symmetric, and the diagonal is 1 unless NULL.
+    Up to ``PAIR_AGGREGATE_LIMIT`` pairs are one aggregate of built-in regression
+    sums; wider matrices use per-task Gram matrices (see ``pairwise_gram``).
     """
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
+    if len(pairs) > PAIR_AGGREGATE_LIMIT:
+        return _gram_correlation(df, list(cols), full)
     aggs = [guarded_correlation(a, b) for a, b in pairs]
     if full:
         aggs += [F.when((F.count(F.col(c)) >= 2) & (F.stddev_samp(_d(F.col(c))) > 0), F.lit(1.0))
@@ -129,6 +140,73 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], full: bool = True) ->
     return _rows(agg, structs)
 
 
+def pairwise_gram(df: DataFrame, cols: Sequence[str]) -> dict[str, np.ndarray]:
+    """Pairwise-complete sums of every column pair, in one pass over the rows.
+
+    With m_j the non-NULL indicator and x_j the value shifted by the column mean
+    (0 where NULL), each task adds up four k x k matrices for its rows:
+    n = M'M (rows where both are present), sx = X'M (sum of a where b is present),
+    sxx = (X*X)'M and sxy = X'X.  Tasks emit their matrices as (matrix, cell, value)
+    rows that one grouped sum adds up, so only k x k numbers per task cross the
+    shuffle.  The centring keeps the sums of large-valued columns accurate.
+    """
+    cols = list(cols)
+    k = len(cols)
+    doubles = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+    means = doubles.agg(*[F.avg(f"c{i}").alias(f"c{i}") for i in range(k)]).first()
+    shift = np.array([means[i] if means[i] is not None else 0.0 for i in range(k)])
+    names = [f"c{i}" for i in range(k)]
+
+    def task_sums(batches):
+        acc = None
+        for pdf in batches:
+            x = pdf[names].to_numpy(dtype="float64")
+            present = ~np.isnan(x)
+            xc = np.where(present, x - shift, 0.0)
+            m = present.astype("float64")
+            parts = (m.T @ m, xc.T @ m, (xc * xc).T @ m, xc.T @ xc)
+            acc = parts if acc is None else tuple(a + p for a, p in zip(acc, parts))
+        if acc is not None:
+            cells = np.arange(k * k)
+            yield pd.DataFrame({
+                "matrix": np.repeat(np.arange(4), k * k).astype("int32"),
+                "cell": np.tile(cells, 4).astype("int32"),
+                "value": np.concatenate([a.ravel() for a in acc]),
+            })
+
+    sums = (doubles.mapInPandas(task_sums, "matrix int, cell int, value double")
+            .groupBy("matrix", "cell").agg(F.sum("value").alias("value")).collect())
+    out = {name: np.zeros((k, k)) for name in ("n", "sx", "sxx", "sxy")}
+    order = ("n", "sx", "sxx", "sxy")
+    for r in sums:
+        out[order[r["matrix"]]].flat[r["cell"]] = r["value"]
+    return out
+
+
+def _pair_r(g: dict[str, np.ndarray], a: int, b: int) -> float | None:
+    n = g["n"][a, b]
+    if n < 2:
+        return None
+    sa, sb = g["sx"][a, b], g["sx"][b, a]
+    saa, sbb = g["sxx"][a, b], g["sxx"][b, a]
+    sxx = saa - sa * sa / n
+    syy = sbb - sb * sb / n
+    if sxx <= ZERO_VARIANCE * max(saa, 1e-300) or syy <= ZERO_VARIANCE * max(sbb, 1e-300):
+        return None
+    if a == b:
+        return 1.0
+    sxy = g["sxy"][a, b] - sa * sb / n
+    return float(max(-1.0, min(1.0, sxy / (math.sqrt(sxx) * math.sqrt(syy)))))
+
+
+def _gram_correlation(df: DataFrame, cols: list[str], full: bool) -> DataFrame:
+    g = pairwise_gram(df, cols)
+    idx = range(len(cols))
+    pairs = [(a, b) for a in idx for b in idx] if full else [(a, b) for a in idx for b in idx if a < b]
+    rows = [(cols[a], cols[b], _pair_r(g, min(a, b), max(a, b))) for a, b in pairs]
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, r double")
+
+
 def pair_covariance(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Sample covariance of each pair over rows where both are non-NULL."""
     aggs = []

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlens import schema
 from flowlens.operators import cleaning, counting
 from flowlens.sources.tables import read_table
 from flowlens.workspace import job_path
@@ -126,3 +127,88 @@ def null_sentinel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     from flowlens.operators.profiling import missing_value_profile
     return missing_value_profile(raw_flows(spark, data_dir))
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each constant below states in SQL what the job of the same name returns, over the
+# input tables registered as views under their names.  Tests compare the jobs with it.
+
+
+def _clean_column_sql(name: str) -> str:
+    filled = f"coalesce(nullif({name}, '-'), 'Normal')"
+    if name == "attack_cat":
+        stripped = f"replace({filled}, ' ', '')"
+        return f"CASE WHEN {stripped} = 'Backdoor' THEN 'Backdoors' ELSE {stripped} END AS attack_cat"
+    if name == "service":
+        return f"replace({filled}, ' ', '') AS service"
+    if name in ("proto", "state"):
+        return f"{filled} AS {name}"
+    if name == "ct_ftp_cmd":
+        return ("CASE WHEN regexp_full_match(trim(ct_ftp_cmd), '-?[0-9]+') "
+                "THEN TRY_CAST(trim(ct_ftp_cmd) AS INTEGER) END AS ct_ftp_cmd")
+    if name == "attack_label":
+        return "CAST(attack_label AS VARCHAR) AS attack_label"
+    return f'"{name}"'
+
+
+# Cleaned flow rows as a common table expression named ``clean``.
+CLEAN_FLOWS_CTE = ("clean AS (SELECT " + ", ".join(_clean_column_sql(c) for c in schema.CLEAN_COLUMNS)
+                   + " FROM flow_records)")
+
+CLEAN_FLOWS_SQL = f"WITH {CLEAN_FLOWS_CTE} SELECT * FROM clean"
+
+DEDUPE_FLOWS_SQL = f"WITH {CLEAN_FLOWS_CTE} SELECT DISTINCT * FROM clean"
+
+ATTACK_CATEGORY_COUNTS_SQL = f"""WITH {CLEAN_FLOWS_CTE}
+SELECT attack_cat, count(*) AS n FROM clean GROUP BY attack_cat ORDER BY n DESC, attack_cat"""
+
+SERVICE_COUNTS_SQL = f"""WITH {CLEAN_FLOWS_CTE}
+SELECT service, count(*) AS n FROM clean GROUP BY service ORDER BY n DESC, service"""
+
+TOP_SERVICES_SQL = f"""WITH {CLEAN_FLOWS_CTE}, c AS (SELECT service, count(*) AS n FROM clean GROUP BY service)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, service) AS INTEGER) AS rank, service, n
+FROM c ORDER BY n DESC, service LIMIT 10"""
+
+PROTO_STATE_COUNTS_SQL = f"""WITH {CLEAN_FLOWS_CTE}
+SELECT proto, state, count(*) AS n FROM clean GROUP BY proto, state"""
+
+LABEL_CONSISTENCY_CHECK_SQL = f"""WITH {CLEAN_FLOWS_CTE}
+SELECT flow_id, max(attack_cat) AS attack_cat, max(attack_label) AS attack_label, count(*) AS copies
+FROM clean GROUP BY flow_id
+HAVING max(CASE WHEN (attack_label = '1' AND attack_cat = 'Normal')
+                  OR (attack_label = '0' AND attack_cat <> 'Normal') THEN 1 ELSE 0 END) = 1"""
+
+TOP_SOURCE_HOSTS_BY_BYTES_SQL = """WITH f AS (SELECT DISTINCT flow_id, srcip, sbytes, dbytes, attack_label FROM flow_records),
+h AS (SELECT srcip, count(*) AS flows,
+             CAST(sum(coalesce(CAST(sbytes AS BIGINT), 0) + coalesce(CAST(dbytes AS BIGINT), 0)) AS BIGINT) AS bytes,
+             count_if(attack_label = 1) AS attack_flows
+      FROM f GROUP BY srcip)
+SELECT CAST(row_number() OVER (ORDER BY bytes DESC, srcip) AS INTEGER) AS rank, srcip, flows, bytes, attack_flows
+FROM h ORDER BY bytes DESC, srcip LIMIT 20"""
+
+HOURLY_ATTACK_COUNTS_SQL = f"""WITH {CLEAN_FLOWS_CTE}, d AS (SELECT DISTINCT flow_id, Stime, attack_cat FROM clean)
+SELECT to_timestamp(Stime - Stime % 3600) AS hour, attack_cat, count(*) AS flows
+FROM d GROUP BY ALL"""
+
+ATTACK_COUNTS_BY_SENSOR_DAY_SQL = """WITH d AS (
+  SELECT DISTINCT flow_id, sensor_id, Stime, Ltime, ingest_ts, attack_label FROM flow_records)
+SELECT sensor_id, CAST(DATE '1970-01-01' + CAST(floor(Stime / 86400) AS INTEGER) AS DATE) AS day,
+       count(*) AS flows, count_if(attack_label = 1) AS attack_flows,
+       count_if(epoch_us(ingest_ts) > (Ltime + 3600) * 1000000) AS late_flows
+FROM d GROUP BY ALL"""
+
+
+def _null_sentinel_sql() -> str:
+    cols = [("flow_id", "bigint"), ("sensor_id", "int"), ("ingest_ts", "timestamp")] + list(schema.EXPORT_FIELDS)
+    parts = []
+    for i, (name, kind) in enumerate(cols):
+        text_col = kind == "string"
+        dashes = f"""count_if("{name}" = '-')""" if text_col else "0"
+        blanks = f"""count_if(regexp_full_match("{name}", '\\s*'))""" if text_col else "0"
+        parts.append(f"""SELECT {i + 1} AS position, '{name}' AS column_name, count(*) AS rows,
+  count(*) - count("{name}") AS nulls, CAST({dashes} AS BIGINT) AS dashes, CAST({blanks} AS BIGINT) AS blanks
+FROM flow_records""")
+    return "\nUNION ALL\n".join(parts)
+
+
+NULL_SENTINEL_PROFILE_SQL = _null_sentinel_sql()
