@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flowlens.operators import counting, evaluation, profiling
 from flowlens.operators.joins import attach_small
-from flowlens.plans.flows import cleaned, raw_flows
+from flowlens.plans.flows import CLEAN_FLOWS_CTE, cleaned, raw_flows
 from flowlens.sources.tables import read_table
 
 
@@ -158,3 +158,132 @@ def class_index_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     with_xy = attach_small(with_y, idx.withColumnRenamed("value", "predicted_cat")
                            .withColumnRenamed("index", "x"), ["predicted_cat"])
     return profiling.linear_fit(with_xy, "x", "y", ["detector"])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# What each detector job returns, stated over the input tables; tests compare them.
+
+LATEST_SCORES_CTE = f"""{CLEAN_FLOWS_CTE},
+labels AS (SELECT flow_id, max(CASE WHEN attack_label = '1' THEN 1 ELSE 0 END) AS label,
+                  max(attack_cat) AS true_cat FROM clean GROUP BY flow_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY flow_id, detector
+                                        ORDER BY scored_at DESC, score_id DESC) AS rn
+           FROM detector_scores),
+latest AS (SELECT r.flow_id, r.detector, r.scored_at, r.p_attack,
+                  CASE WHEN r.p_attack >= 0.5 THEN 1 WHEN r.p_attack < 0.5 THEN 0 END AS prediction,
+                  r.predicted_cat, l.label, l.true_cat
+           FROM ranked r JOIN labels l USING (flow_id) WHERE rn = 1),
+scored AS (SELECT * FROM latest WHERE p_attack IS NOT NULL)"""
+
+LATEST_DETECTOR_SCORES_SQL = f"WITH {LATEST_SCORES_CTE} SELECT * FROM latest"
+
+BINARY_ACCURACY_SQL = f"""WITH {LATEST_SCORES_CTE}
+SELECT detector, count(*) AS rows, avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END) AS accuracy,
+       1 - avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END) AS error
+FROM scored GROUP BY detector"""
+
+BINARY_CONFUSION_COUNTS_SQL = f"""WITH {LATEST_SCORES_CTE},
+d AS (SELECT DISTINCT detector FROM scored),
+pairs AS (SELECT d.detector, l.v AS label, p.v AS prediction
+          FROM d, (VALUES (0), (1)) l(v), (VALUES (0), (1)) p(v)),
+c AS (SELECT detector, label, prediction, count(*) AS n FROM scored GROUP BY ALL)
+SELECT pairs.detector, CAST(pairs.label AS INTEGER) AS label, CAST(pairs.prediction AS INTEGER) AS prediction,
+       coalesce(c.n, 0) AS n
+FROM pairs LEFT JOIN c USING (detector, label, prediction)"""
+
+CURVE_CTE = f"""{LATEST_SCORES_CTE},
+s AS (SELECT detector, p_attack AS score, count_if(label = 1) AS pos, count_if(label <> 1) AS neg
+      FROM scored GROUP BY ALL),
+cum AS (SELECT *, sum(pos) OVER w AS cum_pos, sum(neg) OVER w AS cum_neg,
+               CAST(row_number() OVER w AS INTEGER) AS point
+        FROM s WINDOW w AS (PARTITION BY detector ORDER BY score DESC
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+tot AS (SELECT detector, sum(pos) AS P, sum(neg) AS N, count(*) AS m FROM s GROUP BY detector)"""
+
+BINARY_ROC_CURVE_SQL = f"""WITH {CURVE_CTE}
+SELECT detector, 0 AS point, CAST(NULL AS DOUBLE) AS threshold, 0.0 AS fpr, 0.0 AS tpr FROM tot
+UNION ALL
+SELECT detector, point, score, CASE WHEN N > 0 THEN cum_neg / N ELSE 0 END,
+       CASE WHEN P > 0 THEN cum_pos / P ELSE 0 END FROM cum JOIN tot USING (detector)
+UNION ALL
+SELECT detector, CAST(m + 1 AS INTEGER), NULL, 1.0, 1.0 FROM tot"""
+
+BINARY_PR_CURVE_SQL = f"""WITH {CURVE_CTE},
+pts AS (SELECT detector, point, score AS threshold, CASE WHEN P > 0 THEN cum_pos / P ELSE 0 END AS recall,
+               CASE WHEN cum_pos + cum_neg > 0 THEN cum_pos / (cum_pos + cum_neg) ELSE 0 END AS precision
+        FROM cum JOIN tot USING (detector))
+SELECT detector, 0 AS point, CAST(NULL AS DOUBLE) AS threshold, 0.0 AS recall, precision FROM pts WHERE point = 1
+UNION ALL SELECT * FROM pts"""
+
+BINARY_AUC_SQL = f"""WITH {CURVE_CTE}
+SELECT detector, CAST(sum(pos) + sum(neg) AS BIGINT) AS rows,
+       CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+            THEN sum(neg * (cum_pos - pos / 2.0)) / (sum(pos) * sum(neg)) END AS auc
+FROM cum GROUP BY detector"""
+
+TOP_CONFIDENT_NORMAL_PREDICTIONS_SQL = f"""WITH {LATEST_SCORES_CTE},
+r AS (SELECT *, row_number() OVER (PARTITION BY detector ORDER BY 1 - p_attack DESC, flow_id) AS rank
+      FROM scored WHERE prediction = 0)
+SELECT detector, CAST(rank AS INTEGER) AS rank, flow_id, p_attack, label FROM r WHERE rank <= 20"""
+
+DETECTOR_DAILY_QUALITY_SQL = f"""WITH {LATEST_SCORES_CTE},
+dd AS (SELECT *, CAST(scored_at AS DATE) AS day FROM scored),
+s AS (SELECT detector, day, p_attack AS score, count_if(label = 1) AS pos, count_if(label <> 1) AS neg
+      FROM dd GROUP BY ALL),
+cum AS (SELECT *, sum(pos) OVER (PARTITION BY detector, day ORDER BY score DESC
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_pos FROM s),
+auc AS (SELECT detector, day, CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+                                   THEN sum(neg * (cum_pos - pos / 2.0)) / (sum(pos) * sum(neg)) END AS auc
+        FROM cum GROUP BY ALL)
+SELECT detector, day, count(*) AS rows, count_if(label = 1) AS positives, any_value(auc.auc) AS auc,
+       avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM dd JOIN auc USING (detector, day) GROUP BY detector, day"""
+
+SCORE_COVERAGE_CHECK_SQL = """WITH known AS (SELECT DISTINCT flow_id FROM flow_records),
+per_flow AS (SELECT DISTINCT detector, flow_id FROM detector_scores),
+f AS (SELECT detector, count_if(k.flow_id IS NOT NULL) AS scored_flows, count_if(k.flow_id IS NULL) AS orphan_flows
+      FROM per_flow p LEFT JOIN known k USING (flow_id) GROUP BY detector),
+per_msg AS (SELECT detector, score_id, count(*) AS copies, max(CASE WHEN p_attack IS NULL THEN 1 ELSE 0 END) AS nul
+            FROM detector_scores GROUP BY ALL),
+m AS (SELECT detector, count_if(nul = 1) AS null_scores, CAST(sum(copies - 1) AS BIGINT) AS repeated_rows
+      FROM per_msg GROUP BY detector)
+SELECT detector, (SELECT count(*) FROM known) AS flows, scored_flows,
+       (SELECT count(*) FROM known) - scored_flows AS unscored_flows, orphan_flows, null_scores, repeated_rows
+FROM f JOIN m USING (detector)"""
+
+CATEGORY_CONFUSION_MATRIX_SQL = f"""WITH {LATEST_SCORES_CTE}
+SELECT detector, true_cat, predicted_cat, count(*) AS n FROM latest GROUP BY ALL"""
+
+PER_CLASS_CTE = f"""{LATEST_SCORES_CTE},
+classes AS (SELECT detector, true_cat AS c FROM latest UNION SELECT detector, predicted_cat FROM latest),
+per AS (SELECT k.detector, k.c AS class_name,
+               count_if(l.true_cat = k.c) AS support,
+               count_if(l.true_cat = k.c AND l.predicted_cat = k.c) AS tp,
+               count_if(l.predicted_cat = k.c AND l.true_cat <> k.c) AS fp,
+               count(*) AS N
+        FROM classes k JOIN latest l USING (detector) GROUP BY ALL),
+m AS (SELECT *, CASE WHEN N - support > 0 THEN fp / (N - support) ELSE 0 END AS fpr,
+             CASE WHEN support > 0 THEN tp / support ELSE 0 END AS recall,
+             CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS precision FROM per),
+f AS (SELECT *, CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall)
+                     ELSE 0 END AS f1 FROM m)"""
+
+PER_CATEGORY_METRICS_SQL = f"""WITH {PER_CLASS_CTE}
+SELECT detector, class_name, support, tp, fp, fpr, recall, precision, f1 FROM f"""
+
+WEIGHTED_CATEGORY_METRICS_SQL = f"""WITH {PER_CLASS_CTE}
+SELECT detector, sum(tp) / any_value(N) AS accuracy,
+       sum(support / N * fpr) AS weighted_fpr, sum(support / N * recall) AS weighted_recall,
+       sum(support / N * precision) AS weighted_precision, sum(support / N * f1) AS weighted_f1
+FROM f GROUP BY detector"""
+
+CLASS_INDEX_LINEAR_FIT_SQL = f"""WITH {LATEST_SCORES_CTE},
+idx AS (SELECT attack_cat AS v, CAST(row_number() OVER (ORDER BY count(*) DESC, attack_cat) - 1 AS INTEGER) AS i
+        FROM clean GROUP BY attack_cat),
+xy AS (SELECT l.detector, CAST(p.i AS DOUBLE) AS x, CAST(t.i AS DOUBLE) AS y
+       FROM latest l JOIN idx t ON l.true_cat = t.v JOIN idx p ON l.predicted_cat = p.v)
+SELECT detector, regr_count(y, x) AS n,
+       CASE WHEN regr_count(y, x) >= 2 AND regr_sxx(y, x) > 0 THEN regr_sxy(y, x) / regr_sxx(y, x) END AS slope,
+       CASE WHEN regr_count(y, x) >= 2 AND regr_sxx(y, x) > 0
+            THEN regr_avgy(y, x) - regr_sxy(y, x) / regr_sxx(y, x) * regr_avgx(y, x) END AS intercept
+FROM xy GROUP BY detector"""

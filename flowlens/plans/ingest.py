@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from flowlens import schema
 from flowlens.functions import text
 from flowlens.operators import upsert
-from flowlens.plans.flows import deduplicated, raw_flows
+from flowlens.plans.flows import CLEAN_FLOWS_CTE, deduplicated, raw_flows
 from flowlens.sources import export_lines as lines_io
 from flowlens.sources.tables import read_table
 from flowlens.workspace import job_path
@@ -158,3 +158,65 @@ def review_label_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     updates = usable_reviews(read_table(spark, data_dir, "label_reviews"), known)
     upsert.upsert_latest(spark, path, updates, LABEL_KEYS, LABEL_ORDER)
     return spark.read.parquet(path).select("flow_id", "attack_cat", "attack_label", "label_source", "reviewed_at")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# What the ingest and label jobs return, stated over the input tables; tests compare them.
+
+
+def _field_sql(i: int, name: str, kind: str) -> tuple[str, str]:
+    raw = f"f[{i + 1}]"
+    if kind == "string":
+        value = f"CASE WHEN {raw} <> '' THEN {raw} END"
+    elif kind in ("int", "bigint"):
+        target = "INTEGER" if kind == "int" else "BIGINT"
+        value = f"CASE WHEN regexp_full_match({raw}, '-?[0-9]+') THEN TRY_CAST({raw} AS {target}) END"
+    else:
+        value = (f"CASE WHEN regexp_full_match({raw}, '[-+]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][-+]?[0-9]+)?') "
+                 f"THEN TRY_CAST({raw} AS FLOAT) END")
+    bad = f"({raw} <> '' AND ({value}) IS NULL)"
+    return f'{value} AS "{name}"', bad
+
+
+def _classified_sql(source: str) -> str:
+    fields = [_field_sql(i, n, k) for i, (n, k) in enumerate(schema.EXPORT_FIELDS)]
+    any_bad = " OR ".join(b for _, b in fields)
+    header = ("(line_no = 1 AND lower(trim(regexp_replace(f[1], '^﻿', ''))) = 'srcip')")
+    return f"""split AS (SELECT *, string_split(line, ',') AS f FROM {source}),
+classified AS (
+  SELECT file_name, line_no, line,
+    CASE WHEN {header} THEN 'header' WHEN regexp_full_match(line, '\\s*') THEN 'empty'
+         WHEN len(f) <> 49 OR {any_bad} THEN 'bad' ELSE 'good' END AS kind,
+    {", ".join(v for v, _ in fields)}
+  FROM split)"""
+
+
+INGEST_EXPORT_LINES_SQL = (
+    "WITH lines AS (SELECT DISTINCT file_name, line_no, line FROM export_lines),\n"
+    + _classified_sql("lines")
+    + "\nSELECT file_name, line_no, " + ", ".join(f'"{n}"' for n in schema.EXPORT_COLUMNS)
+    + " FROM classified WHERE kind = 'good'")
+
+EXPORT_FILE_AUDIT_SQL = (
+    "WITH lines AS (SELECT file_name, line_no, count(*) AS copies, max(line) AS line FROM export_lines GROUP BY ALL),\n"
+    + _classified_sql("lines").replace("SELECT file_name, line_no, line,", "SELECT file_name, line_no, line, copies,")
+    + """
+SELECT file_name, CAST(max(copies) AS INTEGER) AS copies, count(*) AS lines, bool_or(kind = 'header') AS has_header,
+       count_if(kind = 'good') AS good_lines, count_if(kind = 'bad') AS bad_lines, count_if(kind = 'empty') AS empty_lines
+FROM classified GROUP BY file_name""")
+
+_VERDICTS = ", ".join(f"('{k}', '{v}')" for k, v in sorted(
+    {**{n.lower(): n for n in schema.CATEGORY_NAMES},
+     **{k.lower(): v for k, v in schema.CATEGORY_ALIASES.items()}}.items()))
+
+REVIEW_LABEL_UPSERT_SQL = f"""WITH {CLEAN_FLOWS_CTE},
+d AS (SELECT DISTINCT flow_id, attack_cat, attack_label FROM clean),
+canon(k, v) AS (VALUES {_VERDICTS}),
+r AS (SELECT r.flow_id, r.reviewed_at, r.review_id, c.v AS verdict
+      FROM label_reviews r JOIN canon c ON lower(regexp_replace(r.attack_cat, '\\s', '', 'g')) = c.k
+      WHERE r.flow_id IN (SELECT flow_id FROM flow_records)),
+w AS (SELECT *, row_number() OVER (PARTITION BY flow_id ORDER BY reviewed_at DESC, review_id DESC) AS rn FROM r)
+SELECT d.flow_id, coalesce(w.verdict, d.attack_cat) AS attack_cat,
+       CASE WHEN w.verdict IS NULL THEN d.attack_label WHEN w.verdict = 'Normal' THEN '0' ELSE '1' END AS attack_label,
+       CASE WHEN w.verdict IS NULL THEN 'capture' ELSE 'review' END AS label_source, w.reviewed_at
+FROM d LEFT JOIN (SELECT * FROM w WHERE rn = 1) w USING (flow_id)"""

@@ -237,3 +237,13 @@ GROUP BY {key}point, x, n, h"""
 
 KERNEL_DENSITY_CURVE_SQL = _density_sql("is_ftp_login", None)
 KERNEL_DENSITY_BY_CATEGORY_SQL = _density_sql("sbytes", "attack_cat")
+
+FLOW_PROFILE_REPORT_SQL = (
+    f"WITH {CLEAN_FLOWS_CTE}, m AS (SELECT " + ", ".join(f"avg({_q(c)}) AS m_{c}" for c in B) + " FROM clean)\n"
+    + _union([f"""SELECT '{c}' AS column_name, count("{c}") AS n, avg({_q(c)}) AS mean,
+  stddev_samp({_q(c)}) AS stddev, min({_q(c)}) AS min, max({_q(c)}) AS max,
+  CASE WHEN count("{c}") > 0 AND var_pop({_q(c)}) > 0
+       THEN avg(power({_q(c)} - m.m_{c}, 3)) / power(var_pop({_q(c)}), 1.5) END AS skewness,
+  CASE WHEN count("{c}") > 0 AND var_pop({_q(c)}) > 0
+       THEN avg(power({_q(c)} - m.m_{c}, 4)) / power(var_pop({_q(c)}), 2) - 3 END AS kurtosis
+FROM clean, m""" for c in B]))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from flowlens import schema
 from flowlens.operators import counting, evaluation, features, models, splitting
-from flowlens.plans.flows import cleaned
+from flowlens.plans.flows import CLEAN_FLOWS_CTE, cleaned
 from flowlens.workspace import job_path, materialize
 
 CATEGORICAL = list(schema.CATEGORICAL_FEATURES)
@@ -444,3 +444,104 @@ def tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("leaf_id", "rule", "depth", "predicted",
                       F.coalesce("test_rows", F.lit(0)).alias("test_rows"),
                       F.coalesce("correct", F.lit(0)).alias("correct"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# What the split and encoding jobs return, stated over the input tables; tests compare them.
+
+_SIDE_SQL = ("CASE WHEN CAST('0x' || substr(md5('2018:' || CAST(flow_id AS VARCHAR)), 1, 8) AS BIGINT)"
+             " / 4294967296.0 < 0.7 THEN 'train' ELSE 'test' END")
+
+SPLIT_CTE = f"{CLEAN_FLOWS_CTE}, sided AS (SELECT *, {_SIDE_SQL} AS split FROM clean)"
+
+TRAIN_TEST_SPLIT_SQL = f"WITH {SPLIT_CTE} SELECT DISTINCT flow_id, split FROM sided"
+
+SPLIT_SIZES_SQL = f"""WITH {SPLIT_CTE}
+SELECT 'train' AS split, count_if(split = 'train') AS rows FROM sided
+UNION ALL SELECT 'test', count_if(split = 'test') FROM sided"""
+
+CLASS_BALANCE_BY_SPLIT_SQL = f"""WITH {SPLIT_CTE}, c AS (SELECT split, attack_cat, count(*) AS rows FROM sided GROUP BY ALL)
+SELECT split, attack_cat, rows, rows / sum(rows) OVER (PARTITION BY split) AS share FROM c"""
+
+_INDEX_COLUMNS = ("proto", "service", "attack_cat", "attack_label")
+
+CATEGORY_INDEX_MAP_SQL = f"WITH {CLEAN_FLOWS_CTE}, c AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS rows FROM clean GROUP BY 2"
+    for c in _INDEX_COLUMNS) + """)
+SELECT column_name, value, rows,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY rows DESC, value) - 1 AS INTEGER) AS index
+FROM c"""
+
+
+def _doubles_sql(cols) -> str:
+    return "[" + ", ".join(f'coalesce(CAST("{c}" AS DOUBLE), 0.0)' for c in cols) + "]"
+
+
+ASSEMBLE_FEATURE_VECTORS_SQL = f"""WITH {CLEAN_FLOWS_CTE}
+SELECT flow_id, {_doubles_sql(CATEGORY_FEATURES)} AS features FROM clean"""
+
+
+def _index_cte(col: str, source: str, where: str = "") -> str:
+    return (f"idx_{col} AS (SELECT {col} AS v, CAST(row_number() OVER (ORDER BY count(*) DESC, {col}) - 1 AS INTEGER)"
+            f" AS i, count(*) OVER () AS k FROM {source} {where} GROUP BY {col})")
+
+
+ONE_HOT_ENCODING_SQL = f"""WITH {CLEAN_FLOWS_CTE}, {_index_cte('proto', 'clean')}, {_index_cte('service', 'clean')}
+SELECT c.flow_id,
+  list_transform(range(p.k - 1), lambda j: CASE WHEN j = p.i THEN 1.0 ELSE 0.0 END) AS proto_vec,
+  list_transform(range(s.k - 1), lambda j: CASE WHEN j = s.i THEN 1.0 ELSE 0.0 END) AS service_vec
+FROM clean c JOIN idx_proto p ON c.proto = p.v JOIN idx_service s ON c.service = s.v"""
+
+ENCODED_CTE = f"""{SPLIT_CTE},
+{_index_cte('proto', 'sided', "WHERE split = 'train'")}, {_index_cte('service', 'sided', "WHERE split = 'train'")},
+kp AS (SELECT count(*) AS k FROM idx_proto), ks AS (SELECT count(*) AS k FROM idx_service),
+enc AS (
+  SELECT d.flow_id, d.split, d.attack_cat, CASE WHEN d.attack_label = '1' THEN 1.0 ELSE 0.0 END AS label,
+    list_concat(
+      list_transform(range(kp.k), lambda j: CASE WHEN j = p.i THEN 1.0 ELSE 0.0 END),
+      list_transform(range(ks.k), lambda j: CASE WHEN j = s.i THEN 1.0 ELSE 0.0 END),
+      {_doubles_sql(NUMERIC)}) AS features
+  FROM sided d CROSS JOIN kp CROSS JOIN ks
+  LEFT JOIN idx_proto p ON d.proto = p.v LEFT JOIN idx_service s ON d.service = s.v)"""
+
+ENCODED_TRAINING_TABLE_SQL = f"WITH {ENCODED_CTE} SELECT flow_id, split, label, features FROM enc"
+
+
+def _naive_bayes_sql(label: str, extra: str = "") -> str:
+    return f"""WITH {ENCODED_CTE}{extra},
+cells AS (SELECT {label} AS label, CAST(j - 1 AS INTEGER) AS feature_index, features[j] AS v
+          FROM enc, range(1, len(features) + 1) AS r(j) WHERE split = 'train'),
+per AS (SELECT label, count(*) AS n_c FROM enc WHERE split = 'train' GROUP BY 1),
+sums AS (SELECT label, feature_index, sum(v) AS s FROM cells GROUP BY ALL),
+tot AS (SELECT label, sum(s) AS total, count(*) AS d FROM sums GROUP BY label),
+g AS (SELECT sum(n_c) AS N, count(*) AS K FROM per)
+SELECT CAST(sums.label AS DOUBLE) AS label, sums.feature_index,
+       ln((per.n_c + 1.0) / (g.N + g.K * 1.0)) AS log_prior,
+       ln((sums.s + 1.0) / (tot.total + tot.d * 1.0)) AS log_theta
+FROM sums JOIN per USING (label) JOIN tot USING (label) CROSS JOIN g"""
+
+
+NAIVE_BAYES_DETECTOR_SQL = _naive_bayes_sql("label")
+
+NAIVE_BAYES_CATEGORIES_SQL = _naive_bayes_sql(
+    "(SELECT i FROM cat_idx WHERE cat_idx.v = enc.attack_cat)",
+    ",\ncat_idx AS (SELECT attack_cat AS v, row_number() OVER (ORDER BY count(*) DESC, attack_cat) - 1 AS i"
+    " FROM clean GROUP BY attack_cat)").replace(
+    "per AS (SELECT label, count(*) AS n_c FROM enc WHERE split = 'train' GROUP BY 1)",
+    "per AS (SELECT (SELECT i FROM cat_idx WHERE cat_idx.v = enc.attack_cat) AS label, count(*) AS n_c"
+    " FROM enc WHERE split = 'train' GROUP BY 1)")
+
+
+def _slot_values_sql() -> str:
+    parts = [f'SELECT DISTINCT {i} AS slot, \'{c}\' AS feature, coalesce(CAST("{c}" AS DOUBLE), 0.0) AS value FROM clean'
+             for i, c in enumerate(CATEGORY_FEATURES)]
+    return " UNION ALL ".join(parts)
+
+
+CATEGORICAL_SLOT_MAPS_SQL = f"""WITH {CLEAN_FLOWS_CTE}, v AS ({_slot_values_sql()}),
+c AS (SELECT slot, count(*) AS k, max(CASE WHEN value = 0 THEN 1 ELSE 0 END) AS has0 FROM v GROUP BY slot)
+SELECT CAST(slot AS INTEGER) AS slot, feature, value,
+       CAST(CASE WHEN value = 0 THEN 0
+                 ELSE has0 + row_number() OVER (PARTITION BY slot, value = 0 ORDER BY value) - 1 END AS INTEGER)
+         AS category
+FROM v JOIN c USING (slot) WHERE k <= 15"""

@@ -21,7 +21,9 @@ from pyspark.sql.streaming import StreamingQuery
 from flowlens import schema
 from flowlens.operators import cleaning, evaluation, upsert
 from flowlens.plans import detectors, ingest, training
-from flowlens.plans.flows import raw_flows
+from flowlens.plans.detectors import BINARY_ACCURACY_SQL
+from flowlens.plans.flows import CLEAN_FLOWS_CTE, DEDUPE_FLOWS_SQL, raw_flows
+from flowlens.plans.ingest import INGEST_EXPORT_LINES_SQL, REVIEW_LABEL_UPSERT_SQL
 from flowlens.sources import export_lines as lines_io
 from flowlens.sources.tables import read_table
 from flowlens.workspace import job_path
@@ -286,3 +288,19 @@ def incremental_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     run_incremental_ingest(read_stream(spark, data_dir, "export_lines"), out,
                            job_path(spark, data_dir, "stream", "checkpoints", "exports"))
     return incremental_table(spark, out)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Once all input has arrived, each stream's table equals a batch result.
+
+STREAM_FLOW_INGEST_SQL = DEDUPE_FLOWS_SQL
+STREAM_REVIEW_UPSERT_SQL = REVIEW_LABEL_UPSERT_SQL
+STREAM_DETECTOR_ACCURACY_SQL = BINARY_ACCURACY_SQL
+INCREMENTAL_INGEST_RESTART_SQL = INGEST_EXPORT_LINES_SQL
+
+STREAM_WINDOWED_ATTACK_COUNTS_SQL = f"""WITH {CLEAN_FLOWS_CTE},
+raw AS (SELECT DISTINCT flow_id, Stime, Ltime, ingest_ts FROM flow_records),
+on_time AS (SELECT DISTINCT r.flow_id, r.Stime, c.attack_cat FROM raw r JOIN clean c USING (flow_id)
+            WHERE epoch_us(r.ingest_ts) <= (r.Ltime + 3600) * 1000000)
+SELECT to_timestamp(Stime - Stime % 600) AS window_start, attack_cat, count(*) AS flows
+FROM on_time GROUP BY ALL"""
