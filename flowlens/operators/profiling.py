@@ -32,6 +32,31 @@ def _rows(agg: DataFrame, structs: list[Column]) -> DataFrame:
     return agg.select(F.inline(F.array(*structs)))
 
 
+def long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Unpivot ``cols`` into (column_name, x) rows, x as double.
+
+    Statistics of many columns then become a few aggregates grouped by column
+    name: every task pre-aggregates its rows into one row per column, so the
+    shuffle carries (columns x tasks) rows, and the generated code stays small.
+    """
+    return df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x")) for c in cols])))
+
+
+def long_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Unpivot column pairs into (col_a, col_b, x, y) rows of doubles."""
+    return df.select(F.inline(F.array(*[
+        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
+                 F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+        for a, b in pairs])))
+
+
+def _in_order(df: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
+    """Order a small per-column result as ``names``."""
+    order = F.create_map(*[x for i, n in enumerate(names) for x in (F.lit(n), F.lit(i))])
+    return df.orderBy(F.element_at(order, F.col(key)))
+
+
 def _d(c: Column) -> Column:
     return c.cast("double")
 
@@ -56,18 +81,10 @@ def select_numeric(df: DataFrame) -> DataFrame:
 
 def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Non-NULL count, mean, sample standard deviation, min and max per column."""
-    aggs = []
-    for c in cols:
-        x = _d(F.col(c))
-        aggs += [F.count(F.col(c)), F.avg(x), F.stddev_samp(x), F.min(x), F.max(x)]
-    agg = df.agg(*[a.alias(f"v{i}") for i, a in enumerate(aggs)])
-    structs = [
-        F.struct(F.lit(c).alias("column_name"), F.col(f"v{5 * i}").alias("n"),
-                 F.col(f"v{5 * i + 1}").alias("mean"), F.col(f"v{5 * i + 2}").alias("stddev"),
-                 F.col(f"v{5 * i + 3}").alias("min"), F.col(f"v{5 * i + 4}").alias("max"))
-        for i, c in enumerate(cols)
-    ]
-    return _rows(agg, structs)
+    stats = long_values(df, cols).groupBy("column_name").agg(
+        F.count("x").alias("n"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("stddev"),
+        F.min("x").alias("min"), F.max("x").alias("max"))
+    return _in_order(stats, "column_name", cols)
 
 
 def shape_moments(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -75,34 +92,18 @@ def shape_moments(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
     Both are NULL for an empty or constant column.
     """
-    aggs = []
-    for c in cols:
-        x = _d(F.col(c))
-        aggs += [F.count(F.col(c)), F.skewness(x), F.kurtosis(x)]
-    agg = df.agg(*[a.alias(f"v{i}") for i, a in enumerate(aggs)])
-    structs = [
-        F.struct(F.lit(c).alias("column_name"), F.col(f"v{3 * i}").alias("n"),
-                 F.col(f"v{3 * i + 1}").alias("skewness"), F.col(f"v{3 * i + 2}").alias("kurtosis"))
-        for i, c in enumerate(cols)
-    ]
-    return _rows(agg, structs)
+    stats = long_values(df, cols).groupBy("column_name").agg(
+        F.count("x").alias("n"), F.skewness("x").alias("skewness"), F.kurtosis("x").alias("kurtosis"))
+    return _in_order(stats, "column_name", cols)
 
 
 def column_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """describe_columns and shape_moments of every column in one pass."""
-    aggs = []
-    for c in cols:
-        x = _d(F.col(c))
-        aggs += [F.count(F.col(c)), F.avg(x), F.stddev_samp(x), F.min(x), F.max(x),
-                 F.skewness(x), F.kurtosis(x)]
-    agg = df.agg(*[a.alias(f"v{i}") for i, a in enumerate(aggs)])
-    names = ("n", "mean", "stddev", "min", "max", "skewness", "kurtosis")
-    structs = [
-        F.struct(F.lit(c).alias("column_name"),
-                 *[F.col(f"v{7 * i + j}").alias(nm) for j, nm in enumerate(names)])
-        for i, c in enumerate(cols)
-    ]
-    return _rows(agg, structs)
+    stats = long_values(df, cols).groupBy("column_name").agg(
+        F.count("x").alias("n"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("stddev"),
+        F.min("x").alias("min"), F.max("x").alias("max"),
+        F.skewness("x").alias("skewness"), F.kurtosis("x").alias("kurtosis"))
+    return _in_order(stats, "column_name", cols)
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str], full: bool = True) -> DataFrame:
@@ -111,33 +112,22 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], full: bool = True) ->
     ``full`` gives every ordered pair with the diagonal; otherwise only pairs with
     ``col_a`` before ``col_b``.  The matrix is computed once per unordered pair and
     mirrored, so it is exactly symmetric, and the diagonal is 1 unless NULL.
-    Up to ``PAIR_AGGREGATE_LIMIT`` pairs are one aggregate of built-in regression
-    sums; wider matrices use per-task Gram matrices (see ``pairwise_gram``).
+    Up to ``PAIR_AGGREGATE_LIMIT`` pairs, the pairs are unpivoted and aggregated
+    by pair; wider matrices use per-task Gram matrices (see ``pairwise_gram``).
     """
+    cols = list(cols)
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
     if len(pairs) > PAIR_AGGREGATE_LIMIT:
-        return _gram_correlation(df, list(cols), full)
-    aggs = [guarded_correlation(a, b) for a, b in pairs]
-    if full:
-        aggs += [F.when((F.count(F.col(c)) >= 2) & (F.stddev_samp(_d(F.col(c))) > 0), F.lit(1.0))
-                 for c in cols]
-    agg = df.agg(*[a.alias(f"v{i}") for i, a in enumerate(aggs)])
-
-    def row(a: str, b: str, i: int) -> Column:
-        return F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                        F.col(f"v{i}").cast("double").alias("r"))
-
-    index = {p: i for i, p in enumerate(pairs)}
+        return _gram_correlation(df, cols, full)
+    upper = long_pairs(df, pairs + [(c, c) for c in cols]).groupBy("col_a", "col_b").agg(
+        F.when(F.col("col_a") == F.col("col_b"),
+               F.when((F.count("x") >= 2) & (F.stddev_samp("x") > 0), F.lit(1.0)))
+         .otherwise(guarded_correlation("x", "y")).alias("r"))
     if not full:
-        return _rows(agg, [row(a, b, index[(a, b)]) for a, b in pairs])
-    structs = []
-    for ia, a in enumerate(cols):
-        for ib, b in enumerate(cols):
-            if a == b:
-                structs.append(row(a, b, len(pairs) + ia))
-            else:
-                structs.append(row(a, b, index[(a, b)] if ia < ib else index[(b, a)]))
-    return _rows(agg, structs)
+        return upper.where(F.col("col_a") != F.col("col_b"))
+    lower = upper.where(F.col("col_a") != F.col("col_b")).select(
+        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r")
+    return upper.unionByName(lower)
 
 
 def pairwise_gram(df: DataFrame, cols: Sequence[str]) -> dict[str, np.ndarray]:
@@ -209,29 +199,14 @@ def _gram_correlation(df: DataFrame, cols: list[str], full: bool) -> DataFrame:
 
 def pair_covariance(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Sample covariance of each pair over rows where both are non-NULL."""
-    aggs = []
-    for a, b in pairs:
-        x, y = _d(F.col(a)), _d(F.col(b))
-        aggs += [F.regr_count(y, x), F.covar_samp(x, y)]
-    agg = df.agg(*[v.alias(f"v{i}") for i, v in enumerate(aggs)])
-    return _rows(agg, [
-        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                 F.col(f"v{2 * i}").alias("n"), F.col(f"v{2 * i + 1}").alias("covariance"))
-        for i, (a, b) in enumerate(pairs)
-    ])
+    return long_pairs(df, pairs).groupBy("col_a", "col_b").agg(
+        F.regr_count("y", "x").alias("n"), F.covar_samp("x", "y").alias("covariance"))
 
 
 def pair_correlation(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Pearson r of each pair over rows where both are non-NULL, with that row count."""
-    aggs = []
-    for a, b in pairs:
-        aggs += [F.regr_count(_d(F.col(b)), _d(F.col(a))), guarded_correlation(a, b)]
-    agg = df.agg(*[v.alias(f"v{i}") for i, v in enumerate(aggs)])
-    return _rows(agg, [
-        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                 F.col(f"v{2 * i}").alias("n"), F.col(f"v{2 * i + 1}").alias("r"))
-        for i, (a, b) in enumerate(pairs)
-    ])
+    return long_pairs(df, pairs).groupBy("col_a", "col_b").agg(
+        F.regr_count("y", "x").alias("n"), guarded_correlation("x", "y").alias("r"))
 
 
 def crosstab(df: DataFrame, row: str, col: str, max_values: int = CROSSTAB_VALUE_LIMIT) -> DataFrame:
@@ -296,19 +271,13 @@ def approx_quartiles(df: DataFrame, cols: Sequence[str], accuracy: int = 10_000)
     """Approximate q1, median and q3 per column in one bounded-memory pass.
 
     Each quantile is a value of the column whose rank is within n/accuracy of the
-    exact rank.
+    exact rank; every task keeps one bounded sketch per column.
     """
-    aggs = []
-    for c in cols:
-        aggs += [F.count(F.col(c)),
-                 F.percentile_approx(_d(F.col(c)), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), accuracy)]
-    agg = df.agg(*[a.alias(f"v{i}") for i, a in enumerate(aggs)])
-    return _rows(agg, [
-        F.struct(F.lit(c).alias("column_name"), F.col(f"v{2 * i}").alias("n"),
-                 F.col(f"v{2 * i + 1}")[0].alias("q1"), F.col(f"v{2 * i + 1}")[1].alias("median"),
-                 F.col(f"v{2 * i + 1}")[2].alias("q3"))
-        for i, c in enumerate(cols)
-    ])
+    q = F.percentile_approx("x", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), accuracy)
+    stats = long_values(df, cols).groupBy("column_name").agg(F.count("x").alias("n"), q.alias("q"))
+    return _in_order(stats.select("column_name", "n", F.col("q")[0].alias("q1"),
+                                  F.col("q")[1].alias("median"), F.col("q")[2].alias("q3")),
+                     "column_name", cols)
 
 
 def _grouped(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -348,10 +317,11 @@ def kernel_density(df: DataFrame, col: str, by: Sequence[str] = (), grid: int =
     """Gaussian kernel density on ``grid`` evenly spaced points from min to max.
 
     Bandwidth h = s * n^(-1/5) (Scott's rule, s the sample standard deviation).
-    Pass one finds n, s, min and max per group; pass two attaches them and sums
-    the kernel at every grid point as ``grid`` aggregates of one grouped pass, so
-    no row is replicated.  density is NULL when h is 0 or NULL; empty groups
-    give no rows.
+    Pass one finds n, s, min and max per group and counts each distinct value (a
+    column with few values collapses to a few weighted rows).  Pass two expands
+    each distinct value to the grid points and sums the weighted kernel per group
+    and point, pre-aggregated in every task.  density is NULL when h is 0 or NULL;
+    empty groups give no rows.
     """
     data, keys = _grouped(df.select(*by, F.col(col).cast("double").alias("x")), by)
     data = data.where(F.col("x").isNotNull())
@@ -360,22 +330,16 @@ def kernel_density(df: DataFrame, col: str, by: Sequence[str] = (), grid: int =
         F.min("x").alias("lo"), F.max("x").alias("hi"))
     params = params.withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
     params = params.withColumn("step", (F.col("hi") - F.col("lo")) / F.lit(grid - 1))
-    marked = attach_small(data, params, keys)
-
-    def point(i: int) -> Column:
-        return F.col("hi") if i == grid - 1 else F.col("lo") + F.lit(i) * F.col("step")
-
-    sums = marked.groupBy(*keys, "n", "h", "lo", "hi", "step").agg(*[
-        F.sum(F.exp(F.lit(-0.5) * F.pow((F.col("x") - point(i)) / F.col("h"), 2))).alias(f"k{i}")
-        for i in range(grid)
-    ])
+    weights = data.groupBy(*keys, "x").agg(F.count(F.lit(1)).alias("w"))
+    marked = attach_small(weights, params, keys)
+    points = marked.select("*", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("point"))
+    g = F.when(F.col("point") == grid - 1, F.col("hi")).otherwise(F.col("lo") + F.col("point") * F.col("step"))
+    points = points.withColumn("g", g)
+    kernel = F.col("w") * F.exp(F.lit(-0.5) * F.pow((F.col("x") - F.col("g")) / F.col("h"), 2))
+    sums = points.groupBy(*keys, "point", "g", "n", "h").agg(F.sum(kernel).alias("k"))
     norm = F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi))
-    long = sums.select(*keys, F.inline(F.array(*[
-        F.struct(F.lit(i).alias("point"), point(i).alias("x"),
-                 F.when(F.col("h") > 0, F.col(f"k{i}") / norm).alias("density"))
-        for i in range(grid)
-    ])))
-    return long.select(*by, "point", "x", "density")
+    return sums.select(*by, F.col("point").cast("int").alias("point"), F.col("g").alias("x"),
+                       F.when(F.col("h") > 0, F.col("k") / norm).alias("density"))
 
 
 def linear_fit(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
@@ -458,20 +422,23 @@ def chi_square_test(df: DataFrame, a: str, b: str) -> DataFrame:
 
 
 def missing_value_profile(df: DataFrame) -> DataFrame:
-    """NULL, '-' sentinel and blank (empty or white-space) cells of every column."""
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, f in enumerate(df.schema.fields):
+    """NULL, '-' sentinel and blank (empty or white-space) cells of every column.
+
+    Each row is unpivoted into one flag row per column and the flags are summed
+    per column, pre-aggregated in every task.
+    """
+    zero = F.lit(0)
+
+    def flags(i: int, f) -> Column:
         c = F.col(f"`{f.name}`")
-        is_text = isinstance(f.dataType, T.StringType)
-        aggs += [
-            F.count_if(c.isNull()).alias(f"n{i}"),
-            (F.count_if(c == "-") if is_text else F.lit(0).cast("bigint")).alias(f"d{i}"),
-            (F.count_if(c.rlike(r"^\s*$")) if is_text else F.lit(0).cast("bigint")).alias(f"b{i}"),
-        ]
-    agg = df.agg(*aggs)
-    return _rows(agg, [
-        F.struct(F.lit(i + 1).alias("position"), F.lit(f.name).alias("column_name"),
-                 F.col("rows").alias("rows"), F.col(f"n{i}").alias("nulls"),
-                 F.col(f"d{i}").alias("dashes"), F.col(f"b{i}").alias("blanks"))
-        for i, f in enumerate(df.schema.fields)
-    ])
+        text_col = isinstance(f.dataType, T.StringType)
+        return F.struct(F.lit(i + 1).alias("position"), F.lit(f.name).alias("column_name"),
+                        c.isNull().cast("int").alias("nul"),
+                        ((c == "-").cast("int") if text_col else zero).alias("dash"),
+                        (c.rlike(r"^\s*$").cast("int") if text_col else zero).alias("blank"))
+
+    long = df.select(F.inline(F.array(*[flags(i, f) for i, f in enumerate(df.schema.fields)])))
+    return long.groupBy("position", "column_name").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("nul").cast("bigint").alias("nulls"),
+        F.coalesce(F.sum("dash"), zero).cast("bigint").alias("dashes"),
+        F.coalesce(F.sum("blank"), zero).cast("bigint").alias("blanks")).orderBy("position")

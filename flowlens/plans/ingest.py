@@ -18,19 +18,32 @@ from flowlens.workspace import job_path
 CATALOG_LIMIT = 10_000
 
 
-def ingest_lines(lines: DataFrame, typed_path: str, quarantine_path: str, mode: str = "overwrite") -> None:
-    """Parse raw export lines and write typed rows and quarantined lines."""
+def ingest_lines(lines: DataFrame, path: str) -> None:
+    """Parse raw export lines once and write them classified, partitioned by ``kind``.
+
+    The typed table is the ``kind=good`` partition and the quarantine the
+    ``kind=bad`` partition (see ``typed_table`` and ``quarantine_table``); headers
+    and empty lines are kept in their own partitions for auditing.
+    """
     classified = lines_io.classify_lines(lines_io.distinct_lines(lines))
-    lines_io.typed_rows(classified).write.mode(mode).parquet(typed_path)
-    lines_io.quarantined(classified).write.mode(mode).parquet(quarantine_path)
+    classified.write.mode("overwrite").partitionBy("kind").parquet(path)
+
+
+def typed_table(spark: SparkSession, path: str) -> DataFrame:
+    """Typed flow rows of an ingest written by ``ingest_lines``."""
+    return lines_io.typed_rows(spark.read.parquet(path))
+
+
+def quarantine_table(spark: SparkSession, path: str) -> DataFrame:
+    """Bad lines of an ingest written by ``ingest_lines``, with the reason they failed."""
+    return lines_io.quarantined(spark.read.parquet(path))
 
 
 def ingest_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse raw probe export lines into typed flow rows; write them and the quarantine."""
-    typed_path = job_path(spark, data_dir, "ingest", "typed")
-    quarantine_path = job_path(spark, data_dir, "ingest", "quarantine")
-    ingest_lines(read_table(spark, data_dir, "export_lines"), typed_path, quarantine_path)
-    return spark.read.parquet(typed_path)
+    """Parse raw probe export lines into typed flow rows, writing them and the quarantine."""
+    path = job_path(spark, data_dir, "ingest", "lines")
+    ingest_lines(read_table(spark, data_dir, "export_lines"), path)
+    return typed_table(spark, path)
 
 
 def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

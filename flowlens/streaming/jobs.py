@@ -239,12 +239,13 @@ def stream_detector_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_incremental_ingest(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Ingest arriving export lines batch by batch into typed and quarantine tables.
+    """Ingest arriving export lines batch by batch into a classified line table.
 
-    Each batch writes its own ``batch_id`` partition of ``typed``, ``quarantine``
-    and ``ledger`` (dynamic overwrite, so a replay rewrites the same partition).
-    Files already ingested by an earlier batch, as listed in the ledger, are
-    skipped, so a file that arrives twice is written once.
+    Each batch writes its own ``batch_id`` partition of ``lines`` (classified and
+    typed, sub-partitioned by kind) and of ``ledger`` (the files it ingested), with
+    dynamic overwrite, so a replayed batch rewrites the same partitions.  Files that
+    an earlier batch already ingested, as listed in the ledger, are skipped, so a
+    file arriving twice is written once.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -254,14 +255,10 @@ def run_incremental_ingest(lines: DataFrame, out: str, checkpoint: str, availabl
             seen = ledger.where(F.col("batch_id") < batch_id).select("file_name")
             new = new.join(seen, "file_name", "left_anti")
         classified = lines_io.classify_lines(lines_io.distinct_lines(new))
-        parts = {
-            "typed": lines_io.typed_rows(classified),
-            "quarantine": lines_io.quarantined(classified),
-            "ledger": new.select("file_name").distinct(),
-        }
-        for name, df in parts.items():
-            (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{out}/{name}"))
+        (classified.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", "kind").parquet(f"{out}/lines"))
+        (new.select("file_name").distinct().withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{out}/ledger"))
         batch.unpersist()
 
     query = _start(lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint),
@@ -272,14 +269,14 @@ def run_incremental_ingest(lines: DataFrame, out: str, checkpoint: str, availabl
 
 
 def incremental_table(spark: SparkSession, out: str, name: str = "typed") -> DataFrame:
-    """The ingested ``typed`` or ``quarantine`` table, without the batch column."""
-    table = upsert.read_if_exists(spark, f"{out}/{name}")
+    """The ingested ``typed`` rows or ``quarantine`` lines so far."""
+    table = upsert.read_if_exists(spark, f"{out}/lines")
     if table is None:
         cols = ("file_name string, line_no bigint, line string, reason string" if name == "quarantine"
                 else ", ".join(["file_name string", "line_no bigint"] +
                                [f"`{n}` {k}" for n, k in schema.EXPORT_FIELDS]))
         return spark.createDataFrame([], cols)
-    return table.drop("batch_id")
+    return lines_io.quarantined(table) if name == "quarantine" else lines_io.typed_rows(table)
 
 
 def incremental_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
