@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from flowlens import schema
 from flowlens.operators import cleaning, counting
-from flowlens.sources.tables import read_table
+from flowlens.sources.tables import read_table, spread
 from flowlens.workspace import job_path
 
 
 def raw_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered flow records as they arrived."""
-    return read_table(spark, data_dir, "flow_records")
+    """The delivered flow records as they arrived, spread over the cores when small."""
+    return spread(read_table(spark, data_dir, "flow_records"))
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
