@@ -19,6 +19,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pyspark.ml.functions import vector_to_array
+
+from flowlens.operators.counting import top_k, top_k_per_group
 from flowlens.operators.joins import attach_small
 from flowlens.workspace import materialize
 
@@ -181,3 +184,15 @@ def weighted_metrics(df: DataFrame, prediction: str, label: str, keys: Sequence[
         F.sum(w * F.col("recall")).alias("weighted_recall"),
         F.sum(w * F.col("precision")).alias("weighted_precision"),
         F.sum(w * F.col("f1")).alias("weighted_f1"))
+
+
+def top_predictions(scored: DataFrame, prediction: str, cls: float, probability: str, k: int,
+                    key: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Per group, the ``k`` rows predicted as ``cls`` with the highest probability of
+    that class (ties by ``key``), ranked 1..k."""
+    rows = scored.where(F.col(prediction) == F.lit(cls)).withColumn(
+        "class_probability", vector_to_array(F.col(probability))[int(cls)])
+    order = [F.col("class_probability").desc(), F.col(key).asc()]
+    if keys:
+        return top_k_per_group(rows, keys, k, order)
+    return top_k(rows, k, order)

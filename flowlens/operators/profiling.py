@@ -74,11 +74,6 @@ def guarded_correlation(a: str, b: str) -> Column:
     return clamp_unit(r)
 
 
-def select_numeric(df: DataFrame) -> DataFrame:
-    """Keep the columns of numeric type (integral, floating and decimal)."""
-    return df.select(*[f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)])
-
-
 def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Non-NULL count, mean, sample standard deviation, min and max per column."""
     stats = long_values(df, cols).groupBy("column_name").agg(
@@ -313,11 +308,12 @@ def box_stats(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
     return out.select(*cols)
 
 
-def kernel_density(df: DataFrame, col: str, by: Sequence[str] = (), grid: int = 100) -> DataFrame:
+def kernel_density(df: DataFrame, col: str, by: Sequence[str] = (), grid: int = 100,
+                   bandwidth: float | None = None) -> DataFrame:
     """Gaussian kernel density on ``grid`` evenly spaced points from min to max.
 
-    Bandwidth h = s * n^(-1/5) (Scott's rule, s the sample standard deviation).
-    Pass one finds n, s, min and max per group and counts each distinct value (a
+    Bandwidth h = s * n^(-1/5) (Scott's rule, s the sample standard deviation)
+    unless ``bandwidth`` fixes it.  Pass one finds n, s, min and max per group and counts each distinct value (a
     column with few values collapses to a few weighted rows).  Pass two expands
     each distinct value to the grid points and sums the weighted kernel per group
     and point, pre-aggregated in every task.  density is NULL when h is 0 or NULL;
@@ -328,7 +324,8 @@ def kernel_density(df: DataFrame, col: str, by: Sequence[str] = (), grid: int =
     params = data.groupBy(*keys).agg(
         F.count("x").alias("n"), F.stddev_samp("x").alias("s"),
         F.min("x").alias("lo"), F.max("x").alias("hi"))
-    params = params.withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
+    scott = F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))
+    params = params.withColumn("h", scott if bandwidth is None else F.lit(float(bandwidth)))
     params = params.withColumn("step", (F.col("hi") - F.col("lo")) / F.lit(grid - 1))
     weights = data.groupBy(*keys, "x").agg(F.count(F.lit(1)).alias("w"))
     marked = attach_small(weights, params, keys)
