@@ -71,7 +71,7 @@ def canonical_category(c):
 
 
 def clean_flows(flows: DataFrame) -> DataFrame:
-    """Clean and type raw flow records the way the classifier workflow does.
+    """Clean and type raw flow records for profiling and classification.
 
     Text columns proto, state, service and attack_cat get NULL and '-' replaced by
     'Normal'; service and attack_cat lose every space; 'Backdoor' becomes 'Backdoors'.

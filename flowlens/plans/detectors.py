@@ -160,6 +160,19 @@ def class_index_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.linear_fit(with_xy, "x", "y", ["detector"])
 
 
+def detector_calibration(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Per detector and probability bin: rows, mean p_attack and observed attack rate.
+
+    A calibrated detector has a mean p_attack close to the attack rate in every
+    bin.  Bin b holds p_attack in [b/bins, (b+1)/bins); 1.0 falls in the last bin.
+    """
+    scored = _scored(spark, data_dir)
+    b = F.least(F.floor(F.col("p_attack") * bins), F.lit(bins - 1)).cast("int")
+    return scored.groupBy("detector", b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("p_attack").alias("mean_p_attack"),
+        F.avg(F.col("label").cast("double")).alias("attack_rate"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # What each detector job returns, stated over the input tables; tests compare them.
 
@@ -287,3 +300,8 @@ SELECT detector, regr_count(y, x) AS n,
        CASE WHEN regr_count(y, x) >= 2 AND regr_sxx(y, x) > 0
             THEN regr_avgy(y, x) - regr_sxy(y, x) / regr_sxx(y, x) * regr_avgx(y, x) END AS intercept
 FROM xy GROUP BY detector"""
+
+DETECTOR_CALIBRATION_SQL = f"""WITH {LATEST_SCORES_CTE}
+SELECT detector, CAST(least(floor(p_attack * 10), 9) AS INTEGER) AS bin, count(*) AS rows,
+       avg(p_attack) AS mean_p_attack, avg(CAST(label AS DOUBLE)) AS attack_rate
+FROM scored GROUP BY ALL"""

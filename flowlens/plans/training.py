@@ -302,6 +302,23 @@ def score_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def feature_importance_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impurity importance of every encoded feature in the forest and boosted-tree detectors.
+
+    Both are fitted on the train rows of the shared encoding; importances of a
+    model sum to 1 and are named as in the coefficient table.
+    """
+    encoding, rows = encoded_rows(spark, data_dir)
+    names = features.encoding_feature_names(encoding, CATEGORICAL, NUMERIC)
+    out = []
+    with persisted(rows) as data:
+        train = data.where(F.col("split") == "train")
+        for name, make in (("forest", models.random_forest), ("boosted", models.boosted_trees)):
+            weights = make().fit(train).featureImportances.toArray().tolist()
+            out += [(name, i, names[i], float(w)) for i, w in enumerate(weights)]
+    return spark.createDataFrame(out, "model string, feature_index int, feature string, importance double")
+
+
 # ---------------------------------------------------------------- attack categories
 
 
@@ -393,7 +410,7 @@ def attack_category_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workflow_random_split_category_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten-class tree as the original workflow ran it: indexes fitted on all rows,
+    """The ten-class tree in its exploratory form: indexes fitted on all rows,
     an unseeded 70/30 row-level random split, a default tree and test accuracy."""
     rows = spread(cleaned(spark, data_dir))
     encoding = category_encoding(rows)

@@ -1,4 +1,4 @@
-"""Column layout of network-flow exports and the column sets the workflows use.
+"""Column layout of network-flow exports and the column sets the jobs use.
 
 This is the only module that knows the flow schema; every operator elsewhere takes
 column lists and works on any table.
