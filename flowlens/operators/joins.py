@@ -33,3 +33,25 @@ def attach_small(large: DataFrame, small: DataFrame, keys: Sequence[str], how: s
         local = spark.createDataFrame(rows, small.schema)
         return large.join(F.broadcast(local), list(keys), how)
     return large.join(small, list(keys), how)
+
+
+def exclude_keys(large: DataFrame, keys_table: DataFrame, keys: Sequence[str],
+                 max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Rows of ``large`` whose key is not in ``keys_table`` (a left anti join).
+
+    The distinct keys are broadcast when there are at most ``max_rows`` of them, so
+    a hot key of ``large`` is never gathered into one task; a larger key set is
+    joined by shuffle.
+    """
+    distinct = keys_table.select(*keys).distinct()
+    rows = distinct.limit(max_rows + 1).collect()
+    if len(rows) <= max_rows:
+        local = large.sparkSession.createDataFrame(rows, distinct.schema)
+        return large.join(F.broadcast(local), list(keys), "left_anti")
+    return large.join(distinct, list(keys), "left_anti")
+
+
+def keep_keys(large: DataFrame, keys_table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``large`` whose key occurs in ``keys_table`` (a left semi join on the
+    table's distinct keys, so repeated keys of ``keys_table`` collapse map-side)."""
+    return large.join(keys_table.select(*keys).distinct(), list(keys), "left_semi")

@@ -26,12 +26,11 @@ def latest_scores(scores: DataFrame, labels: DataFrame) -> DataFrame:
     """Latest score per (flow_id, detector) joined to the flow's labels.
 
     The latest row has the greatest scored_at, then the greatest score_id; exact
-    repeats are therefore harmless.  Scores are shuffled once by flow_id: the
-    per-key maximum reuses that partitioning, and so does the join with the
-    labels, which are grouped by flow_id as well.  Scores of unknown flows drop out.
+    repeats are therefore harmless.  The per-key maximum is a hash aggregate, so
+    repeated messages of one flow collapse in each task before the shuffle; the
+    join then meets one row per key on each side.  Scores of unknown flows drop out.
     """
-    best = (scores.repartition("flow_id")
-            .groupBy("flow_id", "detector")
+    best = (scores.groupBy("flow_id", "detector")
             .agg(F.max(F.struct("scored_at", "score_id", "p_attack", "predicted_cat")).alias("s")))
     joined = best.join(labels, "flow_id")
     p = F.col("s.p_attack")

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from flowlens import schema
 from flowlens.functions import text
 from flowlens.operators import upsert
+from flowlens.operators.joins import keep_keys
 from flowlens.plans.flows import CLEAN_FLOWS_CTE, deduplicated, raw_flows
 from flowlens.sources import export_lines as lines_io
 from flowlens.sources.tables import read_table
@@ -122,6 +123,10 @@ def schema_conformance_report(spark: SparkSession, data_dir: str) -> DataFrame:
         for i, (no, name, col, dt, m) in enumerate(rows)])))
 
 
+LABEL_KEYS = ["flow_id"]
+LABEL_ORDER = ["reviewed_at", "review_id"]
+
+
 def canonical_verdict(c: Column) -> Column:
     """Analyst verdict as a canonical category: white space removed, case ignored,
     'backdoor' read as Backdoors; NULL when it names no category."""
@@ -132,14 +137,19 @@ def canonical_verdict(c: Column) -> Column:
 
 
 def usable_reviews(reviews: DataFrame, known_flows: DataFrame) -> DataFrame:
-    """Reviews with a canonical verdict on a known flow, as label rows ready to merge."""
+    """Each known flow's latest review with a canonical verdict, as a label row.
+
+    The latest review per flow is a hash aggregate (repeats of one flow collapse in
+    every task), and only then is it matched against the known flows.
+    """
     verdicts = reviews.select("flow_id", "reviewed_at", "review_id",
                               canonical_verdict(F.col("attack_cat")).alias("verdict"))
-    verdicts = verdicts.where(F.col("verdict").isNotNull()).join(known_flows, "flow_id", "left_semi")
-    return verdicts.select(
+    rows = verdicts.where(F.col("verdict").isNotNull()).select(
         "flow_id", F.col("verdict").alias("attack_cat"),
         F.when(F.col("verdict") == "Normal", "0").otherwise("1").alias("attack_label"),
         F.lit("review").alias("label_source"), "reviewed_at", "review_id")
+    latest = upsert.latest_per_key(rows, LABEL_KEYS, LABEL_ORDER)
+    return keep_keys(latest, known_flows, ["flow_id"])
 
 
 def capture_labels(flows: DataFrame) -> DataFrame:
@@ -149,10 +159,6 @@ def capture_labels(flows: DataFrame) -> DataFrame:
                         F.lit(None).cast("bigint").alias("review_id"))
 
 
-LABEL_KEYS = ["flow_id"]
-LABEL_ORDER = ["reviewed_at", "review_id"]
-
-
 def ensure_label_table(spark: SparkSession, data_dir: str, path: str) -> None:
     """Create the label table from the de-duplicated capture labels if it is missing."""
     if upsert.read_if_exists(spark, path) is None:

@@ -41,13 +41,14 @@ def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give a small input at least one partition per core, hashed by flow_id.
+    """Give a small input at least one partition per core (round-robin, so repeats of
+    one flow never pile up in one task).
 
     Large inputs already arrive in many splits and are left alone (no shuffle).
     """
     sc = df.sparkSession.sparkContext
     if df.rdd.getNumPartitions() < sc.defaultParallelism:
-        return df.repartition(sc.defaultParallelism, "flow_id")
+        return df.repartition(sc.defaultParallelism)
     return df
 
 

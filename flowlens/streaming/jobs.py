@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowlens import schema
 from flowlens.operators import cleaning, evaluation, upsert
+from flowlens.operators.joins import exclude_keys
 from flowlens.plans import detectors, ingest, training
 from flowlens.plans.detectors import BINARY_ACCURACY_SQL
 from flowlens.plans.flows import CLEAN_FLOWS_CTE, DEDUPE_FLOWS_SQL, raw_flows
@@ -252,8 +253,8 @@ def run_incremental_ingest(lines: DataFrame, out: str, checkpoint: str, availabl
         new = batch.persist()
         ledger = upsert.read_if_exists(spark, f"{out}/ledger")
         if ledger is not None:
-            seen = ledger.where(F.col("batch_id") < batch_id).select("file_name")
-            new = new.join(seen, "file_name", "left_anti")
+            seen = ledger.where(F.col("batch_id") < batch_id)
+            new = exclude_keys(new, seen, ["file_name"])
         classified = lines_io.classify_lines(lines_io.distinct_lines(new))
         (classified.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", "kind").parquet(f"{out}/lines"))
