@@ -220,3 +220,20 @@ def test_top_k_per_group_keeps_k_and_ties(spark):
     a = [(r.id, r.rank) for r in top if r.g == "a"]
     assert a == [(2, 1), (5, 2), (8, 3), (11, 4), (14, 5)]
     assert [(r.id, r.rank) for r in top if r.g == "b"] == [(1, 1)]
+
+
+def test_top_predictions_rank_by_class_probability(spark):
+    rows = [(i, 0.0, Vectors.dense([p, 1 - p])) for i, p in enumerate([0.9, 0.6, 0.9, 0.7])]
+    rows.append((9, 1.0, Vectors.dense([0.2, 0.8])))
+    df = spark.createDataFrame(rows, ["flow_id", "prediction", "probability"])
+    top = evaluation.top_predictions(df, "prediction", 0.0, "probability", 3, "flow_id").collect()
+    assert [(r.rank, r.flow_id) for r in top] == [(1, 0), (2, 2), (3, 3)]
+
+
+def test_row_count_and_preview(spark):
+    df = spark.createDataFrame([("train", 1), ("test", 2), ("train", 3)], "split string, v int")
+    assert {r.split: r.rows for r in counting.row_count(df, ["split"]).collect()} == {"train": 2, "test": 1}
+    assert counting.row_count(df).first().rows == 3
+    assert [r.v for r in counting.preview_rows(df, 2, ["v"]).collect()] == [1, 2]
+    ranked = counting.rank_categories(counting.value_counts(df, "split"), "split").collect()
+    assert [r.split for r in ranked] == ["train", "test"]
