@@ -7,9 +7,9 @@ and fresh model output.
 Curves need running counts over scores in descending order.  An unpartitioned
 window would send every distinct score to one task, so the running sums are
 built in three steps: rows are first counted per distinct score (a partial and
-final aggregate), the distinct scores are cut into value-range buckets and
-summed within each bucket, and the small table of bucket totals supplies each
-bucket's offset.  Equal scores always form one point.
+final aggregate), the distinct scores are range-partitioned into balanced
+ranges and summed within each range, and the small table of range totals
+supplies each range's offset.  Equal scores always form one point.
 """
 
 from __future__ import annotations
@@ -25,9 +25,6 @@ from flowlens.operators.counting import top_k, top_k_per_group
 from flowlens.operators.joins import attach_small
 from flowlens.workspace import materialize
 
-# Value-range buckets used to split the running sums of a curve across tasks.
-CURVE_BUCKETS = 1024
-
 
 def _ratio(num: Column, den: Column) -> Column:
     """num / den as double, 0 when den is 0."""
@@ -41,21 +38,21 @@ def score_counts(df: DataFrame, score: str, label: str, keys: Sequence[str] = ()
             .agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg")))
 
 
-def cumulative_counts(counts: DataFrame, keys: Sequence[str] = (), buckets: int = CURVE_BUCKETS) -> DataFrame:
+def cumulative_counts(counts: DataFrame, keys: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
     """Add running totals over scores >= each score: cum_pos, cum_neg and point (1, 2, ...).
 
-    ``counts`` holds one row per group and distinct score (see ``score_counts``);
-    pass it materialised, since the bucket bounds, the bucket offsets and the
-    running sums all read it.
+    ``counts`` holds one row per group and distinct score (see ``score_counts``).
+    The distinct scores are range-partitioned by (group, score descending); Spark
+    samples them to pick boundaries, so every range holds about as many distinct
+    scores however they crowd together.  The ranges are materialised once, running
+    sums are taken inside each range, and each range's offset comes from the small
+    table of range totals (groups x ranges rows).
     """
     keys = list(keys)
-    bounds = counts.groupBy(*keys).agg(F.min("score").alias("_lo"), F.max("score").alias("_hi"))
-    c = attach_small(counts, bounds, keys)
-    span = F.col("_hi") - F.col("_lo")
-    bucket = F.when(span > 0, F.least(
-        F.lit(buckets - 1), F.floor((F.col("_hi") - F.col("score")) / span * buckets).cast("int"))
-    ).otherwise(F.lit(0))
-    c = c.withColumn("_b", bucket)
+    spark = counts.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = counts.repartitionByRange(n, *[F.col(k) for k in keys], F.col("score").desc())
+    c = materialize(ranged.withColumn("_b", F.spark_partition_id()))
     inner = Window.partitionBy(*keys, "_b").orderBy(F.col("score").desc())
     upto = inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     c = (c.withColumn("_cp", F.sum("pos").over(upto))
