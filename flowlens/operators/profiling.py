@@ -101,6 +101,38 @@ def column_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return _in_order(stats, "column_name", cols)
 
 
+def pair_statistics(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Per column pair, over rows where both are non-NULL: n, sample covariance and r.
+
+    Pairs are unpivoted and aggregated by pair in one pass.  A pair (c, c) gives
+    r = 1 when c has two or more values that are not all equal, else NULL.
+    """
+    return long_pairs(df, pairs).groupBy("col_a", "col_b").agg(
+        F.regr_count("y", "x").alias("n"), F.covar_samp("x", "y").alias("covariance"),
+        F.when(F.col("col_a") == F.col("col_b"),
+               F.when((F.count("x") >= 2) & (F.stddev_samp("x") > 0), F.lit(1.0)))
+         .otherwise(guarded_correlation("x", "y")).alias("r"))
+
+
+def matrix_pairs(cols: Sequence[str], full: bool = True) -> list[tuple[str, str]]:
+    """Pairs a correlation matrix needs: (a, b) with a before b, plus (c, c) when full."""
+    upper = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
+    return upper + ([(c, c) for c in cols] if full else [])
+
+
+def matrix_from_statistics(stats: DataFrame, cols: Sequence[str], full: bool = True) -> DataFrame:
+    """Correlation matrix rows (col_a, col_b, r) from ``pair_statistics`` of its pairs."""
+    wanted = matrix_pairs(cols, full)
+    keyed = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in wanted])
+    upper = stats.where(F.array_contains(keyed, F.struct(F.col("col_a").alias("a"), F.col("col_b").alias("b"))))
+    upper = upper.select("col_a", "col_b", "r")
+    if not full:
+        return upper
+    lower = upper.where(F.col("col_a") != F.col("col_b")).select(
+        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r")
+    return upper.unionByName(lower)
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str], full: bool = True) -> DataFrame:
     """Pearson correlation of column pairs with pairwise NULL deletion, in one pass.
 
@@ -111,18 +143,9 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], full: bool = True) ->
     by pair; wider matrices use per-task Gram matrices (see ``pairwise_gram``).
     """
     cols = list(cols)
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    if len(pairs) > PAIR_AGGREGATE_LIMIT:
+    if len(cols) * (len(cols) - 1) // 2 > PAIR_AGGREGATE_LIMIT:
         return _gram_correlation(df, cols, full)
-    upper = long_pairs(df, pairs + [(c, c) for c in cols]).groupBy("col_a", "col_b").agg(
-        F.when(F.col("col_a") == F.col("col_b"),
-               F.when((F.count("x") >= 2) & (F.stddev_samp("x") > 0), F.lit(1.0)))
-         .otherwise(guarded_correlation("x", "y")).alias("r"))
-    if not full:
-        return upper.where(F.col("col_a") != F.col("col_b"))
-    lower = upper.where(F.col("col_a") != F.col("col_b")).select(
-        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r")
-    return upper.unionByName(lower)
+    return matrix_from_statistics(pair_statistics(df, matrix_pairs(cols, full)), cols, full)
 
 
 def pairwise_gram(df: DataFrame, cols: Sequence[str]) -> dict[str, np.ndarray]:
@@ -194,14 +217,12 @@ def _gram_correlation(df: DataFrame, cols: list[str], full: bool) -> DataFrame:
 
 def pair_covariance(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Sample covariance of each pair over rows where both are non-NULL."""
-    return long_pairs(df, pairs).groupBy("col_a", "col_b").agg(
-        F.regr_count("y", "x").alias("n"), F.covar_samp("x", "y").alias("covariance"))
+    return pair_statistics(df, pairs).select("col_a", "col_b", "n", "covariance")
 
 
 def pair_correlation(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Pearson r of each pair over rows where both are non-NULL, with that row count."""
-    return long_pairs(df, pairs).groupBy("col_a", "col_b").agg(
-        F.regr_count("y", "x").alias("n"), guarded_correlation("x", "y").alias("r"))
+    return pair_statistics(df, pairs).select("col_a", "col_b", "n", "r")
 
 
 def crosstab(df: DataFrame, row: str, col: str, max_values: int = CROSSTAB_VALUE_LIMIT) -> DataFrame:

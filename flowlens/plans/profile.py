@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowlens import schema
 from flowlens.operators import profiling
 from flowlens.plans.flows import CLEAN_FLOWS_CTE, cleaned
-from flowlens.workspace import job_path
+from flowlens.workspace import job_path, materialize
 
 B = list(schema.NUMERIC_MODEL_COLUMNS)
 
@@ -99,15 +100,25 @@ def flow_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Side outputs written next to the report: both correlation matrices, the
     is_ftp_login by ct_ftp_cmd cross-tabulation, pair covariances and
     correlations, frequent values, and box and density summaries of is_ftp_login.
-    The cleaned input is read once per pass; each side table is one more pass.
+    All pair statistics (both matrices and the source/destination pairs) come from
+    one pass over the union of their pairs, materialised once and then sliced.
     """
     flows = cleaned(spark, data_dir)
+    d, k = list(schema.DESCRIPTIVE_COLUMNS), list(schema.SECOND_CORRELATION_COLUMNS)
+    pairs = list(dict.fromkeys(profiling.matrix_pairs(d) + profiling.matrix_pairs(k)
+                               + list(schema.COVARIANCE_PAIRS) + list(schema.CORRELATION_PAIRS)))
+    stats = materialize(profiling.pair_statistics(flows, pairs))
+    pair_keys = F.struct(F.col("col_a"), F.col("col_b"))
+
+    def only(wanted) -> DataFrame:
+        return stats.where(pair_keys.isin([F.struct(F.lit(a), F.lit(b)) for a, b in wanted]))
+
     sides = {
-        "correlation_matrix_d": profiling.correlation_matrix(flows, list(schema.DESCRIPTIVE_COLUMNS)),
-        "correlation_matrix_k": profiling.correlation_matrix(flows, list(schema.SECOND_CORRELATION_COLUMNS)),
+        "correlation_matrix_d": profiling.matrix_from_statistics(stats, d),
+        "correlation_matrix_k": profiling.matrix_from_statistics(stats, k),
+        "pair_covariance": only(schema.COVARIANCE_PAIRS).select("col_a", "col_b", "n", "covariance"),
+        "pair_correlation": only(schema.CORRELATION_PAIRS).select("col_a", "col_b", "n", "r"),
         "ftp_login_command_crosstab": profiling.crosstab(flows, "is_ftp_login", "ct_ftp_cmd"),
-        "pair_covariance": profiling.pair_covariance(flows, schema.COVARIANCE_PAIRS),
-        "pair_correlation": profiling.pair_correlation(flows, schema.CORRELATION_PAIRS),
         "frequent_values": profiling.frequent_items_exact(flows, list(schema.FREQUENT_ITEM_COLUMNS), 0.4),
         "box_plot_stats": profiling.box_stats(flows, "is_ftp_login"),
         "kernel_density_curve": profiling.kernel_density(flows, "is_ftp_login"),
