@@ -50,8 +50,12 @@ def is_newer(new: str, old: str, order: Sequence[str]) -> Column:
 
 
 def write_table(df: DataFrame, path: str, keys: Sequence[str], buckets: int = BUCKETS) -> None:
-    """Create (or replace) a keyed table partitioned by key bucket."""
-    df.withColumn(BUCKET, bucket_of(keys, buckets)).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    """Create (or replace) a keyed table partitioned by key bucket, one file per bucket.
+
+    Keys are unique in the table, so the buckets are even and no task is hot.
+    """
+    rows = df.withColumn(BUCKET, bucket_of(keys, buckets)).repartition(BUCKET)
+    rows.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
 
 
 def upsert_latest(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str],
@@ -83,6 +87,6 @@ def upsert_latest(spark: SparkSession, path: str, updates: DataFrame, keys: Sequ
               .unionByName(changed.select(*keys, *rest, F.lit(1).alias("_p"))))
     winner = tagged.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col("_p")).alias("_w"))
     merged = materialize(winner.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in rest]))
-    (merged.select(*cols, BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
+    (merged.select(*cols, BUCKET).repartition(BUCKET).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
     return n
