@@ -172,6 +172,24 @@ def detector_calibration(spark: SparkSession, data_dir: str, bins: int = 10) ->
         F.avg(F.col("label").cast("double")).alias("attack_rate"))
 
 
+def detector_drift_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per detector, capture probe and week of scoring: rows, AUC and accuracy.
+
+    Shows where and when a deployed detector degrades.  The week is the Monday
+    (UTC) starting the ISO week of scored_at; the probe is the flow's sensor_id.
+    """
+    sensors = raw_flows(spark, data_dir).groupBy("flow_id").agg(F.max("sensor_id").alias("sensor_id"))
+    day = F.date_from_unix_date(F.floor(F.unix_micros(F.col("scored_at")) / 86_400_000_000).cast("int"))
+    rows = (_scored(spark, data_dir).join(sensors, "flow_id")
+            .withColumn("week", F.date_sub(day, F.pmod(F.dayofweek(day) + 5, F.lit(7)))))
+    keys = ["detector", "sensor_id", "week"]
+    stats = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"))
+    auc = evaluation.area_under_roc(rows, "p_attack", "label", keys).drop("rows")
+    return attach_small(stats, auc, keys, how="left").select(*keys, "rows", "auc", "accuracy")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # What each detector job returns, stated over the input tables; tests compare them.
 
@@ -304,3 +322,19 @@ DETECTOR_CALIBRATION_SQL = f"""WITH {LATEST_SCORES_CTE}
 SELECT detector, CAST(least(floor(p_attack * 10), 9) AS INTEGER) AS bin, count(*) AS rows,
        avg(p_attack) AS mean_p_attack, avg(CAST(label AS DOUBLE)) AS attack_rate
 FROM scored GROUP BY ALL"""
+
+DETECTOR_DRIFT_BY_SENSOR_SQL = f"""WITH {LATEST_SCORES_CTE},
+sensors AS (SELECT flow_id, max(sensor_id) AS sensor_id FROM flow_records GROUP BY flow_id),
+w AS (SELECT s.*, x.sensor_id, CAST(date_trunc('week', CAST(s.scored_at AS DATE)) AS DATE) AS week
+      FROM scored s JOIN sensors x USING (flow_id)),
+c AS (SELECT detector, sensor_id, week, p_attack AS score, count_if(label = 1) AS pos, count_if(label <> 1) AS neg
+      FROM w GROUP BY ALL),
+cum AS (SELECT *, sum(pos) OVER (PARTITION BY detector, sensor_id, week ORDER BY score DESC
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_pos FROM c),
+auc AS (SELECT detector, sensor_id, week,
+               CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+                    THEN sum(neg * (cum_pos - pos / 2.0)) / (sum(pos) * sum(neg)) END AS auc
+        FROM cum GROUP BY ALL)
+SELECT detector, sensor_id, week, count(*) AS rows, any_value(auc.auc) AS auc,
+       avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM w JOIN auc USING (detector, sensor_id, week) GROUP BY detector, sensor_id, week"""
