@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flowlens.operators.evaluation import cumulative_counts
 from flowlens.operators.joins import attach_small
+from flowlens.workspace import materialize
 
 # Largest number of distinct column values a cross-tabulation spreads into cells.
 CROSSTAB_VALUE_LIMIT = 10_000
@@ -302,30 +304,66 @@ def _grouped(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
     return df.withColumn("_all", F.lit(0)), ["_all"]
 
 
+def exact_quantiles(values: DataFrame, keys: Sequence[str], probs: Sequence[float]) -> DataFrame:
+    """Exact quantiles per group, linearly interpolated at 0-based position p * (n - 1).
+
+    ``values`` holds one row per group and distinct non-NULL value ``x`` with its
+    row count ``w`` (materialised by the caller).  Running counts over the values
+    in ascending order come from balanced range partitions, so no task holds a
+    whole group; the two values around each position are then picked by an
+    equi-join on the group with the small table of wanted ranks.
+    """
+    keys = list(keys)
+    as_scores = values.select(*keys, (-F.col("x")).alias("score"), F.col("w").alias("pos"),
+                              F.lit(0).cast("bigint").alias("neg"))
+    cum = cumulative_counts(as_scores, keys)
+    ranked = cum.select(*keys, (-F.col("score")).alias("x"),
+                        (F.col("cum_pos") - F.col("pos")).alias("below"), F.col("cum_pos").alias("upto"))
+    totals = values.groupBy(*keys).agg(F.sum("w").alias("n"))
+    wanted = []
+    for i, p in enumerate(probs):
+        h = F.lit(float(p)) * (F.col("n") - 1)
+        wanted += [F.struct(F.lit(i).alias("q"), F.lit(0).alias("side"), F.floor(h).alias("r"), h.alias("h")),
+                   F.struct(F.lit(i).alias("q"), F.lit(1).alias("side"), F.ceil(h).alias("r"), h.alias("h"))]
+    ranks = totals.select(*keys, F.inline(F.array(*wanted)))
+    picked = (attach_small(ranked, ranks, keys)
+              .where((F.col("below") <= F.col("r")) & (F.col("r") < F.col("upto"))))
+    per_q = picked.groupBy(*keys, "q").agg(
+        F.max(F.when(F.col("side") == 0, F.col("x"))).alias("x_lo"),
+        F.max(F.when(F.col("side") == 1, F.col("x"))).alias("x_hi"),
+        F.max(F.col("h") - F.floor(F.col("h"))).alias("frac"))
+    value = F.col("x_lo") + F.col("frac") * (F.col("x_hi") - F.col("x_lo"))
+    return per_q.groupBy(*keys).agg(*[
+        F.max(F.when(F.col("q") == i, value)).alias(f"q{i}") for i in range(len(probs))])
+
+
 def box_stats(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
     """Quartiles (linear interpolation), whiskers and outlier count per group.
 
-    Pass one: exact quartiles per group (``percentile`` keeps one counter per
-    distinct value).  Pass two: the per-group fences are attached (broadcast when
-    small) and whiskers and outliers are conditional min, max and count.
+    The column is read once into a materialised table of distinct (group, value,
+    rows), pre-aggregated in every task.  Exact quartiles come from running counts
+    over those values (``exact_quantiles``); whiskers and outliers are conditional
+    min, max and sum over the same table with each group's fences attached.
     """
     data, keys = _grouped(df.select(*by, F.col(col).cast("double").alias("x")), by)
-    q = F.percentile(F.col("x"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    quart = data.groupBy(*keys).agg(F.count("x").alias("n"), q.alias("q")).select(
-        *keys, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
+    values = materialize(data.groupBy(*keys, "x").agg(F.count(F.lit(1)).alias("w")))
+    present = values.where(F.col("x").isNotNull())
+    groups = values.groupBy(*keys).agg(F.sum(F.when(F.col("x").isNotNull(), F.col("w")).otherwise(0)).alias("n"))
+    quart = exact_quantiles(present, keys, (0.25, 0.5, 0.75)).select(
+        *keys, F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
     quart = quart.withColumn("iqr", F.col("q3") - F.col("q1"))
     fences = quart.select(*keys, (F.col("q1") - 1.5 * F.col("iqr")).alias("lo"),
                           (F.col("q3") + 1.5 * F.col("iqr")).alias("hi"))
-    marked = attach_small(data.where(F.col("x").isNotNull()), fences, keys)
+    marked = attach_small(present, fences, keys)
     tails = marked.groupBy(*keys).agg(
         F.min(F.when(F.col("x") >= F.col("lo"), F.col("x"))).alias("lower_whisker"),
         F.max(F.when(F.col("x") <= F.col("hi"), F.col("x"))).alias("upper_whisker"),
-        F.count_if((F.col("x") < F.col("lo")) | (F.col("x") > F.col("hi"))).alias("outliers"),
-    )
-    out = attach_small(quart, tails, keys, how="left")
+        F.sum(F.when((F.col("x") < F.col("lo")) | (F.col("x") > F.col("hi")), F.col("w")).otherwise(0))
+        .alias("outliers"))
+    out = attach_small(attach_small(groups, quart, keys, how="left"), tails, keys, how="left")
     out = out.withColumn("outliers", F.when(F.col("n") > 0, F.coalesce(F.col("outliers"), F.lit(0))))
-    cols = [*by, "n", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker",
-            F.col("outliers").cast("bigint").alias("outliers")]
+    cols = [*by, F.col("n").cast("bigint").alias("n"), "q1", "median", "q3", "iqr", "lower_whisker",
+            "upper_whisker", F.col("outliers").cast("bigint").alias("outliers")]
     return out.select(*cols)
 
 

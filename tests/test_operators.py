@@ -237,3 +237,28 @@ def test_row_count_and_preview(spark):
     assert [r.v for r in counting.preview_rows(df, 2, ["v"]).collect()] == [1, 2]
     ranked = counting.rank_categories(counting.value_counts(df, "split"), "split").collect()
     assert [r.split for r in ranked] == ["train", "test"]
+
+
+def test_box_stats_match_numpy_per_group(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(7)
+    groups = {"one": [5.0], "two": [1.0, 4.0], "ties": [2.0] * 5 + [3.0] * 3, "empty": [None, None],
+              "hot": [float(v) for v in rng.integers(0, 50, 3000)] + [500.0, -400.0]}
+    rows = [(g, v) for g, vs in groups.items() for v in vs]
+    df = spark.createDataFrame(rows, "g string, x double").repartition(5)
+    got = {r.g: r for r in profiling.box_stats(df, "x", by=["g"]).collect()}
+    assert set(got) == set(groups)
+    assert got["empty"].n == 0 and got["empty"].q1 is None and got["empty"].outliers is None
+    for g, vs in groups.items():
+        if g == "empty":
+            continue
+        v = np.array(vs, dtype=float)
+        q1, med, q3 = np.percentile(v, [25, 50, 75])
+        iqr = q3 - q1
+        lo, hi = q1 - 1.5 * iqr, q3 + 1.5 * iqr
+        r = got[g]
+        assert r.n == len(v)
+        assert (r.q1, r.median, r.q3) == pytest.approx((q1, med, q3))
+        assert r.lower_whisker == v[v >= lo].min() and r.upper_whisker == v[v <= hi].max()
+        assert r.outliers == int(((v < lo) | (v > hi)).sum())
