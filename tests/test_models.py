@@ -9,7 +9,9 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from flowlens.operators import models
 from flowlens.plans import training
+from flowlens.streaming import jobs
 
 
 @pytest.fixture(scope="module")
@@ -89,3 +91,22 @@ def test_slot_maps_number_zero_first(spark, sf001):
         values = [v for _, v in entries]
         rest = [v for v in values if v != 0.0]
         assert rest == sorted(rest) and (0.0 not in values or values[0] == 0.0)
+
+
+def test_naive_bayes_model_uses_closed_form_parameters(spark, sf001):
+    _, rows = training.encoded_rows(spark, sf001)
+    train = rows.where("split = 'train'")
+    params = {(r.label, r.feature_index): r for r in training.naive_bayes_detector(spark, sf001).collect()}
+    fitted = models.naive_bayes().fit(train)
+    theta = fitted.theta.toArray()
+    for c in (0, 1):
+        assert fitted.pi[c] == pytest.approx(params[(float(c), 0)].log_prior, rel=1e-9)
+        for j in range(theta.shape[1]):
+            assert theta[c][j] == pytest.approx(params[(float(c), j)].log_theta, rel=1e-9, abs=1e-12)
+
+
+def test_streamed_scores_equal_batch_scores(spark, sf001, trained):
+    batch = {r.flow_id: r.p_attack for r in training.score_flows(spark, sf001).collect()}
+    streamed = {r.flow_id: r.p_attack for r in jobs.stream_flow_scoring(spark, sf001).collect()}
+    assert set(streamed) == set(batch)
+    assert all(abs(streamed[k] - batch[k]) <= 1e-9 for k in streamed)
