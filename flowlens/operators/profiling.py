@@ -360,7 +360,7 @@ def box_stats(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
         F.max(F.when(F.col("x") <= F.col("hi"), F.col("x"))).alias("upper_whisker"),
         F.sum(F.when((F.col("x") < F.col("lo")) | (F.col("x") > F.col("hi")), F.col("w")).otherwise(0))
         .alias("outliers"))
-    out = attach_small(attach_small(groups, quart, keys, how="left"), tails, keys, how="left")
+    out = groups.join(quart, keys, "left").join(tails, keys, "left")
     out = out.withColumn("outliers", F.when(F.col("n") > 0, F.coalesce(F.col("outliers"), F.lit(0))))
     cols = [*by, F.col("n").cast("bigint").alias("n"), "q1", "median", "q3", "iqr", "lower_whisker",
             "upper_whisker", F.col("outliers").cast("bigint").alias("outliers")]

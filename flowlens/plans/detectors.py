@@ -96,7 +96,7 @@ def detector_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("label") == 1).alias("positives"),
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"))
     auc = evaluation.area_under_roc(rows, "p_attack", "label", keys).drop("rows")
-    return attach_small(stats, auc, keys, how="left").select(*keys, "rows", "positives", "auc", "accuracy")
+    return stats.join(auc, keys, "left").select(*keys, "rows", "positives", "auc", "accuracy")
 
 
 def score_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +187,7 @@ def detector_drift_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"))
     auc = evaluation.area_under_roc(rows, "p_attack", "label", keys).drop("rows")
-    return attach_small(stats, auc, keys, how="left").select(*keys, "rows", "auc", "accuracy")
+    return stats.join(auc, keys, "left").select(*keys, "rows", "auc", "accuracy")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from flowlens import schema
 from flowlens.operators import counting, evaluation, features, models, splitting
 from flowlens.plans.flows import CLEAN_FLOWS_CTE, cleaned
+from flowlens.sources.tables import spread as spread_input
 from flowlens.workspace import job_path, materialize
 
 CATEGORICAL = list(schema.CATEGORICAL_FEATURES)
@@ -46,10 +47,7 @@ def spread(df: DataFrame) -> DataFrame:
 
     Large inputs already arrive in many splits and are left alone (no shuffle).
     """
-    sc = df.sparkSession.sparkContext
-    if df.rdd.getNumPartitions() < sc.defaultParallelism:
-        return df.repartition(sc.defaultParallelism)
-    return df
+    return spread_input(df)
 
 
 @contextmanager

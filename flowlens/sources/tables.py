@@ -17,7 +17,9 @@ def spread(df: DataFrame) -> DataFrame:
     the per-row work that follows use every core.  Inputs that already arrive in
     enough splits (any large table) are returned unchanged, with no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df
