@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import (OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler,
                                 VectorIndexer, VectorIndexerModel)
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -108,5 +108,4 @@ def slot_maps(model: VectorIndexerModel, names: Sequence[str]) -> list[tuple[int
 
 def to_vector(df: DataFrame, col: str = "features") -> DataFrame:
     """Turn an array<double> column into an ML dense vector column of the same name."""
-    from pyspark.ml.functions import array_to_vector
     return df.withColumn(col, array_to_vector(F.col(col)))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.operators import counting, evaluation, profiling
+from flowlens.operators import counting, evaluation, features, profiling
 from flowlens.operators.joins import attach_small
 from flowlens.plans.flows import CLEAN_FLOWS_CTE, cleaned, raw_flows
 from flowlens.sources.tables import read_table
@@ -144,8 +144,7 @@ def weighted_category_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_indexes(flows: DataFrame, col: str) -> DataFrame:
     """Frequency-ordered index of each value of ``col``: most rows first, ties by value."""
-    from flowlens.operators.features import frequency_index
-    return frequency_index(flows, [col]).where(F.col("column_name") == col)
+    return features.frequency_index(flows, [col]).where(F.col("column_name") == col)
 
 
 def class_index_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens import schema
-from flowlens.operators import cleaning, counting
+from flowlens.operators import cleaning, counting, profiling
 from flowlens.sources.tables import read_table, spread
 from flowlens.workspace import job_path
 
@@ -124,8 +124,7 @@ def attack_counts_by_sensor_day(spark: SparkSession, data_dir: str) -> DataFrame
 
 def null_sentinel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL, '-' sentinel and blank cells in every column of the raw flow table."""
-    from flowlens.operators.profiling import missing_value_profile
-    return missing_value_profile(raw_flows(spark, data_dir))
+    return profiling.missing_value_profile(raw_flows(spark, data_dir))
 
 
 

@@ -16,7 +16,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassificationModel, LogisticRegressionModel
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlens import schema
@@ -83,7 +83,6 @@ def class_balance_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each cleaned attack category within the train and test sides."""
     rows = with_split(cleaned(spark, data_dir).select("flow_id", "attack_cat"))
     counts = counting.value_counts(rows, ["split", "attack_cat"], name="rows")
-    from pyspark.sql import Window
     share = F.col("rows") / F.sum("rows").over(Window.partitionBy("split"))
     return counts.withColumn("share", share)
 
