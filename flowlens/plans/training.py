@@ -155,10 +155,9 @@ def binary_report(model, rows: DataFrame) -> dict:
         "flow_id", "label", "p_attack",
         F.when(F.col("p_attack") >= 0.5, 1.0).otherwise(0.0).alias("prediction")))
     auc = evaluation.area_under_roc(scored, "p_attack", "label").first()["auc"]
-    acc = evaluation.accuracy(scored, "prediction", "label").first()["accuracy"]
-    wf1 = evaluation.weighted_metrics(scored, "prediction", "label").first()["weighted_f1"]
-    return dict(train_rows=sides["train_rows"], test_rows=sides["test_rows"], auc=auc, accuracy=acc,
-                weighted_f1=wf1, scored=scored)
+    weighted = evaluation.weighted_metrics(scored, "prediction", "label").first()
+    return dict(train_rows=sides["train_rows"], test_rows=sides["test_rows"], auc=auc,
+                accuracy=weighted["accuracy"], weighted_f1=weighted["weighted_f1"], scored=scored)
 
 
 REPORT_SCHEMA = "train_rows bigint, test_rows bigint, auc double, accuracy double, weighted_f1 double"
