@@ -27,6 +27,8 @@ CROSSTAB_VALUE_LIMIT = 10_000
 PAIR_AGGREGATE_LIMIT = 100
 # Relative size below which a centred sum of squares counts as zero (a constant column).
 ZERO_VARIANCE = 1e-12
+# Densities pre-aggregate repeated values when distinct values are at most this share of rows.
+DENSITY_REPEAT_SHARE = 0.5
 
 
 def _rows(agg: DataFrame, structs: list[Column]) -> DataFrame:
@@ -372,22 +374,28 @@ def kernel_density(df: DataFrame, col: str, by: Sequence[str] = (), grid: int =
     """Gaussian kernel density on ``grid`` evenly spaced points from min to max.
 
     Bandwidth h = s * n^(-1/5) (Scott's rule, s the sample standard deviation)
-    unless ``bandwidth`` fixes it.  Pass one finds n, s, min and max per group and counts each distinct value (a
-    column with few values collapses to a few weighted rows).  Pass two expands
-    each distinct value to the grid points and sums the weighted kernel per group
-    and point, pre-aggregated in every task.  density is NULL when h is 0 or NULL;
-    empty groups give no rows.
+    unless ``bandwidth`` fixes it.  Pass one finds n, s, min, max and an
+    approximate distinct count per group.  When values repeat (a discrete column),
+    pass two first collapses them into (value, rows) pairs; otherwise every row is
+    expanded to the grid points in its own task, so a continuous column is never
+    shuffled.  Either way the weighted kernel is summed per group and point with
+    map-side pre-aggregation.  density is NULL when h is 0 or NULL; empty groups
+    give no rows.
     """
     data, keys = _grouped(df.select(*by, F.col(col).cast("double").alias("x")), by)
     data = data.where(F.col("x").isNotNull())
     params = data.groupBy(*keys).agg(
         F.count("x").alias("n"), F.stddev_samp("x").alias("s"),
-        F.min("x").alias("lo"), F.max("x").alias("hi"))
+        F.min("x").alias("lo"), F.max("x").alias("hi"), F.approx_count_distinct("x", 0.05).alias("d"))
     scott = F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))
     params = params.withColumn("h", scott if bandwidth is None else F.lit(float(bandwidth)))
-    params = params.withColumn("step", (F.col("hi") - F.col("lo")) / F.lit(grid - 1))
-    weights = data.groupBy(*keys, "x").agg(F.count(F.lit(1)).alias("w"))
-    marked = attach_small(weights, params, keys)
+    params = materialize(params.withColumn("step", (F.col("hi") - F.col("lo")) / F.lit(grid - 1)))
+    seen = params.agg(F.sum("n").alias("n"), F.sum("d").alias("d")).first()
+    if seen["n"] and seen["d"] <= DENSITY_REPEAT_SHARE * seen["n"]:
+        weights = data.groupBy(*keys, "x").agg(F.count(F.lit(1)).alias("w"))
+    else:
+        weights = data.withColumn("w", F.lit(1).cast("bigint"))
+    marked = attach_small(weights, params.drop("d"), keys)
     points = marked.select("*", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("point"))
     g = F.when(F.col("point") == grid - 1, F.col("hi")).otherwise(F.col("lo") + F.col("point") * F.col("step"))
     points = points.withColumn("g", g)

@@ -262,3 +262,21 @@ def test_box_stats_match_numpy_per_group(spark):
         assert (r.q1, r.median, r.q3) == pytest.approx((q1, med, q3))
         assert r.lower_whisker == v[v >= lo].min() and r.upper_whisker == v[v <= hi].max()
         assert r.outliers == int(((v < lo) | (v > hi)).sum())
+
+
+def test_density_matches_numpy_for_discrete_and_continuous(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    cases = {"discrete": [float(v) for v in rng.integers(0, 6, 400)],
+             "continuous": [float(v) for v in rng.normal(0, 2, 400)]}
+    for name, values in cases.items():
+        df = spark.createDataFrame([(v,) for v in values], "x double").repartition(3)
+        got = sorted((r.point, r.x, r.density) for r in profiling.kernel_density(df, "x", grid=11).collect())
+        v = np.array(values)
+        h = v.std(ddof=1) * len(v) ** -0.2
+        grid = np.linspace(v.min(), v.max(), 11)
+        want = [np.exp(-0.5 * ((v - g) / h) ** 2).sum() / (len(v) * h * math.sqrt(2 * math.pi)) for g in grid]
+        assert [p for p, _, _ in got] == list(range(11)), name
+        assert [d for _, _, d in got] == pytest.approx(want, rel=1e-9), name
+        assert [x for _, x, _ in got] == pytest.approx(list(grid)), name
