@@ -128,6 +128,23 @@ def null_sentinel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+def port_scan_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source host and hour of start time: flows, distinct destination ports and
+    hosts, and the attack share; a scanner touches many ports and hosts.
+
+    Flows are de-duplicated first.  The distinct counts are planned as aggregates on
+    (host, hour, value), pre-aggregated in every task, so a host holding a large
+    share of the rows is spread over its distinct values.
+    """
+    rows = _flow_keys(spark, data_dir, "srcip", "dstip", "dsport", "Stime", "attack_label")
+    hour = F.timestamp_seconds(F.col("Stime") - F.pmod(F.col("Stime"), F.lit(3600)))
+    return rows.groupBy("srcip", hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("flows"),
+        F.count_distinct("dsport").alias("distinct_ports"),
+        F.count_distinct("dstip").alias("distinct_hosts"),
+        F.avg((F.col("attack_label") == 1).cast("double")).alias("attack_share"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Each constant below states in SQL what the job of the same name returns, over the
 # input tables registered as views under their names.  Tests compare the jobs with it.
@@ -211,3 +228,9 @@ FROM flow_records""")
 
 
 NULL_SENTINEL_PROFILE_SQL = _null_sentinel_sql()
+
+PORT_SCAN_SOURCES_SQL = """WITH d AS (SELECT DISTINCT flow_id, srcip, dstip, dsport, Stime, attack_label FROM flow_records)
+SELECT srcip, to_timestamp(Stime - Stime % 3600) AS hour, count(*) AS flows,
+       count(DISTINCT dsport) AS distinct_ports, count(DISTINCT dstip) AS distinct_hosts,
+       avg(CASE WHEN attack_label = 1 THEN 1.0 ELSE 0.0 END) AS attack_share
+FROM d GROUP BY ALL"""
