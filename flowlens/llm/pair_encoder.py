@@ -71,6 +71,12 @@ class PairEncoder:
         #: The longest token that is a proper prefix of each token, or -1.
         self.shorter = {i: next((self.single[t[:k]] for k in range(len(t) - 1, 0, -1) if t[:k] in self.single), -1)
                         for t, i in self.single.items()}
+        #: The longest token that begins each prefix of a token, or -1.
+        self.begins = {"": -1}
+        for token in sorted(self.single, key=len):
+            for k in range(1, len(token) + 1):
+                if token[:k] not in self.begins:
+                    self.begins[token[:k]] = self.single.get(token[:k], self.begins[token[:k - 1]])
         self.apart: dict[int, bool] = {}
 
     def compatible(self, a: int, b: int) -> bool:
@@ -92,26 +98,18 @@ class PairEncoder:
             else:
                 return True
 
-    def longest(self, text: str) -> int:
-        """The longest token that ``text`` begins with, or -1."""
-        length = self.automaton.longest_prefix(text)
-        while length:
-            if (token := self.single.get(text[:length])) is not None:
-                return token
-            length -= 1
-        return -1
-
     def encode_piece(self, piece: bytes) -> list[int]:
         """Token ids of one piece of text that the vocabulary's split pattern keeps together."""
         text = (piece + self.word_end).decode("latin-1")
         if (whole := self.single.get(text)) is not None:
             return [whole]
-        apart, shorter, lengths = self.apart, self.shorter, self.size
+        apart, shorter, lengths, begins = self.apart, self.shorter, self.size, self.begins
+        widest, reach = self.widest, self.automaton.longest_prefix
         if len(apart) > PAIRS_KEPT:
             apart.clear()
         at, size, dead = 0, len(text), set()
         out: list[int] = []
-        token = self.longest(text[:self.widest])
+        token = begins[text[:reach(text[:widest])]]
         while True:
             if token < 0:  # nothing fits here: go back and shorten the token before
                 if not out:
@@ -136,7 +134,8 @@ class PairEncoder:
             at = after
             if at == size:
                 return out
-            token = self.longest(text[at:at + self.widest])
+            rest = text[at:at + widest]
+            token = begins[rest[:reach(rest)]]
 
 
 class TokenBytes:

@@ -1,17 +1,18 @@
 """Whole texts to token ids, remembering the words already encoded.
 
 Natural text repeats its words, so a worker encodes each distinct word once and joins the
-remembered ids.  The memory is bounded: a full table is started anew.
+remembered ids.  The memory is bounded: when a table is full, only the entries used since it was
+last full stay.
 """
 
 from __future__ import annotations
 
 import json
 import re
-import unicodedata
+import struct
+from collections.abc import Callable
 from functools import lru_cache
 
-import numpy as np
 import regex
 from tokenizers import Tokenizer
 
@@ -29,12 +30,33 @@ SPACED_WORDS = re.compile(rf"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 ODD_SEPARATORS = re.compile("[\x1c-\x1f\x85]")
 #: Letters whose case folding and composition are the same in every Unicode version.
 LATIN_WORD = re.compile("[!-~¡-ſ]+")
-WORDS_KEPT = 300_000
+#: Words in each half of a table.
+WORDS_KEPT = 250_000
+
+
+class Remembered(dict):
+    """Ids of words or pieces, computed by ``encode`` on first use; holds two halves at most."""
+
+    def __init__(self, encode: Callable[[str], bytes]) -> None:
+        self.encode = encode
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, key: str) -> bytes:
+        ids = self.older.get(key)
+        if ids is None:
+            ids = self.encode(key)
+            if len(key) > 64:
+                return ids
+        if len(self) >= WORDS_KEPT:
+            self.older = dict(self)
+            self.clear()
+        self[key] = ids
+        return ids
 
 
 def packed(ids: list[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit integers."""
-    return np.array(ids, "<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class TextEncoder:
@@ -50,8 +72,8 @@ class TextEncoder:
         self.special = {t["content"]: packed([t["id"]]) for t in described["added_tokens"]}
         self.splitter = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.library = Tokenizer.from_str(tokenizer_json)
-        self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.words = Remembered(self.encode_word)
+        self.pieces = Remembered(lambda piece: packed(self.pairs.encode_piece(piece.encode("utf-8", "surrogatepass"))))
 
     def encode(self, text: str) -> bytes:
         if self.splitter is None or not any(s in text for s in self.special):
@@ -65,34 +87,23 @@ class TextEncoder:
             words = text.split()
         else:
             words = SPACED_WORDS.findall(text)
-        known = self.words
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            return b"".join([known.get(w) or self.encode_word(w) for w in words])
+        return b"".join(map(self.words.__getitem__, words))
 
     def encode_word(self, word: str) -> bytes:
-        """Ids of one word, remembered."""
-        if len(self.words) >= WORDS_KEPT:
-            self.words.clear()
+        """Ids of one word, with the white space before it if the vocabulary keeps that."""
+        pieces = self.pieces
         if not self.plain:
-            out = b"".join([self.pieces.get(p) or self.encode_piece(p) for p in SPACED_PIECES.findall(word)])
-        elif LATIN_WORD.fullmatch(word):
-            lowered = unicodedata.normalize("NFC", word).lower()
-            out = b"".join([self.pieces.get(p) or self.encode_piece(p) for p in PLAIN_PIECES.findall(lowered)])
-        else:
-            out = packed(self.library.encode(word, add_special_tokens=False).ids)
-        if len(word) < 64:
-            self.words[word] = out
-        return out
-
-    def encode_piece(self, piece: str) -> bytes:
-        if len(self.pieces) >= WORDS_KEPT:
-            self.pieces.clear()
-        out = packed(self.pairs.encode_piece(piece.encode("utf-8", "surrogatepass")))
-        if len(piece) < 64:
-            self.pieces[piece] = out
-        return out
+            if word[0] == " " and word[1:].isalpha():
+                return pieces[word]
+            return b"".join([pieces[p] for p in SPACED_PIECES.findall(word)])
+        if not LATIN_WORD.fullmatch(word):
+            return packed(self.library.encode(word, add_special_tokens=False).ids)
+        word = word.lower()
+        if word.isalpha():
+            return pieces[word]
+        if word[:-1].isalpha():
+            return pieces[word[:-1]] + pieces[word[-1]]
+        return b"".join([pieces[p] for p in PLAIN_PIECES.findall(word)])
 
 
 @lru_cache(maxsize=2)
