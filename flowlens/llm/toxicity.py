@@ -11,12 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlens.llm.shingles import shingle_set
 from flowlens.llm.texts import read_documents, with_text_columns
 
 #: Labelled documents that the word list is learnt from, about; a larger table is sampled by id.
 LABELLED_DOCUMENTS = 200_000
 #: Weight of the Dirichlet prior, in words.
-PRIOR_WORDS = 1000
+PRIOR_WORDS = 10_000
 #: Standard errors by which a word's log-odds must exceed 0, and are lowered.
 CAUTION = 1.64
 #: What a word outside the list takes from a passage.
@@ -79,8 +80,21 @@ def toxicity(words: Sequence[bytes], model: ToxicWords) -> tuple[float, list[tup
     return math.exp(-expected * math.exp(-best)) * -math.expm1(-best), significant
 
 
+def one_of_similar(labelled: DataFrame, text: str, toxic: str) -> DataFrame:
+    """Text and label of one document for each smallest shingle, which most near copies share.
+
+    Otherwise the words of a much copied document would seem to mark its label.
+    """
+    def smallest(texts):
+        return [[int(s[0]) >> 1 if len(s := shingle_set(t)) else None for t in texts]]
+
+    marked = with_text_columns(labelled, smallest, "smallest long", text, carry=[text, toxic])
+    one = marked.groupBy("smallest").agg(F.min(F.struct(text, toxic)).alias("one"))
+    return one.select("one.*")
+
+
 def word_counts(labelled: DataFrame, text: str, toxic: str) -> DataFrame:
-    """Occurrences of each word in toxic and in clean documents: word, toxic, clean."""
+    """Number of toxic and of clean documents with each word: word, toxic, clean."""
     schema = "word binary, toxic long, clean long"
 
     def batch(counts) -> pa.RecordBatch:
@@ -92,7 +106,7 @@ def word_counts(labelled: DataFrame, text: str, toxic: str) -> DataFrame:
         counts: dict[bytes, list[int]] = defaultdict(lambda: [0, 0])
         for part in batches:
             for content, label in zip(*(c.to_pylist() for c in part.columns), strict=True):
-                for word in plain_words(content):
+                for word in set(plain_words(content)):
                     counts[word][label] += 1
                 if len(counts) >= COUNTED_WORDS:
                     yield batch(counts)
@@ -112,10 +126,12 @@ def learn_toxic_words(labelled: DataFrame, text: str = "text", toxic: str = "tox
     toxic or clean documents no word is toxic.
     """
     labelled = labelled.where(F.col(toxic).isNotNull())
+    labelled = one_of_similar(labelled, text, toxic).persist()
     counts = word_counts(labelled, text, toxic).persist()
     sums = counts.agg(F.sum("toxic"), F.sum("clean")).first()
     n_toxic, n_clean = (v or 0 for v in sums)
     if not n_toxic or not n_clean:
+        labelled.unpersist()
         counts.unpersist()
         return ToxicWords({}, 1.0)
     prior = PRIOR_WORDS * (F.col("toxic") + F.col("clean")) / (n_toxic + n_clean)
@@ -134,6 +150,7 @@ def learn_toxic_words(labelled: DataFrame, text: str = "text", toxic: str = "tox
 
     clean = with_text_columns(labelled.where(F.col(toxic) == 0), rarity, "scaled double", text, carry=[])
     mean = clean.agg(F.avg("scaled")).first()[0]
+    labelled.unpersist()
     return ToxicWords(weights, 1 / max(mean or 1.0, 1.0))
 
 
