@@ -51,11 +51,16 @@ def fill_numeric(cols: Sequence[str], value: float = 0.0) -> SQLTransformer:
 def one_hot_encode(df: DataFrame, cols: Sequence[str]) -> tuple[PipelineModel, DataFrame]:
     """Index by frequency and one-hot encode ``cols``, the last category all zeros.
 
-    Returns the fitted model and ``df`` with ``<col>_vec`` arrays of doubles.
+    Returns the fitted model and ``df`` with ``<col>_vec`` arrays of doubles.  A column of one value
+    has empty arrays.
     """
-    model = Pipeline(stages=[string_indexer(cols), one_hot_encoder(cols)]).fit(df)
-    out = model.transform(df)
-    return model, out.withColumns({f"{c}_vec": vector_to_array(F.col(f"{c}_vec")) for c in cols})
+    indexes = string_indexer(cols).fit(df)
+    indexed = indexes.transform(df)
+    several = [c for c, labels in zip(cols, indexes.labelsArray, strict=True) if len(labels) > 1]
+    stages = [indexes, *([one_hot_encoder(several).fit(indexed)] if several else [])]
+    out = stages[-1].transform(indexed) if several else indexed
+    return PipelineModel(stages), out.withColumns({
+        f"{c}_vec": vector_to_array(F.col(f"{c}_vec")) if c in several else F.array().cast("array<double>") for c in cols})
 
 
 def assemble_features(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataFrame:

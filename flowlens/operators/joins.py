@@ -7,51 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows of a per-group result that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 100_000
 
+def attach_small(large: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a per-group table onto ``large`` by ``keys``; Spark broadcasts it if it proves small.
 
-def attach_small(large: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner",
-                 max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join a small per-group table onto ``large`` by ``keys``.
-
-    The small side is fetched at most ``max_rows + 1`` rows at a time: when it fits,
-    it is broadcast (no shuffle of ``large``); when it does not, a normal shuffle
-    join is planned.  With no keys, the small side must be one row and its values
-    are attached as literals.
+    With no keys, the small side is one row, and its values are attached as literals.
     """
-    spark = large.sparkSession
-    rows = small.limit(max_rows + 1).collect()
-    if not keys:
-        if len(rows) > 1:
-            raise ValueError("a keyless attach needs a one-row table")
-        values = rows[0].asDict() if rows else {f.name: None for f in small.schema.fields}
-        return large.withColumns({
-            f.name: F.lit(values[f.name]).cast(f.dataType) for f in small.schema.fields
-        })
-    if len(rows) <= max_rows:
-        local = spark.createDataFrame(rows, small.schema)
-        return large.join(F.broadcast(local), list(keys), how)
-    return large.join(small, list(keys), how)
-
-
-def exclude_keys(large: DataFrame, keys_table: DataFrame, keys: Sequence[str],
-                 max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Rows of ``large`` whose key is not in ``keys_table`` (a left anti join).
-
-    The distinct keys are broadcast when there are at most ``max_rows`` of them, so
-    a hot key of ``large`` is never gathered into one task; a larger key set is
-    joined by shuffle.
-    """
-    distinct = keys_table.select(*keys).distinct()
-    rows = distinct.limit(max_rows + 1).collect()
-    if len(rows) <= max_rows:
-        local = large.sparkSession.createDataFrame(rows, distinct.schema)
-        return large.join(F.broadcast(local), list(keys), "left_anti")
-    return large.join(distinct, list(keys), "left_anti")
-
-
-def keep_keys(large: DataFrame, keys_table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``large`` whose key occurs in ``keys_table`` (a left semi join on the
-    table's distinct keys, so repeated keys of ``keys_table`` collapse map-side)."""
-    return large.join(keys_table.select(*keys).distinct(), list(keys), "left_semi")
+    if keys:
+        return large.join(small, list(keys), how)
+    row = small.first()
+    return large.withColumns({
+        f.name: F.lit(row[f.name] if row else None).cast(f.dataType) for f in small.schema.fields
+    })

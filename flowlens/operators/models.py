@@ -80,13 +80,15 @@ def score_rows(model, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def naive_bayes_parameters(train: DataFrame, label: str = "label", features: str = "features",
-                           smoothing: float = 1.0) -> DataFrame:
+                           smoothing: float = 1.0,
+                           classes: Sequence[float] | None = None) -> DataFrame:
     """Closed-form multinomial naive Bayes parameters, one row per class and feature.
 
     With n_c rows of class c among N, K classes seen, D features and per-class
     feature sums S_cj: log_prior = ln((n_c + s) / (N + K s)) and
     log_theta = ln((S_cj + s) / (sum_j S_cj + D s)).  One grouped aggregate of
-    vector sums; a negative feature value fails the job.
+    vector sums; a negative feature value fails the job.  ``classes`` lists all classes,
+    so that one without rows has its prior too (default: the classes seen).
     """
     per = train.groupBy(label).agg(
         F.count(F.lit(1)).alias("n_c"), Summarizer.sum(F.col(features)).alias("s"),
@@ -96,6 +98,11 @@ def naive_bayes_parameters(train: DataFrame, label: str = "label", features: str
     lowest = per.agg(F.min("lo")).first()[0]
     if lowest is not None and lowest < 0:
         raise ValueError(f"naive Bayes needs non-negative features; found {lowest}")
+    if classes is not None:
+        named = train.sparkSession.createDataFrame([(float(c),) for c in classes], "label double")
+        width = per.agg(F.max(F.size("s"))).first()[0] or 0
+        per = named.join(per, "label", "left").select(
+            "label", F.coalesce("n_c", F.lit(0)).alias("n_c"), F.coalesce("s", F.array_repeat(F.lit(0.0), width)).alias("s"))
     every = Window.partitionBy()
     per = (per.withColumn("N", F.sum("n_c").over(every))
               .withColumn("K", F.count(F.lit(1)).over(every))

@@ -21,14 +21,10 @@ from flowlens.operators.evaluation import cumulative_counts
 from flowlens.operators.joins import attach_small
 from flowlens.workspace import materialize
 
-# Largest number of distinct column values a cross-tabulation spreads into cells.
-CROSSTAB_VALUE_LIMIT = 10_000
 # Correlation matrices with more pairs than this are built from Gram matrices.
 PAIR_AGGREGATE_LIMIT = 100
 # Relative size below which a centred sum of squares counts as zero (a constant column).
 ZERO_VARIANCE = 1e-12
-# Densities pre-aggregate repeated values when distinct values are at most this share of rows.
-DENSITY_REPEAT_SHARE = 0.5
 
 
 def _rows(agg: DataFrame, structs: list[Column]) -> DataFrame:
@@ -42,17 +38,20 @@ def long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     Statistics of many columns then become a few aggregates grouped by column
     name: every task pre-aggregates its rows into one row per column, so the
     shuffle carries (columns x tasks) rows, and the generated code stays small.
+    One NULL per column is added, so that an empty table has statistics too.
     """
+    named = df.sparkSession.createDataFrame([(c, None) for c in cols], "column_name string, x double")
     return df.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x")) for c in cols])))
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x")) for c in cols]))).union(named)
 
 
 def long_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Unpivot column pairs into (col_a, col_b, x, y) rows of doubles."""
+    """Unpivot column pairs into (col_a, col_b, x, y) rows of doubles, with one NULL row per pair."""
+    named = df.sparkSession.createDataFrame([(a, b, None, None) for a, b in pairs], "col_a string, col_b string, x double, y double")
     return df.select(F.inline(F.array(*[
         F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
                  F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
-        for a, b in pairs])))
+        for a, b in pairs]))).union(named)
 
 
 def _in_order(df: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
@@ -229,25 +228,17 @@ def pair_correlation(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFra
     return pair_statistics(df, pairs).select("col_a", "col_b", "n", "r")
 
 
-def crosstab(df: DataFrame, row: str, col: str, max_values: int = CROSSTAB_VALUE_LIMIT) -> DataFrame:
+def crosstab(df: DataFrame, row: str, col: str) -> DataFrame:
     """Contingency counts of every (row value, column value) pair, NULL a value of its own.
 
-    Pairs never seen together get 0.  The distinct values of ``col`` (at most
-    ``max_values``, checked) become one conditional count each in a grouped
-    aggregate on ``row``, which is then unpivoted; no join is needed.
+    Pairs never seen together get 0: the counts are joined to the product of the two lists of distinct
+    values, which is as large as the result.
     """
-    values = [r[0] for r in df.select(col).distinct().limit(max_values + 1).collect()]
-    if len(values) > max_values:
-        raise ValueError(f"{col} has more than {max_values} distinct values")
-    values.sort(key=lambda v: (v is not None, v))
-    cells = [F.count_if(F.col(col).eqNullSafe(F.lit(v))).alias(f"c{i}") for i, v in enumerate(values)]
-    wide = df.groupBy(row).agg(*cells)
-    col_type = df.schema[col].dataType
-    long = wide.select(F.col(row), F.inline(F.array(*[
-        F.struct(F.lit(v).cast(col_type).alias(col), F.col(f"c{i}").alias("n"))
-        for i, v in enumerate(values)
-    ])))
-    return long
+    counts = df.groupBy(F.col(row).alias("_r"), F.col(col).alias("_c")).agg(F.count(F.lit(1)).alias("n"))
+    pairs = counts.select("_r").distinct().withColumnRenamed("_r", row).crossJoin(
+        counts.select("_c").distinct().withColumnRenamed("_c", col))
+    seen = F.col(row).eqNullSafe(F.col("_r")) & F.col(col).eqNullSafe(F.col("_c"))
+    return pairs.join(counts, seen, "left").select(row, col, F.coalesce("n", F.lit(0)).alias("n"))
 
 
 def frequent_items_sketch(df: DataFrame, cols: Sequence[str], support: float = 0.4) -> DataFrame:
@@ -374,36 +365,30 @@ def kernel_density(df: DataFrame, col: str, by: Sequence[str] = (), grid: int =
     """Gaussian kernel density on ``grid`` evenly spaced points from min to max.
 
     Bandwidth h = s * n^(-1/5) (Scott's rule, s the sample standard deviation)
-    unless ``bandwidth`` fixes it.  Pass one finds n, s, min, max and an
-    approximate distinct count per group.  When values repeat (a discrete column),
-    pass two first collapses them into (value, rows) pairs; otherwise every row is
-    expanded to the grid points in its own task, so a continuous column is never
-    shuffled.  Either way the weighted kernel is summed per group and point with
-    map-side pre-aggregation.  density is NULL when h is 0 or NULL; empty groups
-    give no rows.
+    unless ``bandwidth`` fixes it.  Equal values are first collapsed into (value, rows)
+    pairs; each pair is expanded to the grid points in its own task, and the weighted
+    kernel is summed per group and point with map-side pre-aggregation.  density is
+    NULL when h is 0 or NULL; empty groups give no rows.
     """
-    data, keys = _grouped(df.select(*by, F.col(col).cast("double").alias("x")), by)
-    data = data.where(F.col("x").isNotNull())
-    params = data.groupBy(*keys).agg(
-        F.count("x").alias("n"), F.stddev_samp("x").alias("s"),
-        F.min("x").alias("lo"), F.max("x").alias("hi"), F.approx_count_distinct("x", 0.05).alias("d"))
-    scott = F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))
-    params = params.withColumn("h", scott if bandwidth is None else F.lit(float(bandwidth)))
-    params = materialize(params.withColumn("step", (F.col("hi") - F.col("lo")) / F.lit(grid - 1)))
-    seen = params.agg(F.sum("n").alias("n"), F.sum("d").alias("d")).first()
-    if seen["n"] and seen["d"] <= DENSITY_REPEAT_SHARE * seen["n"]:
-        weights = data.groupBy(*keys, "x").agg(F.count(F.lit(1)).alias("w"))
-    else:
-        weights = data.withColumn("w", F.lit(1).cast("bigint"))
-    marked = attach_small(weights, params.drop("d"), keys)
-    points = marked.select("*", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("point"))
-    g = F.when(F.col("point") == grid - 1, F.col("hi")).otherwise(F.col("lo") + F.col("point") * F.col("step"))
-    points = points.withColumn("g", g)
-    kernel = F.col("w") * F.exp(F.lit(-0.5) * F.pow((F.col("x") - F.col("g")) / F.col("h"), 2))
-    sums = points.groupBy(*keys, "point", "g", "n", "h").agg(F.sum(kernel).alias("k"))
-    norm = F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi))
-    return sums.select(*by, F.col("point").cast("int").alias("point"), F.col("g").alias("x"),
-                       F.when(F.col("h") > 0, F.col("k") / norm).alias("density"))
+    data, keys = _grouped(df.select(*by, F.col(col).cast("double").alias("_x")), by)
+    weights = data.where(F.col("_x").isNotNull()).groupBy(*keys, "_x").agg(F.count(F.lit(1)).alias("_w"))
+    weights = materialize(weights)
+    mean = F.sum(F.col("_x") * F.col("_w")) / F.sum("_w")
+    centres = weights.groupBy(*keys).agg(F.sum("_w").alias("_n"), mean.alias("_mean"), F.min("_x").alias("_lo"), F.max("_x").alias("_hi"))
+    spread = attach_small(weights, centres, keys).groupBy(*keys, "_n", "_lo", "_hi").agg(
+        F.sum(F.col("_w") * F.pow(F.col("_x") - F.col("_mean"), 2)).alias("_ss"))
+    scott = F.sqrt(F.try_divide("_ss", F.col("_n") - 1)) * F.pow(F.col("_n").cast("double"), F.lit(-0.2))
+    h = F.when(F.col("_lo") == F.col("_hi"), 0.0).otherwise(scott) if bandwidth is None else F.lit(float(bandwidth))
+    params = spread.select(*keys, "_n", "_lo", "_hi", h.alias("_h"))
+    points = attach_small(weights, params, keys).withColumn("_point", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))))
+    at = F.when(F.col("_point") == grid - 1, F.col("_hi")).otherwise(
+        F.col("_lo") + F.col("_point") * ((F.col("_hi") - F.col("_lo")) / F.lit(grid - 1)))
+    points = points.withColumn("_at", at)
+    kernel = F.col("_w") * F.exp(F.lit(-0.5) * F.pow(F.try_divide(F.col("_x") - F.col("_at"), F.col("_h")), 2))
+    sums = points.groupBy(*keys, "_point", "_at", "_n", "_h").agg(F.sum(kernel).alias("_k"))
+    norm = F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi))
+    return sums.select(*by, F.col("_point").cast("int").alias("point"), F.col("_at").alias("x"),
+                       F.when(F.col("_h") > 0, F.try_divide("_k", norm)).alias("density"))
 
 
 def linear_fit(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:

@@ -1,9 +1,8 @@
-"""Keep-the-latest upserts into a bucketed Parquet table.
+"""Keep-the-latest tables that only ever grow by the rows that changed.
 
-The table holds one row per key.  It is partitioned by a hash bucket of the key,
-so an upsert rewrites only the buckets that hold changed keys (dynamic partition
-overwrite); unchanged buckets are not touched.  Applying the same updates twice
-changes nothing, which makes the upsert safe to replay after a restart.
+A table holds one or more versions of each key, in one partition per batch of changes.
+Readers take the latest version of each key.  Nothing stored is rewritten, so a run that
+stops halfway loses nothing, and applying the same updates again appends nothing.
 """
 
 from __future__ import annotations
@@ -16,29 +15,32 @@ from pyspark.sql.utils import AnalysisException
 
 from flowlens.workspace import materialize
 
-BUCKETS = 64
-BUCKET = "bucket"
+BATCH = "batch"
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing was written there yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def bucket_of(keys: Sequence[str], buckets: int = BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per key: the one with the greatest ``order`` tuple (a hash aggregate)."""
+    """One row per key: the one with the greatest ``order`` tuple."""
     rest = [c for c in df.columns if c not in keys]
     best = df.groupBy(*keys).agg(F.max(F.struct(*order, *[c for c in rest if c not in order])).alias("_m"))
     return best.select(*keys, *[F.col(f"_m.{c}").alias(c) for c in rest])
 
 
+def read_latest(spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
+    """The latest version of each key of the table at ``path``, or None without a table."""
+    stored = read_if_exists(spark, path)
+    return None if stored is None else latest_per_key(stored.drop(BATCH), keys, order)
+
+
 def is_newer(new: str, old: str, order: Sequence[str]) -> Column:
     """Lexicographic ``new.order > old.order``, a NULL stored value counting as oldest."""
     expr = F.lit(False)
@@ -49,44 +51,23 @@ def is_newer(new: str, old: str, order: Sequence[str]) -> Column:
     return expr
 
 
-def write_table(df: DataFrame, path: str, keys: Sequence[str], buckets: int = BUCKETS) -> None:
-    """Create (or replace) a keyed table partitioned by key bucket, one file per bucket.
-
-    Keys are unique in the table, so the buckets are even and no task is hot.
-    """
-    rows = df.withColumn(BUCKET, bucket_of(keys, buckets)).repartition(BUCKET)
-    rows.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-
-
 def upsert_latest(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str],
-                  order: Sequence[str], buckets: int = BUCKETS) -> int:
-    """Merge ``updates`` into the table at ``path``, keeping per key the row with the
-    greatest ``order`` tuple.  Returns the number of keys changed.
+                  order: Sequence[str], batch: str) -> int:
+    """Append to the table at ``path`` the keys of ``updates`` that are new or newer than stored.
 
-    Only keys whose winning row is newer than the stored one change; only their
-    buckets are rewritten.  A missing table is created from the updates.
+    The rows go to partition ``batch``; a repeated batch replaces only its own partition.  Returns the
+    number of keys changed.
     """
-    keys, order = list(keys), list(order)
+    best = latest_per_key(updates, keys, order)
     stored = read_if_exists(spark, path)
-    if stored is None:
-        first = materialize(latest_per_key(updates, keys, order))
-        write_table(first, path, keys, buckets)
-        return first.count()
-    cols = [c for c in stored.columns if c != BUCKET]
-    best = latest_per_key(updates.select(*cols), keys, order).alias("u")
-    joined = best.join(stored.alias("s"), keys, "left")
-    changed = joined.where(F.col(f"s.{BUCKET}").isNull() | is_newer("u", "s", order))
-    changed = materialize(changed.select(*keys, *[F.col(f"u.{c}").alias(c) for c in cols if c not in keys])
-                          .withColumn(BUCKET, bucket_of(keys, buckets)))
-    n = changed.count()
-    if n == 0:
-        return 0
-    touched = [r[0] for r in changed.select(BUCKET).distinct().collect()]
-    rest = [c for c in cols if c not in keys] + [BUCKET]
-    tagged = (stored.where(F.col(BUCKET).isin(touched)).select(*keys, *rest, F.lit(0).alias("_p"))
-              .unionByName(changed.select(*keys, *rest, F.lit(1).alias("_p"))))
-    winner = tagged.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col("_p")).alias("_w"))
-    merged = materialize(winner.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in rest]))
-    (merged.select(*cols, BUCKET).repartition(BUCKET).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
-    return n
+    if stored is not None:
+        earlier = latest_per_key(stored.where(F.col(BATCH).cast("string") != batch).select(*updates.columns), keys, order)
+        joined = best.alias("u").join(earlier.withColumn("_stored", F.lit(True)).alias("s"), list(keys), "left")
+        best = joined.where(F.col("_stored").isNull() | is_newer("u", "s", order)).select(
+            *keys, *[F.col(f"u.{c}").alias(c) for c in best.columns if c not in keys])
+    changed = materialize(best)
+    count = changed.count()
+    if count:
+        (changed.withColumn(BATCH, F.lit(batch)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path))
+    return count

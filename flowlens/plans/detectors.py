@@ -152,9 +152,9 @@ def class_index_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     idx = category_indexes(cleaned(spark, data_dir), "attack_cat").select("value", "index")
     scores = latest_detector_scores(spark, data_dir)
     with_y = attach_small(scores, idx.withColumnRenamed("value", "true_cat").withColumnRenamed("index", "y"),
-                          ["true_cat"])
+                          ["true_cat"], "left")
     with_xy = attach_small(with_y, idx.withColumnRenamed("value", "predicted_cat")
-                           .withColumnRenamed("index", "x"), ["predicted_cat"])
+                           .withColumnRenamed("index", "x"), ["predicted_cat"], "left")
     return profiling.linear_fit(with_xy, "x", "y", ["detector"])
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,7 +11,6 @@ from pyspark.sql import types as T
 from flowlens import schema
 from flowlens.functions import text
 from flowlens.operators import upsert
-from flowlens.operators.joins import keep_keys
 from flowlens.plans.flows import CLEAN_FLOWS_CTE, deduplicated, raw_flows
 from flowlens.sources import export_lines as lines_io
 from flowlens.sources.tables import read_table
@@ -136,47 +137,42 @@ def canonical_verdict(c: Column) -> Column:
     return F.element_at(lookup, F.lower(F.regexp_replace(c, r"\s", "")))
 
 
-def usable_reviews(reviews: DataFrame, known_flows: DataFrame) -> DataFrame:
-    """Each known flow's latest review with a canonical verdict, as a label row.
-
-    The latest review per flow is a hash aggregate (repeats of one flow collapse in
-    every task), and only then is it matched against the known flows.
-    """
+def usable_reviews(reviews: DataFrame) -> DataFrame:
+    """Each flow's latest review with a canonical verdict, as label columns."""
     verdicts = reviews.select("flow_id", "reviewed_at", "review_id",
                               canonical_verdict(F.col("attack_cat")).alias("verdict"))
     rows = verdicts.where(F.col("verdict").isNotNull()).select(
         "flow_id", F.col("verdict").alias("attack_cat"),
-        F.when(F.col("verdict") == "Normal", "0").otherwise("1").alias("attack_label"),
-        F.lit("review").alias("label_source"), "reviewed_at", "review_id")
-    latest = upsert.latest_per_key(rows, LABEL_KEYS, LABEL_ORDER)
-    return keep_keys(latest, known_flows, ["flow_id"])
+        F.when(F.col("verdict") == "Normal", "0").otherwise("1").alias("attack_label"), "reviewed_at", "review_id")
+    return upsert.latest_per_key(rows, LABEL_KEYS, LABEL_ORDER)
 
 
-def capture_labels(flows: DataFrame) -> DataFrame:
-    """Label table rows from the capture itself: one per flow, no review yet."""
-    return flows.select("flow_id", "attack_cat", "attack_label", F.lit("capture").alias("label_source"),
-                        F.lit(None).cast("timestamp").alias("reviewed_at"),
-                        F.lit(None).cast("bigint").alias("review_id"))
+def reviewed_labels(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """The label of every flow delivered so far: its latest stored review, or else the capture's.
 
-
-def ensure_label_table(spark: SparkSession, data_dir: str, path: str) -> None:
-    """Create the label table from the de-duplicated capture labels if it is missing."""
-    if upsert.read_if_exists(spark, path) is None:
-        upsert.write_table(capture_labels(deduplicated(spark, data_dir)), path, LABEL_KEYS)
+    Reviews of flows not delivered yet wait in the table.
+    """
+    flows = deduplicated(spark, data_dir).select("flow_id", "attack_cat", "attack_label")
+    reviews = upsert.read_latest(spark, path, LABEL_KEYS, LABEL_ORDER)
+    if reviews is None:
+        return flows.select("*", F.lit("capture").alias("label_source"), F.lit(None).cast("timestamp").alias("reviewed_at"))
+    joined = flows.alias("f").join(reviews.alias("r"), "flow_id", "left")
+    return joined.select(
+        "flow_id", F.coalesce("r.attack_cat", "f.attack_cat").alias("attack_cat"),
+        F.coalesce("r.attack_label", "f.attack_label").alias("attack_label"),
+        F.when(F.col("r.attack_cat").isNull(), "capture").otherwise("review").alias("label_source"), "r.reviewed_at")
 
 
 def review_label_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each flow's latest usable analyst verdict into the stored label table.
+    """Merge each flow's latest usable analyst verdict into the flow labels.
 
-    The table is updated in place: only buckets holding flows whose winning verdict
-    changed are rewritten, and applying the same reviews again changes nothing.
+    Only verdicts newer than the stored ones are written, and applying the same reviews again writes
+    nothing.
     """
-    path = job_path(spark, data_dir, "labels", "reviewed")
-    ensure_label_table(spark, data_dir, path)
-    known = raw_flows(spark, data_dir).select("flow_id")
-    updates = usable_reviews(read_table(spark, data_dir, "label_reviews"), known)
-    upsert.upsert_latest(spark, path, updates, LABEL_KEYS, LABEL_ORDER)
-    return spark.read.parquet(path).select("flow_id", "attack_cat", "attack_label", "label_source", "reviewed_at")
+    path = job_path(spark, data_dir, "labels", "verdicts")
+    updates = usable_reviews(read_table(spark, data_dir, "label_reviews"))
+    upsert.upsert_latest(spark, path, updates, LABEL_KEYS, LABEL_ORDER, str(uuid.uuid4()))
+    return reviewed_labels(spark, data_dir, path)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -13,7 +13,7 @@ from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import DecisionTreeClassificationModel, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from flowlens import schema
 from flowlens.operators import counting, evaluation, features, models, splitting
+from flowlens.operators.upsert import read_if_exists
 from flowlens.plans.flows import CLEAN_FLOWS_CTE, cleaned
 from flowlens.sources.tables import spread as spread_input
 from flowlens.workspace import job_path, materialize
@@ -223,7 +224,8 @@ def binary_detector_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def naive_bayes_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed-form multinomial naive Bayes parameters of the binary label (smoothing 1)."""
     _, rows = encoded_rows(spark, data_dir)
-    return models.naive_bayes_parameters(rows.where(F.col("split") == "train"), "label", "features", 1.0)
+    return models.naive_bayes_parameters(rows.where(F.col("split") == "train"), "label", "features", 1.0,
+                                         classes=(0.0, 1.0))
 
 
 def _binary_paths(spark: SparkSession, data_dir: str) -> dict[str, str]:
@@ -261,26 +263,25 @@ def binary_detector_training(spark: SparkSession, data_dir: str) -> DataFrame:
 def _saved_binary(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, LogisticRegressionModel]:
     """The saved encoding and detector; trains them first when none is saved yet."""
     paths = _binary_paths(spark, data_dir)
-    try:
-        return PipelineModel.load(paths["encoding"]), LogisticRegressionModel.load(paths["model"])
-    except Exception:
+    if read_if_exists(spark, paths["coefficients"]) is None:  # written last
         binary_detector_training(spark, data_dir)
-        return PipelineModel.load(paths["encoding"]), LogisticRegressionModel.load(paths["model"])
+    return PipelineModel.load(paths["encoding"]), LogisticRegressionModel.load(paths["model"])
 
 
-def _saved_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    _saved_binary(spark, data_dir)
+def _fitted_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table about the detector, fitted anew on the flows as they are now."""
+    binary_detector_training(spark, data_dir)
     return spark.read.parquet(_binary_paths(spark, data_dir)[name])
 
 
 def coefficient_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Named coefficients and intercept of the saved elastic-net detector."""
-    return _saved_table(spark, data_dir, "coefficients")
+    """Named coefficients and intercept of the elastic-net detector, fitted on the current flows."""
+    return _fitted_table(spark, data_dir, "coefficients")
 
 
 def objective_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Penalised training loss per iteration of the elastic-net detector's fit."""
-    return _saved_table(spark, data_dir, "objective")
+    return _fitted_table(spark, data_dir, "objective")
 
 
 def score_test_flows(encoding: PipelineModel, model: LogisticRegressionModel, flows: DataFrame) -> DataFrame:
@@ -432,12 +433,9 @@ def tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     test row is assigned by the rules themselves.
     """
     paths = _category_paths(spark, data_dir)
-    try:
-        encoding = PipelineModel.load(paths["encoding"])
-        DecisionTreeClassificationModel.load(paths["tree"])
-    except Exception:
+    if read_if_exists(spark, f"{paths['tree']}/data") is None:
         attack_category_training(spark, data_dir)
-        encoding = PipelineModel.load(paths["encoding"])
+    encoding = PipelineModel.load(paths["encoding"])
     labels = encoding.stages[0].labels
     indexer = encoding.stages[-1]
     slot_values = {int(s): {int(c): float(v) for v, c in m.items()} for s, m in indexer.categoryMaps.items()}

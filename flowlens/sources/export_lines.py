@@ -27,7 +27,7 @@ def _field_pattern(kind: str) -> str:
 
 
 # A line whose 49 comma-separated fields all have the shape their type needs.
-LINE_PATTERN = "^" + ",".join(_field_pattern(kind) for _, kind in schema.EXPORT_FIELDS) + "$"
+LINE_PATTERN = "^" + ",".join(_field_pattern(kind) for _, kind in schema.EXPORT_FIELDS) + r"\z"
 
 
 def _typed(raw: Column, kind: str) -> Column:

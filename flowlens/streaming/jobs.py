@@ -20,7 +20,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowlens import schema
 from flowlens.operators import cleaning, evaluation, upsert
-from flowlens.operators.joins import exclude_keys
 from flowlens.plans import detectors, ingest, training
 from flowlens.plans.detectors import BINARY_ACCURACY_SQL
 from flowlens.plans.flows import CLEAN_FLOWS_CTE, DEDUPE_FLOWS_SQL, raw_flows
@@ -31,16 +30,18 @@ from flowlens.workspace import job_path
 
 # A flow reaching the collector more than this long after its last packet is late.
 LATE_AFTER_SECONDS = 3600
-# Watermark delay on flow start time: late rows are excluded, and on-time rows
-# arrive at most an hour after their last packet, so two hours never drops one.
-START_TIME_DELAY = "2 hours"
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet table ``name`` of ``data_dir`` (a file or a folder of files)."""
+    """Stream the Parquet table ``name`` of ``data_dir`` (a file or a folder of files).
+
+    ``files_per_batch`` 0 reads all that has arrived as one batch.
+    """
     batch_schema = read_table(spark, data_dir, name).schema
-    return (spark.readStream.schema(batch_schema).option("basePath", data_dir)
-            .option("maxFilesPerTrigger", files_per_batch)
+    stream = spark.readStream.schema(batch_schema).option("basePath", data_dir)
+    if files_per_batch:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    return (stream
             .parquet(f"{data_dir.rstrip('/')}/{name}.parquet*"))
 
 
@@ -89,15 +90,17 @@ def late_condition() -> F.Column:
 
 
 def run_windowed_attack_counts(flows: DataFrame, out: str, late_out: str, checkpoint: str,
-                               available_now: bool = True) -> None:
+                               longest_flow: int = 3600, available_now: bool = True) -> None:
     """Count on-time flows per 10-minute window of start time and cleaned category.
 
     Windows are emitted (append mode) once the watermark on start time passes
     their end, so each is written once, final.  Repeats of a flow are dropped
-    within the watermark.  Late rows go to ``late_out`` instead.
+    within the watermark.  Late rows go to ``late_out`` instead.  An on-time row arrives
+    at most an hour after its last packet, so batches in order of arrival lose no flow of
+    up to ``longest_flow`` seconds.
     """
     rows = flows.withColumn("start", F.timestamp_seconds(F.col("Stime")))
-    on_time = (rows.where(~late_condition()).withWatermark("start", START_TIME_DELAY)
+    on_time = (rows.where(~late_condition()).withWatermark("start", f"{LATE_AFTER_SECONDS + longest_flow} seconds")
                .dropDuplicates(["flow_id", "start"]))
     counts = (on_time.withColumn("attack_cat", cleaning.canonical_category(F.col("attack_cat")))
               .groupBy(F.window("start", "10 minutes").alias("window"), "attack_cat")
@@ -116,15 +119,13 @@ def run_windowed_attack_counts(flows: DataFrame, out: str, late_out: str, checkp
 
 def open_window_counts(spark: SparkSession, checkpoint: str) -> DataFrame | None:
     """Windows still held in the count query's state (not yet closed by the watermark)."""
-    for op in range(4):
-        try:
-            state = spark.read.format("statestore").option("operatorId", op).load(f"{checkpoint}/counts")
-        except Exception:
-            continue
-        if "window" in state.schema["key"].dataType.fieldNames():
-            return state.select(F.col("key.window").alias("window"), F.col("key.attack_cat").alias("attack_cat"),
-                                F.col("value.count").alias("flows"))
-    return None
+    operators = spark.read.format("state-metadata").load(f"{checkpoint}/counts").where("operatorName = 'stateStoreSave'")
+    found = operators.select("operatorId").distinct().collect()
+    if not found:
+        return None
+    state = spark.read.format("statestore").option("operatorId", found[0][0]).load(f"{checkpoint}/counts")
+    return state.select(F.col("key.window").alias("window"), F.col("key.attack_cat").alias("attack_cat"),
+                        F.col("value.count").alias("flows"))
 
 
 def windowed_counts_table(spark: SparkSession, out: str, checkpoint: str) -> DataFrame:
@@ -143,24 +144,24 @@ def stream_windowed_attack_counts(spark: SparkSession, data_dir: str) -> DataFra
     """Streaming per-window attack counts of on-time flows; late rows written aside."""
     out = job_path(spark, data_dir, "stream", "window_counts")
     checkpoint = job_path(spark, data_dir, "stream", "checkpoints", "window_counts")
-    run_windowed_attack_counts(read_stream(spark, data_dir, "flow_records"), out,
-                               job_path(spark, data_dir, "stream", "late_flows"), checkpoint)
+    longest = raw_flows(spark, data_dir).agg(F.max(F.col("Ltime") - F.col("Stime"))).first()[0]
+    run_windowed_attack_counts(read_stream(spark, data_dir, "flow_records", files_per_batch=0), out,
+                               job_path(spark, data_dir, "stream", "late_flows"), checkpoint, max(longest or 0, 0))
     return windowed_counts_table(spark, out, checkpoint)
 
 
 # ---------------------------------------------------------------- review upsert
 
 
-def run_review_upsert(reviews: DataFrame, known_flows: DataFrame, table: str, checkpoint: str,
-                      available_now: bool = True) -> StreamingQuery:
-    """Merge each batch of arriving reviews into the label table at ``table``.
+def run_review_upsert(reviews: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Merge each batch of arriving reviews into the table of verdicts at ``table``.
 
     The merge keeps the greatest (reviewed_at, review_id) per flow, so an older
     review arriving later loses, and a replayed batch changes nothing.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        updates = ingest.usable_reviews(batch, known_flows)
-        upsert.upsert_latest(batch.sparkSession, table, updates, ingest.LABEL_KEYS, ingest.LABEL_ORDER)
+        upsert.upsert_latest(batch.sparkSession, table, ingest.usable_reviews(batch), ingest.LABEL_KEYS,
+                             ingest.LABEL_ORDER, str(batch_id))
 
     query = _start(reviews.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint),
                    available_now)
@@ -170,12 +171,11 @@ def run_review_upsert(reviews: DataFrame, known_flows: DataFrame, table: str, ch
 
 
 def stream_review_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply analyst verdicts to the flow label table as they arrive."""
-    table = job_path(spark, data_dir, "stream", "labels")
-    ingest.ensure_label_table(spark, data_dir, table)
-    run_review_upsert(read_stream(spark, data_dir, "label_reviews"), raw_flows(spark, data_dir).select("flow_id"),
-                      table, job_path(spark, data_dir, "stream", "checkpoints", "labels"))
-    return spark.read.parquet(table).select("flow_id", "attack_cat", "attack_label", "label_source", "reviewed_at")
+    """Apply analyst verdicts to the flow labels as they arrive."""
+    table = job_path(spark, data_dir, "stream", "verdicts")
+    run_review_upsert(read_stream(spark, data_dir, "label_reviews"), table,
+                      job_path(spark, data_dir, "stream", "checkpoints", "verdicts"))
+    return ingest.reviewed_labels(spark, data_dir, table)
 
 
 # ---------------------------------------------------------------- scoring
@@ -184,7 +184,8 @@ def stream_review_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_flow_scoring(flows: DataFrame, encoding: PipelineModel, model, out: str, checkpoint: str,
                      available_now: bool = True) -> StreamingQuery:
     """Score the first delivery of each arriving test-side flow with a loaded model."""
-    first = cleaning.clean_flows(flows).dropDuplicates(["flow_id"])
+    held_out = training.with_split(cleaning.clean_flows(flows)).where(F.col("split") == "test").drop("split")
+    first = held_out.dropDuplicates(["flow_id"])
     scores = training.score_test_flows(encoding, model, first)
     writer = (scores.writeStream.format("parquet").option("path", out)
               .option("checkpointLocation", checkpoint).outputMode("append"))
@@ -213,7 +214,8 @@ SCORE_COLUMNS = ["flow_id", "detector", "scored_at", "score_id", "p_attack", "pr
 def run_latest_scores(scores: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep the latest score per (flow_id, detector) in ``table`` as messages arrive."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert.upsert_latest(batch.sparkSession, table, batch.select(*SCORE_COLUMNS), SCORE_KEYS, SCORE_ORDER)
+        upsert.upsert_latest(batch.sparkSession, table, batch.select(*SCORE_COLUMNS), SCORE_KEYS, SCORE_ORDER,
+                             str(batch_id))
 
     query = _start(scores.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint),
                    available_now)
@@ -227,7 +229,7 @@ def stream_detector_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     table = job_path(spark, data_dir, "stream", "latest_scores")
     run_latest_scores(read_stream(spark, data_dir, "detector_scores"), table,
                       job_path(spark, data_dir, "stream", "checkpoints", "latest_scores"))
-    stored = upsert.read_if_exists(spark, table)
+    stored = upsert.read_latest(spark, table, SCORE_KEYS, SCORE_ORDER)
     if stored is None:
         return spark.createDataFrame([], "detector string, rows bigint, accuracy double, error double")
     latest = stored.join(detectors.flow_labels(spark, data_dir), "flow_id")
@@ -244,17 +246,20 @@ def run_incremental_ingest(lines: DataFrame, out: str, checkpoint: str, availabl
 
     Each batch writes its own ``batch_id`` partition of ``lines`` (classified and
     typed, sub-partitioned by kind) and of ``ledger`` (the files it ingested), with
-    dynamic overwrite, so a replayed batch rewrites the same partitions.  Files that
-    an earlier batch already ingested, as listed in the ledger, are skipped, so a
-    file arriving twice is written once.
+    dynamic overwrite, so a replayed batch rewrites the same partitions.  A line is
+    skipped only if an earlier batch stored the same line of the same file.  The ledger
+    names the batches that may hold it, so only their lines are read.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         new = batch.persist()
         ledger = upsert.read_if_exists(spark, f"{out}/ledger")
         if ledger is not None:
-            seen = ledger.where(F.col("batch_id") < batch_id)
-            new = exclude_keys(new, seen, ["file_name"])
+            earlier = ledger.where(F.col("batch_id") < batch_id).join(new.select("file_name").distinct(), "file_name")
+            batches = [r[0] for r in earlier.select("batch_id").distinct().collect()]
+            if batches:
+                seen = spark.read.parquet(f"{out}/lines").where(F.col("batch_id").isin(batches))
+                new = new.join(seen.select("file_name", "line_no").distinct(), ["file_name", "line_no"], "left_anti")
         classified = lines_io.classify_lines(lines_io.distinct_lines(new))
         (classified.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", "kind").parquet(f"{out}/lines"))

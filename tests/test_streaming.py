@@ -72,17 +72,14 @@ def test_review_upsert_keeps_latest_even_when_it_arrives_first(spark, sf0001, sc
     landing, table, ck = f"{scratch}/landing", f"{scratch}/labels", f"{scratch}/ck"
     newer, older = _arrivals(reviews, "reviewed_at", 2)[::-1]
     _land(newer, landing, "a_newer")
-    ingest.ensure_label_table(spark, sf0001, table)
-    known = read_table(spark, sf0001, "flow_records").select("flow_id")
-    jobs.run_review_upsert(_stream(spark, landing, reviews.schema), known, table, ck)
+    jobs.run_review_upsert(_stream(spark, landing, reviews.schema), table, ck)
     _land(older, landing, "b_older")
-    jobs.run_review_upsert(_stream(spark, landing, reviews.schema), known, table, ck)
-    cols = ["flow_id", "attack_cat", "attack_label", "label_source", "reviewed_at"]
-    got = spark.read.parquet(table).select(*cols)
+    jobs.run_review_upsert(_stream(spark, landing, reviews.schema), table, ck)
+    got = ingest.reviewed_labels(spark, sf0001, table)
     expected = ingest.review_label_upsert(spark, sf0001)
     assert _rows(got) == _rows(expected)
-    again = upsert.upsert_latest(spark, table, ingest.usable_reviews(reviews, known),
-                                 ingest.LABEL_KEYS, ingest.LABEL_ORDER)
+    again = upsert.upsert_latest(spark, table, ingest.usable_reviews(reviews), ingest.LABEL_KEYS,
+                                 ingest.LABEL_ORDER, "again")
     assert again == 0
 
 
@@ -110,8 +107,55 @@ def test_detector_accuracy_stream_equals_batch(spark, sf0001, scratch):
     for i, part in enumerate(_arrivals(scores, "scored_at", 3)):
         _land(part, landing, f"s{i}")
         jobs.run_latest_scores(_stream(spark, landing, scores.schema), table, ck)
-    latest = spark.read.parquet(table).join(detectors.flow_labels(spark, sf0001), "flow_id")
+    latest = upsert.read_latest(spark, table, jobs.SCORE_KEYS, jobs.SCORE_ORDER).join(detectors.flow_labels(spark, sf0001), "flow_id")
     scored = latest.where("p_attack IS NOT NULL").withColumn(
         "prediction", F.when(F.col("p_attack") >= 0.5, 1).otherwise(0))
     got = evaluation.accuracy(scored, "prediction", "label", ["detector"])
     assert _rows(got) == _rows(detectors.binary_accuracy(spark, sf0001))
+
+
+def test_incremental_ingest_keeps_files_that_span_batches(spark, sf0001, scratch):
+    lines = read_table(spark, sf0001, "export_lines")
+    landing, out, ck = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck"
+    for part in range(3):
+        _land(lines.where(F.col("line_no") % 3 == part), landing, f"part{part}")
+        if part != 1:  # a restart in between
+            jobs.run_incremental_ingest(_stream(spark, landing, lines.schema), out, ck)
+    ingest.ingest_lines(lines, f"{scratch}/batch")
+    assert _rows(jobs.incremental_table(spark, out)) == _rows(ingest.typed_table(spark, f"{scratch}/batch"))
+
+
+def test_windowed_counts_of_shuffled_files_and_long_flows(spark, sf0001, scratch):
+    raw = read_table(spark, sf0001, "flow_records").limit(400)
+    longer = raw.withColumn("Stime", F.when(F.col("flow_id") % 5 == 0, F.col("Stime") - 10_800).otherwise(F.col("Stime")))
+    longer.repartition(3).write.parquet(f"{scratch}/flow_records.parquet")
+    stored = read_table(spark, scratch, "flow_records")
+    got = jobs.stream_windowed_attack_counts(spark, scratch)
+    on_time = stored.where(~jobs.late_condition()).dropDuplicates(["flow_id"])
+    expected = (on_time.groupBy(F.timestamp_seconds(F.col("Stime") - F.pmod("Stime", F.lit(600))).alias("w"),
+                                cleaning.canonical_category(F.col("attack_cat")).alias("c")).count())
+    assert _rows(got) == _rows(expected)
+
+
+def test_upsert_appends_only_changes(spark, scratch):
+    def rows(n, at):
+        return spark.range(n).select("id", F.lit(at).alias("at"), F.lit("x").alias("v"))
+
+    table = f"{scratch}/table"
+    assert upsert.upsert_latest(spark, table, rows(1000, 1), ["id"], ["at"], "a") == 1000
+    assert upsert.upsert_latest(spark, table, rows(40, 2), ["id"], ["at"], "b") == 40
+    assert upsert.upsert_latest(spark, table, rows(40, 2), ["id"], ["at"], "b") == 40  # the same batch again
+    assert upsert.upsert_latest(spark, table, rows(40, 2), ["id"], ["at"], "c") == 0
+    assert spark.read.parquet(table).count() == 1040
+    latest = upsert.read_latest(spark, table, ["id"], ["at"])
+    assert {r["at"]: r["count"] for r in latest.groupBy("at").count().collect()} == {1: 960, 2: 40}
+
+
+def test_labels_follow_new_flows(spark, sf0001, scratch):
+    flows_table = read_table(spark, sf0001, "flow_records")
+    ids = [r[0] for r in flows_table.select("flow_id").distinct().orderBy("flow_id").collect()]
+    read_table(spark, sf0001, "label_reviews").write.parquet(f"{scratch}/label_reviews.parquet")
+    flows_table.where(F.col("flow_id") <= ids[len(ids) // 2]).write.parquet(f"{scratch}/flow_records.parquet")
+    assert ingest.review_label_upsert(spark, scratch).count() == len(ids) // 2 + 1
+    flows_table.where(F.col("flow_id") > ids[len(ids) // 2]).write.mode("append").parquet(f"{scratch}/flow_records.parquet")
+    assert _rows(ingest.review_label_upsert(spark, scratch)) == _rows(ingest.review_label_upsert(spark, sf0001))
