@@ -14,9 +14,10 @@ from collections.abc import Callable
 from functools import lru_cache
 
 import regex
+import tiktoken
 from tokenizers import Tokenizer
 
-from flowlens.llm.pair_encoder import PairEncoder
+from flowlens.llm.pair_encoder import WORD_END, PairEncoder
 
 #: White space as the vocabularies' split patterns understand it.
 SPACE = "\t-\r \x85\xa0  -     　"
@@ -59,6 +60,27 @@ def packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def ranked_encoder(pairs: PairEncoder) -> Callable[[str], list[int]]:
+    """Encoder of word pieces for a vocabulary that marks word ends, run by tiktoken.
+
+    tiktoken knows no word ends, so a NUL closes each piece: joining it to the last byte comes before all
+    other merges.  Pieces that hold a NUL themselves are left to ``pairs``.
+    """
+    closed = {t: t[:-1] + b"\0" if t.endswith(WORD_END) else t for t, i in pairs.ids.items() if i in pairs.reachable}
+    atoms = sorted((t for t in closed if len(t) == 2 and pairs.rank[pairs.ids[t]] < 0), key=closed.get)
+    merged = sorted((t for t in closed if pairs.rank[pairs.ids[t]] >= 0), key=lambda t: pairs.rank[pairs.ids[t]])
+    ids = [pairs.ids.get(bytes([b]), -1) for b in range(256)] + [pairs.ids[t] for t in [*atoms, *merged]]
+    ranks = {bytes([b]): b for b in range(256)} | {closed[t]: 256 + k for k, t in enumerate([*atoms, *merged])}
+    encode = tiktoken.Encoding("pieces", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def encode_piece(piece: str) -> list[int]:
+        if "\0" in piece:
+            return pairs.encode_piece(piece.encode("utf-8", "surrogatepass"))
+        return [ids[rank] for rank in encode(piece + "\0")]
+
+    return encode_piece
+
+
 class TextEncoder:
     """Encodes whole texts with one byte-pair vocabulary, special tokens in the text included.
 
@@ -73,7 +95,8 @@ class TextEncoder:
         self.splitter = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.library = Tokenizer.from_str(tokenizer_json)
         self.words = Remembered(self.encode_word)
-        self.pieces = Remembered(lambda piece: packed(self.pairs.encode_piece(piece.encode("utf-8", "surrogatepass"))))
+        encode_piece = ranked_encoder(self.pairs) if self.plain else lambda p: self.pairs.encode_piece(p.encode("utf-8", "surrogatepass"))
+        self.pieces = Remembered(lambda piece: packed(encode_piece(piece)))
 
     def encode(self, text: str) -> bytes:
         if self.splitter is None or not any(s in text for s in self.special):
