@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from functools import lru_cache
 
@@ -9,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.llm.pair_encoder import TokenBytes
+from flowlens.llm.pair_encoder import WORD_END, TokenBytes, byte_alphabet, raw_token
 from flowlens.llm.text_encoder import read_tokenizer, text_encoder
 from flowlens.llm.texts import read_documents, with_text_columns
 
@@ -22,9 +23,12 @@ def tokenizer_file(name: str) -> str:
 @lru_cache(maxsize=2)
 def token_bytes(tokenizer_json: str) -> TokenBytes:
     """The decoder of a vocabulary, built once per Python worker."""
-    encoder = text_encoder(tokenizer_json)
-    special = {int(np.frombuffer(v, "<u4")[0]): k.encode("utf-8") for k, v in encoder.special.items()}
-    return TokenBytes({i: t.replace(b"\xff", b" ") for t, i in encoder.pairs.ids.items()} | special)
+    described = json.loads(tokenizer_json)
+    model, alphabet = described["model"], byte_alphabet()
+    special = {t["id"]: t["content"].encode("utf-8") for t in described["added_tokens"]}
+    suffix = model.get("end_of_word_suffix") or None
+    plain = {i: raw_token(t, alphabet, suffix) for t, i in model["vocab"].items()}
+    return TokenBytes({i: t[:-1] + b" " if suffix and t.endswith(WORD_END) else t for i, t in plain.items()} | special)
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str, text: str = "text", carry: list[str] | None = None) -> DataFrame:

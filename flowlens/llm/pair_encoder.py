@@ -19,7 +19,7 @@ import numpy as np
 #: Stands for the end of a word in vocabularies that mark it; never occurs in UTF-8.
 WORD_END = b"\xff"
 #: Rows of the pair-compatibility table that a worker keeps before it starts a new one.
-PAIRS_KEPT = 500_000
+PAIRS_KEPT = 200_000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -33,6 +33,12 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
 
 
+def raw_token(token: str, alphabet: dict[str, int], suffix: str | None) -> bytes:
+    """Bytes of a token as vocabulary files write it, with the mark of a word's end."""
+    ended = suffix is not None and token.endswith(suffix)
+    return bytes(alphabet[c] for c in (token[: -len(suffix)] if ended else token)) + WORD_END * ended
+
+
 class PairEncoder:
     """Encoder and decoder for one byte-pair vocabulary, given as a tokenizer's JSON text."""
 
@@ -41,9 +47,7 @@ class PairEncoder:
         alphabet, suffix = byte_alphabet(), model.get("end_of_word_suffix") or None
 
         def raw(token: str) -> bytes:
-            ended = suffix is not None and token.endswith(suffix)
-            body = token[: -len(suffix)] if ended else token
-            return bytes(alphabet[c] for c in body) + WORD_END * ended
+            return raw_token(token, alphabet, suffix)
 
         self.word_end = WORD_END if suffix else b""
         self.ids = {raw(t): i for t, i in model["vocab"].items()}

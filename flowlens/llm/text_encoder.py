@@ -32,7 +32,7 @@ ODD_SEPARATORS = re.compile("[\x1c-\x1f\x85]")
 #: Letters whose case folding and composition are the same in every Unicode version.
 LATIN_WORD = re.compile("[!-~¡-ſ]+")
 #: Words in each half of a table.
-WORDS_KEPT = 250_000
+WORDS_KEPT = 150_000
 
 
 class Remembered(dict):
@@ -93,7 +93,7 @@ class TextEncoder:
         self.plain = bool(self.pairs.word_end)
         self.special = {t["content"]: packed([t["id"]]) for t in described["added_tokens"]}
         self.splitter = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.library = Tokenizer.from_str(tokenizer_json)
+        self.library = Tokenizer.from_str(tokenizer_json) if self.plain else None
         self.words = Remembered(self.encode_word)
         encode_piece = ranked_encoder(self.pairs) if self.plain else lambda p: self.pairs.encode_piece(p.encode("utf-8", "surrogatepass"))
         self.pieces = Remembered(lambda piece: packed(encode_piece(piece)))

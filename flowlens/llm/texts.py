@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+#: Texts that are measured, and held as Python objects, at a time.
+PART_ROWS = 500
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``documents`` table of a data folder."""
@@ -36,7 +39,8 @@ def with_text_columns(docs: DataFrame, measure: Callable[[list[str | None]], Seq
     arrow = to_arrow_schema(schema)
 
     def run(batches):
-        for batch in batches:
+        parts = (batch.slice(first, PART_ROWS) for batch in batches for first in range(0, batch.num_rows, PART_ROWS))
+        for batch in parts:
             values = measure(batch.column(len(kept)).to_pylist())
             columns = [batch.column(i).cast(arrow.field(i).type) for i in range(len(kept))]
             columns += [pa.array(v, arrow.field(len(kept) + i).type) for i, v in enumerate(values)]
