@@ -32,7 +32,7 @@ ODD_SEPARATORS = re.compile("[\x1c-\x1f\x85]")
 #: Letters whose case folding and composition are the same in every Unicode version.
 LATIN_WORD = re.compile("[!-~¡-ſ]+")
 #: Words in each half of a table.
-WORDS_KEPT = 150_000
+WORDS_KEPT = 100_000
 
 
 class Remembered(dict):
