@@ -58,7 +58,7 @@ def known_forms(text: str) -> list[Span]:
     if not CUE.search(text):
         return []
     found = list(emails(text)) if "@" in text else []
-    found += [(*m.span(), "ip") for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    found += [(*m.span(), "ip") for m in IP.finditer(text) if all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split(".")))]
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 12 and 12 <= len(digits := m[0].replace(" ", "").replace("-", "")) <= 19 and luhn(digits):
             found.append((*m.span(), "card"))

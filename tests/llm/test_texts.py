@@ -106,6 +106,12 @@ def test_licenses_of_odd_rows(spark):
 PERSONAL = "a.b@x.org c@@d.e f@g.h@i.jk 10.0.0.256 1.2.3.4.5.6.7.8 4111 1111 1111 1111 4111-1111-1111-1112 +49 (30) 123-456 +1 2 @q.r"
 
 
+def test_address_with_many_leading_zeros():
+    zeros = "0" * 5000
+    assert known_forms(f"from {zeros}1.2.3.4") == [(5, 5012, "ip")]
+    assert known_forms(f"from {zeros}256.2.3.4") == []
+
+
 def test_known_forms_equal_patterns():
     forms = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
              "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
