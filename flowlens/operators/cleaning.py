@@ -70,16 +70,16 @@ def canonical_category(c):
     return cleaned
 
 
-def clean_flows(flows: DataFrame) -> DataFrame:
+def clean_flows(flows: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """Clean and type raw flow records for profiling and classification.
 
     Text columns proto, state, service and attack_cat get NULL and '-' replaced by
     'Normal'; service and attack_cat lose every space; 'Backdoor' becomes 'Backdoors'.
     ct_ftp_cmd is parsed to int (NULL unless whole-number text), attack_label
     becomes the text '0' or '1'.  Endpoint columns are dropped; rows are kept as
-    they are, repeats included.
+    they are, repeats included.  ``keep`` names further columns to pass through.
     """
-    out = []
+    out = [F.col(c) for c in keep]
     for name in schema.CLEAN_COLUMNS:
         c = F.col(name)
         if name == "attack_cat":
@@ -100,10 +100,10 @@ def clean_flows(flows: DataFrame) -> DataFrame:
     return flows.select(*out)
 
 
-def dedupe_by_key(df: DataFrame, keys: Iterable[str]) -> DataFrame:
-    """Keep one row per key, for tables whose rows with equal keys are exact copies.
+def drop_copies(df: DataFrame) -> DataFrame:
+    """Keep one of each set of equal rows, as tables need whose rows with equal keys are exact copies.
 
-    Planned as a hash aggregate, so repeated keys collapse map-side before the
+    Planned as a hash aggregate over all columns, so copies collapse in each task before the
     shuffle and a hot key never lands whole in one task.
     """
-    return df.dropDuplicates(list(keys))
+    return df.distinct()

@@ -21,11 +21,6 @@ from flowlens.operators.evaluation import cumulative_counts
 from flowlens.operators.joins import attach_small
 from flowlens.workspace import materialize
 
-# Correlation matrices with more pairs than this are built from Gram matrices.
-PAIR_AGGREGATE_LIMIT = 100
-# Relative size below which a centred sum of squares counts as zero (a constant column).
-ZERO_VARIANCE = 1e-12
-
 
 def _rows(agg: DataFrame, structs: list[Column]) -> DataFrame:
     """Turn a one-row aggregate into one output row per struct (an unpivot)."""
@@ -45,15 +40,6 @@ def long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x")) for c in cols]))).union(named)
 
 
-def long_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Unpivot column pairs into (col_a, col_b, x, y) rows of doubles, with one NULL row per pair."""
-    named = df.sparkSession.createDataFrame([(a, b, None, None) for a, b in pairs], "col_a string, col_b string, x double, y double")
-    return df.select(F.inline(F.array(*[
-        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                 F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
-        for a, b in pairs]))).union(named)
-
-
 def _in_order(df: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
     """Order a small per-column result as ``names``."""
     order = F.create_map(*[x for i, n in enumerate(names) for x in (F.lit(n), F.lit(i))])
@@ -64,19 +50,6 @@ def _d(c: Column) -> Column:
     return c.cast("double")
 
 
-def clamp_unit(c: Column) -> Column:
-    """Clamp a correlation into [-1, 1], keeping NULL."""
-    return F.when(c.isNull(), F.lit(None).cast("double")).otherwise(
-        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), c)))
-
-
-def guarded_correlation(a: str, b: str) -> Column:
-    """Pearson r over rows where both are non-NULL; NULL for < 2 rows or a constant column."""
-    x, y = _d(F.col(a)), _d(F.col(b))
-    r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x)) * F.sqrt(F.regr_syy(y, x)))
-    return clamp_unit(r)
-
-
 def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Non-NULL count, mean, sample standard deviation, min and max per column."""
     stats = long_values(df, cols).groupBy("column_name").agg(
@@ -104,17 +77,80 @@ def column_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return _in_order(stats, "column_name", cols)
 
 
+def _batch_moments(x: np.ndarray) -> np.ndarray:
+    """Moments of column i over the rows where columns i and j are both present, for all i and j.
+
+    Returns six k x k matrices: row count, mean, centred sum of squares, centred sum of products with j,
+    minimum and maximum.  Columns that are present in the same rows are handled together.
+    """
+    k = x.shape[1]
+    present = ~np.isnan(x)
+    out = np.zeros((6, k, k))
+    patterns, group = np.unique(present, axis=1, return_inverse=True)
+    for g in range(patterns.shape[1]):
+        members = np.flatnonzero(group.ravel() == g)
+        rows, there = x[patterns[:, g]], present[patterns[:, g]]
+        n = there.sum(axis=0)
+        mean = np.where(there, rows, 0.0).sum(axis=0) / np.maximum(n, 1)
+        off = np.where(there, rows - mean, 0.0)
+        per_column = np.stack([n, mean, (off * off).sum(axis=0)])
+        out[:3, :, members] = per_column[:, :, None]
+        out[3][:, members] = off.T @ off[:, members]
+        out[4][:, members] = np.where(there, rows, np.inf).min(axis=0, initial=np.inf)[:, None]
+        out[5][:, members] = np.where(there, rows, -np.inf).max(axis=0, initial=-np.inf)[:, None]
+    return out
+
+
+def _merged_moments(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Moments of two sets of rows together, without the cancellation of plain sums."""
+    n = a[0] + b[0]
+    share = b[0] / np.maximum(n, 1)
+    gap = b[1] - a[1]
+    return np.stack([n, a[1] + gap * share, a[2] + b[2] + gap * gap * a[0] * share,
+                     a[3] + b[3] + gap * gap.T * a[0] * share, np.minimum(a[4], b[4]), np.maximum(a[5], b[5])])
+
+
 def pair_statistics(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Per column pair, over rows where both are non-NULL: n, sample covariance and r.
+    """Per column pair, over rows where both are present: n, sample covariance and Pearson's r.
 
-    Pairs are unpivoted and aggregated by pair in one pass.  A pair (c, c) gives
-    r = 1 when c has two or more values that are not all equal, else NULL.
+    Every task reduces its rows to one row of centred moments per pair, which Spark merges, so that the
+    shuffle carries (pairs x tasks) rows whatever the number of columns.  r is NULL for fewer than two
+    rows or when either column is constant there; a pair (c, c) gives 1.  NaN counts as missing.
     """
-    return long_pairs(df, pairs).groupBy("col_a", "col_b").agg(
-        F.regr_count("y", "x").alias("n"), F.covar_samp("x", "y").alias("covariance"),
-        F.when(F.col("col_a") == F.col("col_b"),
-               F.when((F.count("x") >= 2) & (F.stddev_samp("x") > 0), F.lit(1.0)))
-         .otherwise(guarded_correlation("x", "y")).alias("r"))
+    cols = list(dict.fromkeys(c for pair in pairs for c in pair))
+    left, right = [cols.index(a) for a, _ in pairs], [cols.index(b) for _, b in pairs]
+    names = [a for a, _ in pairs], [b for _, b in pairs]
+    fields = ["n", *(f"{m}_{side}" for side in "xy" for m in ("mean", "squares", "low", "high")), "products"]
+    schema = ", ".join(["col_a string", "col_b string", *(f"{f} double" for f in fields)])
+
+    def moments(batches):
+        total = np.zeros((6, len(cols), len(cols)))
+        total[4], total[5] = np.inf, -np.inf
+        for batch in batches:
+            total = _merged_moments(total, _batch_moments(batch.to_numpy(dtype="float64")))
+        sides = [total[m][i, j] for i, j in ((left, right), (right, left)) for m in (1, 2, 4, 5)]
+        values = [total[0][left, right], *sides, total[3][left, right]]
+        yield pd.DataFrame(dict(zip(("col_a", "col_b", *fields), (*names, *values), strict=True)))
+
+    nothing = next(moments([]))
+    doubles = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+    parts = doubles.mapInPandas(moments, schema).union(df.sparkSession.createDataFrame(nothing, schema))
+    pair = Window.partitionBy("col_a", "col_b")
+
+    def gap(side: str) -> Column:
+        mean = F.try_divide(F.sum(F.col("n") * F.col(f"mean_{side}")).over(pair), F.sum("n").over(pair))
+        return F.col(f"mean_{side}") - mean
+
+    sums = parts.withColumns({"gap_x": gap("x"), "gap_y": gap("y")}).groupBy("col_a", "col_b").agg(
+        F.sum("n").cast("bigint").alias("n"),
+        F.sum(F.expr("squares_x + n * gap_x * gap_x")).alias("sxx"),
+        F.sum(F.expr("squares_y + n * gap_y * gap_y")).alias("syy"),
+        F.sum(F.expr("products + n * gap_x * gap_y")).alias("sxy"),
+        ((F.min("low_x") < F.max("high_x")) & (F.min("low_y") < F.max("high_y"))).alias("vary"))
+    r = F.try_divide("sxy", F.sqrt("sxx") * F.sqrt("syy"))
+    r = F.when(F.col("col_a") == F.col("col_b"), 1.0).when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    return sums.select("col_a", "col_b", "n", F.when(F.col("n") >= 2, F.col("sxy") / (F.col("n") - 1)).alias("covariance"),
+                       F.when(F.col("vary"), r).alias("r"))
 
 
 def matrix_pairs(cols: Sequence[str], full: bool = True) -> list[tuple[str, str]]:
@@ -142,82 +178,11 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], full: bool = True) ->
     ``full`` gives every ordered pair with the diagonal; otherwise only pairs with
     ``col_a`` before ``col_b``.  The matrix is computed once per unordered pair and
     mirrored, so it is exactly symmetric, and the diagonal is 1 unless NULL.
-    Up to ``PAIR_AGGREGATE_LIMIT`` pairs, the pairs are unpivoted and aggregated
-    by pair; wider matrices use per-task Gram matrices (see ``pairwise_gram``).
     """
     cols = list(cols)
-    if len(cols) * (len(cols) - 1) // 2 > PAIR_AGGREGATE_LIMIT:
-        return _gram_correlation(df, cols, full)
     return matrix_from_statistics(pair_statistics(df, matrix_pairs(cols, full)), cols, full)
 
 
-def pairwise_gram(df: DataFrame, cols: Sequence[str]) -> dict[str, np.ndarray]:
-    """Pairwise-complete sums of every column pair, in one pass over the rows.
-
-    With m_j the non-NULL indicator and x_j the value shifted by the column mean
-    (0 where NULL), each task adds up four k x k matrices for its rows:
-    n = M'M (rows where both are present), sx = X'M (sum of a where b is present),
-    sxx = (X*X)'M and sxy = X'X.  Tasks emit their matrices as (matrix, cell, value)
-    rows that one grouped sum adds up, so only k x k numbers per task cross the
-    shuffle.  The centring keeps the sums of large-valued columns accurate.
-    """
-    cols = list(cols)
-    k = len(cols)
-    doubles = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
-    means = doubles.agg(*[F.avg(f"c{i}").alias(f"c{i}") for i in range(k)]).first()
-    shift = np.array([means[i] if means[i] is not None else 0.0 for i in range(k)])
-    names = [f"c{i}" for i in range(k)]
-
-    def task_sums(batches):
-        acc = None
-        for pdf in batches:
-            x = pdf[names].to_numpy(dtype="float64")
-            present = ~np.isnan(x)
-            xc = np.where(present, x - shift, 0.0)
-            m = present.astype("float64")
-            parts = (m.T @ m, xc.T @ m, (xc * xc).T @ m, xc.T @ xc)
-            acc = parts if acc is None else tuple(a + p for a, p in zip(acc, parts))
-        if acc is not None:
-            cells = np.arange(k * k)
-            yield pd.DataFrame({
-                "matrix": np.repeat(np.arange(4), k * k).astype("int32"),
-                "cell": np.tile(cells, 4).astype("int32"),
-                "value": np.concatenate([a.ravel() for a in acc]),
-            })
-
-    sums = (doubles.mapInPandas(task_sums, "matrix int, cell int, value double")
-            .groupBy("matrix", "cell").agg(F.sum("value").alias("value")).collect())
-    out = {name: np.zeros((k, k)) for name in ("n", "sx", "sxx", "sxy")}
-    order = ("n", "sx", "sxx", "sxy")
-    for r in sums:
-        out[order[r["matrix"]]].flat[r["cell"]] = r["value"]
-    return out
-
-
-def _pair_r(g: dict[str, np.ndarray], a: int, b: int) -> float | None:
-    n = g["n"][a, b]
-    if n < 2:
-        return None
-    sa, sb = g["sx"][a, b], g["sx"][b, a]
-    saa, sbb = g["sxx"][a, b], g["sxx"][b, a]
-    sxx = saa - sa * sa / n
-    syy = sbb - sb * sb / n
-    if sxx <= ZERO_VARIANCE * max(saa, 1e-300) or syy <= ZERO_VARIANCE * max(sbb, 1e-300):
-        return None
-    if a == b:
-        return 1.0
-    sxy = g["sxy"][a, b] - sa * sb / n
-    return float(max(-1.0, min(1.0, sxy / (math.sqrt(sxx) * math.sqrt(syy)))))
-
-
-def _gram_correlation(df: DataFrame, cols: list[str], full: bool) -> DataFrame:
-    g = pairwise_gram(df, cols)
-    idx = range(len(cols))
-    pairs = [(a, b) for a in idx for b in idx] if full else [(a, b) for a in idx for b in idx if a < b]
-    rows = [(cols[a], cols[b], _pair_r(g, min(a, b), max(a, b))) for a, b in pairs]
-    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, r double")
-
-
 def pair_covariance(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Sample covariance of each pair over rows where both are non-NULL."""
     return pair_statistics(df, pairs).select("col_a", "col_b", "n", "covariance")
@@ -228,13 +193,20 @@ def pair_correlation(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFra
     return pair_statistics(df, pairs).select("col_a", "col_b", "n", "r")
 
 
-def crosstab(df: DataFrame, row: str, col: str) -> DataFrame:
+def _row_count(weight: str | None) -> Column:
+    """How many rows one row stands for: the column ``weight``, or 1."""
+    return F.col(weight) if weight else F.lit(1)
+
+
+def crosstab(df: DataFrame, row: str, col: str, weight: str | None = None) -> DataFrame:
     """Contingency counts of every (row value, column value) pair, NULL a value of its own.
 
+    ``weight`` names a column of row counts when ``df`` is aggregated already.
+
     Pairs never seen together get 0: the counts are joined to the product of the two lists of distinct
     values, which is as large as the result.
     """
-    counts = df.groupBy(F.col(row).alias("_r"), F.col(col).alias("_c")).agg(F.count(F.lit(1)).alias("n"))
+    counts = df.groupBy(F.col(row).alias("_r"), F.col(col).alias("_c")).agg(F.sum(_row_count(weight)).alias("n"))
     pairs = counts.select("_r").distinct().withColumnRenamed("_r", row).crossJoin(
         counts.select("_c").distinct().withColumnRenamed("_c", col))
     seen = F.col(row).eqNullSafe(F.col("_r")) & F.col(col).eqNullSafe(F.col("_c"))
@@ -330,16 +302,17 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], probs: Sequence[floa
         F.max(F.when(F.col("q") == i, value)).alias(f"q{i}") for i in range(len(probs))])
 
 
-def box_stats(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
+def box_stats(df: DataFrame, col: str, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """Quartiles (linear interpolation), whiskers and outlier count per group.
 
     The column is read once into a materialised table of distinct (group, value,
     rows), pre-aggregated in every task.  Exact quartiles come from running counts
     over those values (``exact_quantiles``); whiskers and outliers are conditional
     min, max and sum over the same table with each group's fences attached.
+    ``weight`` names a column of row counts when ``df`` is aggregated already.
     """
-    data, keys = _grouped(df.select(*by, F.col(col).cast("double").alias("x")), by)
-    values = materialize(data.groupBy(*keys, "x").agg(F.count(F.lit(1)).alias("w")))
+    data, keys = _grouped(df.select(*by, F.col(col).cast("double").alias("x"), _row_count(weight).alias("w")), by)
+    values = materialize(data.groupBy(*keys, "x").agg(F.sum("w").alias("w")))
     present = values.where(F.col("x").isNotNull())
     groups = values.groupBy(*keys).agg(F.sum(F.when(F.col("x").isNotNull(), F.col("w")).otherwise(0)).alias("n"))
     quart = exact_quantiles(present, keys, (0.25, 0.5, 0.75)).select(
@@ -361,17 +334,18 @@ def box_stats(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
 
 
 def kernel_density(df: DataFrame, col: str, by: Sequence[str] = (), grid: int = 100,
-                   bandwidth: float | None = None) -> DataFrame:
+                   bandwidth: float | None = None, weight: str | None = None) -> DataFrame:
     """Gaussian kernel density on ``grid`` evenly spaced points from min to max.
 
     Bandwidth h = s * n^(-1/5) (Scott's rule, s the sample standard deviation)
     unless ``bandwidth`` fixes it.  Equal values are first collapsed into (value, rows)
     pairs; each pair is expanded to the grid points in its own task, and the weighted
     kernel is summed per group and point with map-side pre-aggregation.  density is
-    NULL when h is 0 or NULL; empty groups give no rows.
+    NULL when h is 0 or NULL; empty groups give no rows.  ``weight`` names a column of row
+    counts when ``df`` is aggregated already.
     """
-    data, keys = _grouped(df.select(*by, F.col(col).cast("double").alias("_x")), by)
-    weights = data.where(F.col("_x").isNotNull()).groupBy(*keys, "_x").agg(F.count(F.lit(1)).alias("_w"))
+    data, keys = _grouped(df.select(*by, F.col(col).cast("double").alias("_x"), _row_count(weight).alias("_w")), by)
+    weights = data.where(F.col("_x").isNotNull()).groupBy(*keys, "_x").agg(F.sum("_w").alias("_w"))
     weights = materialize(weights)
     mean = F.sum(F.col("_x") * F.col("_w")) / F.sum("_w")
     centres = weights.groupBy(*keys).agg(F.sum("_w").alias("_n"), mean.alias("_mean"), F.min("_x").alias("_lo"), F.max("_x").alias("_hi"))

@@ -11,15 +11,14 @@ from pyspark.sql import functions as F
 
 from flowlens.operators import counting, evaluation, features, profiling
 from flowlens.operators.joins import attach_small
-from flowlens.plans.flows import CLEAN_FLOWS_CTE, cleaned, raw_flows
+from flowlens.plans.flows import CLEAN_FLOWS_CTE, cleaned, deduplicated, raw_flows
 from flowlens.sources.tables import read_table
 
 
 def flow_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per flow_id: binary label (int) and cleaned category (copies are exact)."""
-    return (cleaned(spark, data_dir).groupBy("flow_id").agg(
-        F.max(F.when(F.col("attack_label") == "1", 1).otherwise(0)).alias("label"),
-        F.max("attack_cat").alias("true_cat")))
+    return deduplicated(spark, data_dir, "attack_label", "attack_cat").select(
+        "flow_id", F.when(F.col("attack_label") == "1", 1).otherwise(0).alias("label"), F.col("attack_cat").alias("true_cat"))
 
 
 def latest_scores(scores: DataFrame, labels: DataFrame) -> DataFrame:

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from flowlens import schema
 from flowlens.operators import cleaning, counting, profiling
-from flowlens.sources.tables import read_table, spread
+from flowlens.sources.tables import read_table
 from flowlens.workspace import job_path
 
 
 def raw_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered flow records as they arrived, spread over the cores when small."""
-    return spread(read_table(spark, data_dir, "flow_records"))
+    """The delivered flow records as they arrived."""
+    return read_table(spark, data_dir, "flow_records")
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,9 +21,10 @@ def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_flows(raw_flows(spark, data_dir))
 
 
-def deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned flow rows, one per flow_id."""
-    return cleaning.dedupe_by_key(cleaned(spark, data_dir), ["flow_id"])
+def deduplicated(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
+    """Cleaned flow rows, one per flow_id, with all columns or only flow_id and ``cols``."""
+    rows = cleaned(spark, data_dir)
+    return cleaning.drop_copies(rows.select("flow_id", *cols) if cols else rows)
 
 
 def clean_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,7 @@ def label_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _flow_keys(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
     """One row per distinct flow_id with the raw columns ``cols`` (copies are exact)."""
-    return cleaning.dedupe_by_key(raw_flows(spark, data_dir).select("flow_id", *cols), ["flow_id"])
+    return cleaning.drop_copies(raw_flows(spark, data_dir).select("flow_id", *cols))
 
 
 def top_source_hosts_by_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +101,7 @@ def top_source_hosts_by_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_attack_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct flows per hour of start time (UTC) and cleaned attack category."""
-    flows = deduplicated(spark, data_dir).select("Stime", "attack_cat")
+    flows = deduplicated(spark, data_dir, "Stime", "attack_cat")
     hour = F.timestamp_seconds(F.col("Stime") - F.pmod(F.col("Stime"), F.lit(3600)))
     return (flows.groupBy(hour.alias("hour"), "attack_cat")
             .agg(F.count(F.lit(1)).alias("flows")))

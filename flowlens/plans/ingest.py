@@ -16,9 +16,6 @@ from flowlens.sources import export_lines as lines_io
 from flowlens.sources.tables import read_table
 from flowlens.workspace import job_path
 
-# Largest feature catalogue fetched to the driver to build the conformance checks.
-CATALOG_LIMIT = 10_000
-
 
 def ingest_lines(lines: DataFrame, path: str) -> None:
     """Parse raw export lines once and write them classified, partitioned by ``kind``.
@@ -63,65 +60,41 @@ def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("kind") == "empty").alias("empty_lines"))
 
 
-def _misfit(c: Column, data_type: T.DataType, declared: str) -> Column | None:
-    """Condition that a non-NULL cell does not fit the declared type; None if unknown."""
-    is_text = isinstance(data_type, T.StringType)
-    is_integral = isinstance(data_type, T.IntegralType)
-    if declared == "nominal":
-        return F.lit(False)
-    if declared in ("integer", "timestamp"):
-        if is_text:
-            return ~F.trim(c).rlike(text.INTEGER_TEXT)
-        if is_integral:
-            return F.lit(False)
-        return F.isnan(c) | (c.cast("double") != F.floor(c.cast("double")))
-    if declared == "binary":
-        if is_text:
-            return ~F.trim(c).isin("0", "1")
-        return ~c.cast("double").isin(0.0, 1.0)
-    if declared == "float":
-        if is_text:
-            return ~F.trim(c).rlike(text.DECIMAL_TEXT)
-        return F.lit(False)
-    return None
+def _misfits(c: Column, data_type: T.DataType) -> list[Column]:
+    """Whether a cell is present but no whole number, neither 0 nor 1, or no number."""
+    if isinstance(data_type, T.StringType):
+        whole, binary, number = (F.trim(c).rlike(text.INTEGER_TEXT), F.trim(c).isin("0", "1"), F.trim(c).rlike(text.DECIMAL_TEXT))
+    else:
+        x = c.cast("double")
+        whole = F.lit(True) if isinstance(data_type, T.IntegralType) else ~F.isnan(x) & (x == F.floor(x))
+        binary, number = x.isin(0.0, 1.0), F.lit(True)
+    return [(c.isNotNull() & ~fits).cast("int") for fits in (whole, binary, number)]
 
 
 def schema_conformance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each catalogue feature against the flow column at its position.
 
-    The catalogue is small and fixed; it is fetched once to build one aggregate
-    pass over the flow table with a non-NULL count and a misfit count per feature.
+    One pass counts the cells of every export column, and those that fit no whole number, no binary value
+    and no number.  The catalogue is joined by position and picks the count of its declared type.
     """
-    catalog = read_table(spark, data_dir, "feature_catalog").limit(CATALOG_LIMIT + 1).collect()
-    if len(catalog) > CATALOG_LIMIT:
-        raise ValueError("feature catalogue larger than expected")
+    counts = ("values", "not_integer", "not_binary", "not_float")
     flows = raw_flows(spark, data_dir)
-    fields = flows.schema.fields
-    rows, aggs = [], []
-    for r in catalog:
-        declared = (r["declared_type"] or "").strip().lower()
-        pos = r["feature_no"] + 2
-        field = fields[pos] if 0 <= pos < len(fields) and r["feature_no"] >= 1 else None
-        name_key = (r["name"] or "").strip().lower()
-        column = field.name if field else None
-        matches = column is not None and (name_key == column.lower() or
-                                          (name_key == "label" and column == "attack_label"))
-        values = misfits = F.lit(None).cast("bigint")
-        if field is not None:
-            c = F.col(f"`{field.name}`")
-            values = F.count(c)
-            cond = _misfit(c, field.dataType, declared)
-            misfits = F.count_if(c.isNotNull() & cond) if cond is not None else misfits
-        i = len(rows)
-        aggs += [values.alias(f"v{i}"), misfits.alias(f"m{i}")]
-        rows.append((r["feature_no"], r["name"], column, declared, matches))
-    agg = flows.agg(*aggs) if aggs else flows.limit(0)
-    return agg.select(F.inline(F.array(*[
-        F.struct(F.lit(no).cast("int").alias("feature_no"), F.lit(name).cast("string").alias("name"),
-                 F.lit(col).cast("string").alias("column_name"), F.lit(dt).alias("declared_type"),
-                 F.lit(m).alias("name_matches"), F.col(f"v{i}").alias("values"),
-                 F.col(f"m{i}").alias("misfits"))
-        for i, (no, name, col, dt, m) in enumerate(rows)])))
+    fields = list(enumerate(flows.schema.fields[3:], start=1))
+    cells = flows.select(F.inline(F.array(*[F.struct(
+        F.lit(no).alias("feature_no"), F.lit(f.name).alias("column_name"),
+        *(v.alias(n) for n, v in zip(counts, [F.col(f.name).isNotNull().cast("int"), *_misfits(F.col(f.name), f.dataType)], strict=True)))
+        for no, f in fields])))
+    columns = spark.createDataFrame([(no, f.name, 0, 0, 0, 0) for no, f in fields], cells.schema)
+    found = cells.union(columns).groupBy("feature_no", "column_name").agg(*(F.sum(n).alias(n) for n in counts))
+    catalog = read_table(spark, data_dir, "feature_catalog").select(
+        "feature_no", "name", F.lower(F.trim("declared_type")).alias("declared_type"))
+    name, column, declared = F.lower(F.trim("name")), F.lower("column_name"), F.col("declared_type")
+    matches = (name == column) | ((name == "label") & (column == "attack_label"))
+    misfits = (F.when(declared == "nominal", F.col("values") * 0).when(declared.isin("integer", "timestamp"), F.col("not_integer"))
+               .when(declared == "binary", F.col("not_binary")).when(declared == "float", F.col("not_float")))
+    return catalog.join(found, "feature_no", "left").select(
+        "feature_no", "name", "column_name", "declared_type", F.coalesce(matches, F.lit(False)).alias("name_matches"),
+        "values", misfits.alias("misfits"))
 
 
 LABEL_KEYS = ["flow_id"]
@@ -152,7 +125,7 @@ def reviewed_labels(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
 
     Reviews of flows not delivered yet wait in the table.
     """
-    flows = deduplicated(spark, data_dir).select("flow_id", "attack_cat", "attack_label")
+    flows = deduplicated(spark, data_dir, "attack_cat", "attack_label")
     reviews = upsert.read_latest(spark, path, LABEL_KEYS, LABEL_ORDER)
     if reviews is None:
         return flows.select("*", F.lit("capture").alias("label_source"), F.lit(None).cast("timestamp").alias("reviewed_at"))

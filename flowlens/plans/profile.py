@@ -101,13 +101,15 @@ def flow_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     is_ftp_login by ct_ftp_cmd cross-tabulation, pair covariances and
     correlations, frequent values, and box and density summaries of is_ftp_login.
     All pair statistics (both matrices and the source/destination pairs) come from
-    one pass over the union of their pairs, materialised once and then sliced.
+    one pass over the union of their pairs, materialised once and then sliced.  The
+    cross-tabulation, box and density read the counts per (is_ftp_login, ct_ftp_cmd).
     """
     flows = cleaned(spark, data_dir)
     d, k = list(schema.DESCRIPTIVE_COLUMNS), list(schema.SECOND_CORRELATION_COLUMNS)
     pairs = list(dict.fromkeys(profiling.matrix_pairs(d) + profiling.matrix_pairs(k)
                                + list(schema.COVARIANCE_PAIRS) + list(schema.CORRELATION_PAIRS)))
     stats = materialize(profiling.pair_statistics(flows, pairs))
+    logins = materialize(flows.groupBy("is_ftp_login", "ct_ftp_cmd").agg(F.count(F.lit(1)).alias("rows")))
     pair_keys = F.struct(F.col("col_a"), F.col("col_b"))
 
     def only(wanted) -> DataFrame:
@@ -118,10 +120,10 @@ def flow_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "correlation_matrix_k": profiling.matrix_from_statistics(stats, k),
         "pair_covariance": only(schema.COVARIANCE_PAIRS).select("col_a", "col_b", "n", "covariance"),
         "pair_correlation": only(schema.CORRELATION_PAIRS).select("col_a", "col_b", "n", "r"),
-        "ftp_login_command_crosstab": profiling.crosstab(flows, "is_ftp_login", "ct_ftp_cmd"),
+        "ftp_login_command_crosstab": profiling.crosstab(logins, "is_ftp_login", "ct_ftp_cmd", weight="rows"),
         "frequent_values": profiling.frequent_items_exact(flows, list(schema.FREQUENT_ITEM_COLUMNS), 0.4),
-        "box_plot_stats": profiling.box_stats(flows, "is_ftp_login"),
-        "kernel_density_curve": profiling.kernel_density(flows, "is_ftp_login"),
+        "box_plot_stats": profiling.box_stats(logins, "is_ftp_login", weight="rows"),
+        "kernel_density_curve": profiling.kernel_density(logins, "is_ftp_login", weight="rows"),
     }
     for name, table in sides.items():
         table.coalesce(1).write.mode("overwrite").parquet(job_path(spark, data_dir, "flow_profile", name))

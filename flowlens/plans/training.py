@@ -23,7 +23,6 @@ from flowlens import schema
 from flowlens.operators import counting, evaluation, features, models, splitting
 from flowlens.operators.upsert import read_if_exists
 from flowlens.plans.flows import CLEAN_FLOWS_CTE, cleaned
-from flowlens.sources.tables import spread as spread_input
 from flowlens.workspace import job_path, materialize
 
 CATEGORICAL = list(schema.CATEGORICAL_FEATURES)
@@ -43,12 +42,8 @@ def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give a small input at least one partition per core (round-robin, so repeats of
-    one flow never pile up in one task).
-
-    Large inputs already arrive in many splits and are left alone (no shuffle).
-    """
-    return spread_input(df)
+    """Deal the rows evenly over the session's shuffle partitions, once, since a fit passes over them many times."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 @contextmanager
@@ -260,7 +255,7 @@ def binary_detector_training(spark: SparkSession, data_dir: str) -> DataFrame:
         "train_rows bigint, test_rows bigint, auc_train double, auc_test double, accuracy_test double")
 
 
-def _saved_binary(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, LogisticRegressionModel]:
+def saved_detector(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, LogisticRegressionModel]:
     """The saved encoding and detector; trains them first when none is saved yet."""
     paths = _binary_paths(spark, data_dir)
     if read_if_exists(spark, paths["coefficients"]) is None:  # written last
@@ -294,7 +289,7 @@ def score_test_flows(encoding: PipelineModel, model: LogisticRegressionModel, fl
 def score_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every held-out flow row with the saved detector, without refitting; the
     predictions are written and returned."""
-    encoding, model = _saved_binary(spark, data_dir)
+    encoding, model = saved_detector(spark, data_dir)
     path = job_path(spark, data_dir, "scores", "score_flows")
     score_test_flows(encoding, model, cleaned(spark, data_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

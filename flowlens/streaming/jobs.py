@@ -197,7 +197,7 @@ def run_flow_scoring(flows: DataFrame, encoding: PipelineModel, model, out: str,
 
 def stream_flow_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score arriving held-out flows with the saved binary detector (loaded once)."""
-    encoding, model = training._saved_binary(spark, data_dir)
+    encoding, model = training.saved_detector(spark, data_dir)
     out = job_path(spark, data_dir, "stream", "scores")
     run_flow_scoring(read_stream(spark, data_dir, "flow_records"), encoding, model, out,
                      job_path(spark, data_dir, "stream", "checkpoints", "scores"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
@@ -103,14 +104,21 @@ def test_covariance_and_guarded_correlation(spark, xy):
     assert zero.covariance == pytest.approx(-1.75)
 
 
-def test_correlation_matrix_is_symmetric_both_ways(spark, xy):
-    small = {(r.col_a, r.col_b): r.r for r in profiling.correlation_matrix(xy, ["x", "y", "k"]).collect()}
-    wide = {(r.col_a, r.col_b): r.r for r in profiling._gram_correlation(xy, ["x", "y", "k"], True).collect()}
-    for key, value in small.items():
-        assert (value is None) == (wide[key] is None)
-        if value is not None:
-            assert value == pytest.approx(wide[key]) and value == pytest.approx(small[(key[1], key[0])])
-    assert small[("x", "x")] == 1.0 and small[("k", "k")] is None
+def test_correlation_of_uneven_columns_equals_numpy(spark):
+    # One huge value stands where the other column is missing; the rest varies little around a large mean.
+    rows = [(float(10**6 + i % 7), float(i % 5), None if i % 3 else float(i), 4.0) for i in range(200)]
+    rows += [(1e15, None, 1.0, 4.0), (None, None, None, None)]
+    names = ["a", "b", "c", "same"]
+    df = spark.createDataFrame(rows, ", ".join(f"{n} double" for n in names)).repartition(5)
+    got = {(r.col_a, r.col_b): r.r for r in profiling.correlation_matrix(df, names).collect()}
+    assert len(got) == 16
+    for i, x in enumerate(names):
+        for j, y in enumerate(names):
+            both = [(r[i], r[j]) for r in rows if r[i] is not None and r[j] is not None]
+            if "same" in (x, y):
+                assert got[x, y] is None
+            else:
+                assert got[x, y] == got[y, x] == pytest.approx(np.corrcoef(np.array(both).T)[0, 1], rel=1e-9, abs=1e-12)
 
 
 def test_frequent_items_sketch_and_exact(spark):
