@@ -56,25 +56,23 @@ def recode_values(df: DataFrame, col: str, mapping: Mapping[str, str]) -> DataFr
     return df.withColumn(col, expr)
 
 
-def clean_category(c, spaces: bool = True):
-    """Cleaning rule of one flow text column as an expression."""
-    filled = text.fill_sentinel(c, "Normal", "-")
-    return text.remove_spaces(filled) if spaces else filled
+def clean_text(df: DataFrame, cols: Iterable[str] = schema.TEXT_COLUMNS) -> DataFrame:
+    """Clean the text columns ``cols`` of flow records; cleaning twice equals cleaning once.
 
-
-def canonical_category(c):
-    """Cleaned attack category: filled, space-free, with aliases mapped."""
-    cleaned = clean_category(c)
-    for old, new in schema.CATEGORY_ALIASES.items():
-        cleaned = F.when(cleaned == F.lit(old), F.lit(new)).otherwise(cleaned)
-    return cleaned
+    NULL becomes 'Normal'; service and attack_cat lose every space; what is then '-' becomes
+    'Normal' too; and attack categories take their usual names.
+    """
+    cols = list(cols)
+    df = fill_nulls(df, "Normal", cols)
+    df = strip_spaces(df, [c for c in cols if c in ("service", "attack_cat")])
+    df = replace_sentinel(df, "-", "Normal", cols)
+    return recode_values(df, "attack_cat", schema.CATEGORY_ALIASES) if "attack_cat" in cols else df
 
 
 def clean_flows(flows: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """Clean and type raw flow records for profiling and classification.
 
-    Text columns proto, state, service and attack_cat get NULL and '-' replaced by
-    'Normal'; service and attack_cat lose every space; 'Backdoor' becomes 'Backdoors'.
+    Text columns are cleaned by ``clean_text``.
     ct_ftp_cmd is parsed to int (NULL unless whole-number text), attack_label
     becomes the text '0' or '1'.  Endpoint columns are dropped; rows are kept as
     they are, repeats included.  ``keep`` names further columns to pass through.
@@ -82,12 +80,8 @@ def clean_flows(flows: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     out = [F.col(c) for c in keep]
     for name in schema.CLEAN_COLUMNS:
         c = F.col(name)
-        if name == "attack_cat":
-            expr = canonical_category(c)
-        elif name in ("service",):
-            expr = clean_category(c)
-        elif name in schema.TEXT_COLUMNS:
-            expr = clean_category(c, spaces=False)
+        if name in schema.TEXT_COLUMNS:
+            expr = c
         elif name == "ct_ftp_cmd":
             expr = text.parse_integer(c.cast("string"), "int", trim=True)
         elif name == "attack_label":
@@ -97,7 +91,7 @@ def clean_flows(flows: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
         else:
             expr = c.cast(schema.CLEAN_TYPES[name])
         out.append(expr.alias(name))
-    return flows.select(*out)
+    return clean_text(flows).select(*out)
 
 
 def drop_copies(df: DataFrame) -> DataFrame:

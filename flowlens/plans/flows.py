@@ -152,14 +152,10 @@ def port_scan_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _clean_column_sql(name: str) -> str:
-    filled = f"coalesce(nullif({name}, '-'), 'Normal')"
-    if name == "attack_cat":
-        stripped = f"replace({filled}, ' ', '')"
-        return f"CASE WHEN {stripped} = 'Backdoor' THEN 'Backdoors' ELSE {stripped} END AS attack_cat"
-    if name == "service":
-        return f"replace({filled}, ' ', '') AS service"
-    if name in ("proto", "state"):
-        return f"{filled} AS {name}"
+    if name in schema.TEXT_COLUMNS:
+        stripped = f"replace({name}, ' ', '')" if name in ("service", "attack_cat") else name
+        filled = f"coalesce(nullif({stripped}, '-'), 'Normal')"
+        return (f"CASE {filled} WHEN 'Backdoor' THEN 'Backdoors' ELSE {filled} END" if name == "attack_cat" else filled) + f" AS {name}"
     if name == "ct_ftp_cmd":
         return ("CASE WHEN regexp_full_match(trim(ct_ftp_cmd), '-?[0-9]+') "
                 "THEN TRY_CAST(trim(ct_ftp_cmd) AS INTEGER) END AS ct_ftp_cmd")

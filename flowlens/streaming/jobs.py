@@ -102,7 +102,7 @@ def run_windowed_attack_counts(flows: DataFrame, out: str, late_out: str, checkp
     rows = flows.withColumn("start", F.timestamp_seconds(F.col("Stime")))
     on_time = (rows.where(~late_condition()).withWatermark("start", f"{LATE_AFTER_SECONDS + longest_flow} seconds")
                .dropDuplicates(["flow_id", "start"]))
-    counts = (on_time.withColumn("attack_cat", cleaning.canonical_category(F.col("attack_cat")))
+    counts = (cleaning.clean_text(on_time, ["attack_cat"])
               .groupBy(F.window("start", "10 minutes").alias("window"), "attack_cat")
               .agg(F.count(F.lit(1)).alias("flows")))
     late = cleaning.clean_flows(rows.where(late_condition()))

@@ -57,18 +57,13 @@ def test_projection_helpers(spark):
 
 def test_cleaning_is_idempotent_and_keeps_rows(spark):
     # made-up flow rows with the padding and sentinels the capture data carries
-    rows = [(1, None, "-", "dns ", "Backdoor ", " 3 ", 1), (2, "tcp", "FIN", None, None, " ", 0)]
+    rows = [(1, None, "-", "dns ", "Backdoor ", " 3 ", 1), (2, "tcp", "FIN", None, None, " ", 0), (3, "udp", " -", " -", "- ", "1", 0)]
     df = spark.createDataFrame(rows, "flow_id bigint, proto string, state string, service string, "
                                      "attack_cat string, ct_ftp_cmd string, attack_label int")
-    once = cleaning.fill_nulls(df, "Normal", ["proto", "state", "service", "attack_cat"])
-    once = cleaning.replace_sentinel(once, "-", "Normal")
-    once = cleaning.strip_spaces(once, ["service", "attack_cat"])
-    once = cleaning.recode_values(once, "attack_cat", {"Backdoor": "Backdoors"})
-    got = sorted(once.collect())
-    assert got[0].proto == "Normal" and got[0].state == "Normal" and got[0].service == "dns"
-    assert got[0].attack_cat == "Backdoors" and got[1].attack_cat == "Normal"
-    twice = cleaning.replace_sentinel(cleaning.fill_nulls(once, "Normal"), "-", "Normal")
-    assert sorted(twice.collect()) == got
+    once = cleaning.clean_text(df)
+    got = [tuple(r)[1:5] for r in sorted(once.collect())]
+    assert got == [("Normal", "Normal", "dns", "Backdoors"), ("tcp", "FIN", "Normal", "Normal"), ("udp", " -", "Normal", "Normal")]
+    assert sorted(cleaning.clean_text(once).collect()) == sorted(once.collect())
 
 
 def test_describe_and_moments(spark, xy):

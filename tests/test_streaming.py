@@ -94,8 +94,8 @@ def test_windowed_counts_equal_batch_counts(spark, sf0001, scratch):
     jobs.run_windowed_attack_counts(_stream(spark, landing, raw.schema), out, late, ck)
     got = jobs.windowed_counts_table(spark, out, ck)
     on_time = raw.where(~jobs.late_condition()).dropDuplicates(["flow_id"])
-    expected = (on_time.groupBy(F.timestamp_seconds(F.col("Stime") - F.pmod("Stime", F.lit(600))).alias("w"),
-                                cleaning.canonical_category(F.col("attack_cat")).alias("c")).count())
+    expected = cleaning.clean_text(on_time).groupBy(
+        F.timestamp_seconds(F.col("Stime") - F.pmod("Stime", F.lit(600))).alias("w"), "attack_cat").count()
     assert _rows(got) == _rows(expected)
     late_rows = spark.read.parquet(late)
     assert late_rows.count() == raw.where(jobs.late_condition()).count()
@@ -132,8 +132,8 @@ def test_windowed_counts_of_shuffled_files_and_long_flows(spark, sf0001, scratch
     stored = read_table(spark, scratch, "flow_records")
     got = jobs.stream_windowed_attack_counts(spark, scratch)
     on_time = stored.where(~jobs.late_condition()).dropDuplicates(["flow_id"])
-    expected = (on_time.groupBy(F.timestamp_seconds(F.col("Stime") - F.pmod("Stime", F.lit(600))).alias("w"),
-                                cleaning.canonical_category(F.col("attack_cat")).alias("c")).count())
+    expected = cleaning.clean_text(on_time).groupBy(
+        F.timestamp_seconds(F.col("Stime") - F.pmod("Stime", F.lit(600))).alias("w"), "attack_cat").count()
     assert _rows(got) == _rows(expected)
 
 
