@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import string
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Container, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,11 +23,12 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 CODE = re.compile(r"(?<![A-Za-z0-9])[A-Za-z0-9](?:[A-Za-z0-9-]*[A-Za-z0-9])?(?![A-Za-z0-9])")
 CODE_DIGITS = 5
 CUE = re.compile(r"[0-9@]")
+WORD = re.compile(r"\S+")
 #: Rounds in which patterns and identifiers score each other.
 ROUNDS = 3
 #: Identifiers a pattern needs, at least and as a share of all, which bounds the number of patterns.
 PATTERN_SUPPORT, PATTERN_SHARE = 3, 1e-4
-#: Share of a pattern's occurrences that known identifiers must follow.
+#: Share of good identifiers in all that follows a pattern, from which it is trusted.
 CONFIDENCE = 0.5
 
 #: Start, end and kind.
@@ -94,46 +95,53 @@ def all_spans(text: str, patterns: dict[str, str]) -> list[tuple[int, int, str,
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
+def identifiers(text: str) -> list[tuple[str, int, int, str | None]]:
+    """What follows a pattern and is an identifier: pattern, start, end and kind (None if of no known form)."""
+    if not CUE.search(text):
+        return []
+    known = known_forms(text)
+    spans = [*known, *((s, e, None) for s, e in unknown_codes(text, known))]
+    return [(p, s, e, k) for s, e, k in spans if (p := pattern_before(text, s))]
+
+
 def pattern_graph(docs: DataFrame, text: str) -> DataFrame:
-    """Edges between patterns and the identifiers after them: pattern, identifier, kind (null if unknown)."""
+    """Edges between patterns and the distinct identifiers after them: pattern, identifier, kind (null if unknown)."""
     def edges(texts):
-        rows = []
-        for text in texts:
-            found = []
-            if text and CUE.search(text):
-                known = known_forms(text)
-                spans = [*known, *((s, e, None) for s, e in unknown_codes(text, known))]
-                found = [{"pattern": p, "identifier": text[s:e], "kind": k} for s, e, k in spans if (p := pattern_before(text, s))]
-            rows.append(found)
-        return [rows]
+        return [[[{"pattern": p, "identifier": t[s:e], "kind": k} for p, s, e, k in identifiers(t or "")] for t in texts]]
 
     found = with_text_columns(docs, edges, "edges array<struct<pattern string, identifier string, kind string>>", text, carry=[])
-    return found.select(F.inline("edges")).distinct()
+    return found.select(F.inline("edges")).groupBy("pattern", "identifier").agg(F.max("kind").alias("kind"))
+
 
+def other_words(text: str, wanted: Container[str]) -> set[tuple[str, str]]:
+    """Wanted patterns with each word after them that begins no identifier there; "" is the end of a line."""
+    found = set()
+    for line in text.lower().split("\n"):
+        words = line.split()
+        pairs = map(" ".join, zip(words, words[1:], strict=False))
+        found.update((p, w) for p, w in zip(pairs, [*words[2:], ""], strict=False) if p in wanted)
+    if any(CUE.search(w) for _, w in found):
+        found.difference_update((p, WORD.match(text, s)[0].lower()) for p, s, _, _ in identifiers(text))
+    return found
 
-def occurrences(docs: DataFrame, patterns: Iterable[str], text: str) -> DataFrame:
-    """How often each pattern stands in the texts, whatever follows it: pattern, occurrences."""
-    wanted = set(patterns)
 
-    def count(batches):
-        counts = dict.fromkeys(wanted, 0)
+def other_contexts(docs: DataFrame, wanted: Container[str], text: str) -> DataFrame:
+    """How many distinct words other than identifiers follow each wanted pattern: pattern, others."""
+    def find(batches):
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                for line in (text or "").lower().split("\n"):
-                    words = line.split()
-                    for pair in wanted.intersection(map(" ".join, zip(words, words[1:], strict=False))):
-                        first, second = pair.split(" ")
-                        counts[pair] += sum(a == first and b == second for a, b in zip(words, words[1:], strict=False))
-        yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["pattern", "n"])
+            found = set().union(*(other_words(t, wanted) for t in batch.column(0).to_pylist() if t))
+            yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.string()) for k in (0, 1)], ["pattern", "word"])
 
-    return docs.select(F.col(f"`{text}`")).mapInArrow(count, "pattern string, n long").groupBy("pattern").agg(F.sum("n").alias("occurrences"))
+    found = docs.select(F.col(f"`{text}`")).mapInArrow(find, "pattern string, word string")
+    return found.distinct().groupBy("pattern").agg(F.count("*").alias("others"))
 
 
 def learn_patterns(docs: DataFrame, text: str = "text") -> dict[str, str]:
     """Patterns that reliably announce an identifier, with its kind.
 
-    Identifiers of known form are the seeds.  A pattern scores the share of its occurrences that good
-    identifiers follow, an identifier the best score of its patterns, and both are computed in turn.  Only
+    Identifiers of known form are the seeds.  A pattern scores the share of good identifiers in all that
+    follows it, an identifier the best score of its patterns, and both are computed in turn.  What follows a
+    pattern counts once however often it is repeated, so copied texts and lines change no score.  Only
     patterns with a fixed share of all edges are considered, so their number is bounded.
     """
     edges = materialize(pattern_graph(docs, text))
@@ -142,12 +150,15 @@ def learn_patterns(docs: DataFrame, text: str = "text") -> dict[str, str]:
     names = [r["pattern"] for r in frequent.select("pattern").collect()]
     if not names:
         return {}
-    graph = materialize(edges.join(occurrences(docs, names, text), "pattern"))
+    others = other_contexts(docs, frozenset(names), text)
+    contexts = (frequent.join(others, "pattern", "left")
+                .select("pattern", (F.col("n") + F.coalesce("others", F.lit(0))).alias("contexts")))
+    graph = materialize(edges.join(contexts, "pattern"))
     known = graph.groupBy("identifier").agg(F.max(F.col("kind").isNotNull().cast("double")).alias("seed"))
     scores = known.select("identifier", F.col("seed").alias("score"))
     for _ in range(ROUNDS):
         patterns = (graph.join(scores, "identifier").groupBy("pattern")
-                    .agg(F.least(F.lit(1.0), F.sum("score") / F.max("occurrences")).alias("trust")))
+                    .agg((F.sum("score") / F.max("contexts")).alias("trust")))
         scores = (graph.join(patterns, "pattern").groupBy("identifier").agg(F.max("trust").alias("trust"))
                   .join(known, "identifier").select("identifier", F.greatest("seed", "trust").alias("score")))
     kinds = graph.where("kind is not null").groupBy("pattern").agg(F.mode("kind", True).alias("kind"))

@@ -142,6 +142,13 @@ def test_context_finds_unseen_identifiers(spark):
     assert cleaned[40] == "His desk phone: <phone> is new" and cleaned[41] == texts[41] and cleaned[None] is None
 
 
+def test_repeats_and_copies_leave_patterns_trusted(spark):
+    # Made-up customer lines: every known number in three texts, and a line without one in a hundred copies.
+    texts = [f"Note {k}: desk phone: +49 30 55{i:04d} now" for i in range(40) for k in range(3)]
+    texts += ["The desk phone: is broken"] * 100 + ["His desk phone: 5550199 is new"]
+    assert learn_patterns(odd_docs(spark, texts)) == {"desk phone:": "phone"}
+
+
 def test_jump_hash_moves_rows_only_into_the_new_shard():
     keys = np.random.default_rng(1).integers(0, 2**63, 20_000).astype(np.uint64)
     for shards in (1, 2, 16, 100):
