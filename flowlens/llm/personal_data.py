@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import string
+import zlib
 from collections.abc import Container, Iterator, Sequence
 
 import pyarrow as pa
@@ -26,8 +27,12 @@ CUE = re.compile(r"[0-9@]")
 WORD = re.compile(r"\S+")
 #: Rounds in which patterns and identifiers score each other.
 ROUNDS = 3
-#: Identifiers a pattern needs, at least and as a share of all, which bounds the number of patterns.
-PATTERN_SUPPORT, PATTERN_SHARE = 3, 1e-4
+#: Distinct identifiers a pattern needs, however large the table.
+PATTERN_SUPPORT = 3
+#: Bits of the filter that stands for all patterns while texts are read.
+FILTER_BITS = 1 << 27
+#: Texts with learnt patterns up to which these are sent to every task; more are joined by a shuffle.
+SENT_TEXTS = 100_000
 #: Share of good identifiers in all that follows a pattern, from which it is trusted.
 CONFIDENCE = 0.5
 
@@ -104,13 +109,34 @@ def identifiers(text: str) -> list[tuple[str, int, int, str | None]]:
     return [(p, s, e, k) for s, e, k in spans if (p := pattern_before(text, s))]
 
 
-def pattern_graph(docs: DataFrame, text: str) -> DataFrame:
-    """Edges between patterns and the distinct identifiers after them: pattern, identifier, kind (null if unknown)."""
+class PatternFilter:
+    """Which patterns may be in a table (pattern), in at most FILTER_BITS of memory.  Some others pass as well."""
+
+    def __init__(self, patterns: DataFrame) -> None:
+        place = F.pmod(F.crc32(F.col("pattern").cast("binary")), F.lit(FILTER_BITS)) + 1
+        parts = (patterns.groupBy(F.bitmap_bucket_number(place).alias("part"))
+                 .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
+        self.parts = {r["part"] - 1: bytes(r["bits"]) for r in parts}
+
+    def __contains__(self, pattern: str) -> bool:
+        place = zlib.crc32(pattern.encode()) % FILTER_BITS
+        part = self.parts.get(place >> 15)
+        return part is not None and part[place >> 3 & 4095] >> (place & 7) & 1 == 1
+
+
+def text_key(text: str) -> Column:
+    """Digest that stands for a text in joins."""
+    return F.sha2(F.col(f"`{text}`").cast("binary"), 256).alias("text key")
+
+
+def patterns_in_texts(docs: DataFrame, text: str) -> DataFrame:
+    """Patterns and the identifiers after them in each distinct text: text key, pattern, identifier, kind (null if unknown)."""
     def edges(texts):
         return [[[{"pattern": p, "identifier": t[s:e], "kind": k} for p, s, e, k in identifiers(t or "")] for t in texts]]
 
-    found = with_text_columns(docs, edges, "edges array<struct<pattern string, identifier string, kind string>>", text, carry=[])
-    return found.select(F.inline("edges")).groupBy("pattern", "identifier").agg(F.max("kind").alias("kind"))
+    keyed = docs.select(text_key(text), F.col(f"`{text}`").alias("text"))
+    found = with_text_columns(keyed, edges, "edges array<struct<pattern string, identifier string, kind string>>", carry=["text key"])
+    return found.select("text key", F.inline("edges")).distinct()
 
 
 def other_words(text: str, wanted: Container[str]) -> set[tuple[str, str]]:
@@ -136,21 +162,18 @@ def other_contexts(docs: DataFrame, wanted: Container[str], text: str) -> DataFr
     return found.distinct().groupBy("pattern").agg(F.count("*").alias("others"))
 
 
-def learn_patterns(docs: DataFrame, text: str = "text") -> dict[str, str]:
-    """Patterns that reliably announce an identifier, with its kind.
+def trusted_patterns(docs: DataFrame, found: DataFrame, text: str) -> DataFrame:
+    """Patterns that reliably announce an identifier: pattern, kind.  ``found`` holds the patterns in the texts of ``docs``.
 
     Identifiers of known form are the seeds.  A pattern scores the share of good identifiers in all that
     follows it, an identifier the best score of its patterns, and both are computed in turn.  What follows a
-    pattern counts once however often it is repeated, so copied texts and lines change no score.  Only
-    patterns with a fixed share of all edges are considered, so their number is bounded.
+    pattern counts once however often it is repeated, so copied texts and lines change no score.
     """
-    edges = materialize(pattern_graph(docs, text))
-    support = max(PATTERN_SUPPORT, PATTERN_SHARE * edges.count())
-    frequent = edges.groupBy("pattern").agg(F.count("*").alias("n")).where(F.col("n") >= support)
-    names = [r["pattern"] for r in frequent.select("pattern").collect()]
-    if not names:
-        return {}
-    others = other_contexts(docs, frozenset(names), text)
+    edges = found.groupBy("pattern", "identifier").agg(F.max("kind").alias("kind"))
+    frequent = materialize(edges.groupBy("pattern").agg(F.count("*").alias("n")).where(F.col("n") >= PATTERN_SUPPORT))
+    if frequent.isEmpty():
+        return frequent.select("pattern", F.lit("").alias("kind"))
+    others = other_contexts(docs, PatternFilter(frequent), text)
     contexts = (frequent.join(others, "pattern", "left")
                 .select("pattern", (F.col("n") + F.coalesce("others", F.lit(0))).alias("contexts")))
     graph = materialize(edges.join(contexts, "pattern"))
@@ -162,8 +185,25 @@ def learn_patterns(docs: DataFrame, text: str = "text") -> dict[str, str]:
         scores = (graph.join(patterns, "pattern").groupBy("identifier").agg(F.max("trust").alias("trust"))
                   .join(known, "identifier").select("identifier", F.greatest("seed", "trust").alias("score")))
     kinds = graph.where("kind is not null").groupBy("pattern").agg(F.mode("kind", True).alias("kind"))
-    trusted = patterns.where(F.col("trust") >= CONFIDENCE).join(kinds, "pattern")
-    return {r["pattern"]: r["kind"] for r in trusted.select("pattern", "kind").collect()}
+    return patterns.where(F.col("trust") >= CONFIDENCE).join(kinds, "pattern").select("pattern", "kind")
+
+
+def learn_patterns(docs: DataFrame, text: str = "text") -> dict[str, str]:
+    """All trusted patterns with their kinds, to look at."""
+    found = materialize(patterns_in_texts(docs, text))
+    return {r["pattern"]: r["kind"] for r in trusted_patterns(docs, found, text).collect()}
+
+
+def with_patterns(docs: DataFrame, text: str) -> DataFrame:
+    """``docs`` with ``text and patterns``: each text, and the trusted patterns before its unknown codes with their kinds."""
+    found = materialize(patterns_in_texts(docs, text))
+    trusted = trusted_patterns(docs, found, text)
+    learnt = materialize(found.where("kind is null").select("text key", "pattern").join(trusted, "pattern").groupBy("text key")
+                         .agg(F.map_from_entries(F.collect_set(F.struct("pattern", "kind"))).alias("learnt patterns")))
+    if learnt.count() <= SENT_TEXTS:
+        learnt = F.broadcast(learnt)
+    both = F.struct(F.col(f"`{text}`").alias("text"), F.col("learnt patterns").alias("patterns"))
+    return docs.select("*", text_key(text)).join(learnt, "text key", "left").withColumn("text and patterns", both)
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", carry: Sequence[str] | None = None) -> DataFrame:
@@ -172,13 +212,11 @@ def find_personal_data(docs: DataFrame, text: str = "text", carry: Sequence[str]
     A null or empty text has none.  An input column named ``spans`` is replaced; ``carry`` lists the columns
     to keep (default: all).
     """
-    patterns = learn_patterns(docs, text)
-
-    def measure(texts):
+    def measure(rows):
         names = ("start", "end", "kind", "by_context")
-        return [[[dict(zip(names, s, strict=True)) for s in all_spans(t or "", patterns)] for t in texts]]
+        return [[[dict(zip(names, s, strict=True)) for s in all_spans(r["text"] or "", dict(r["patterns"] or ()))] for r in rows]]
 
-    return with_text_columns(docs, measure, f"spans {SPANS}", text, carry)
+    return with_text_columns(with_patterns(docs, text), measure, f"spans {SPANS}", "text and patterns", docs.columns if carry is None else carry)
 
 
 def redact(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -186,9 +224,7 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Of overlapping spans the first decides the name, and all are removed.  A null text stays null.
     """
-    patterns = learn_patterns(docs, text)
-
-    def clean(content: str | None) -> str | None:
+    def clean(content: str | None, patterns: dict[str, str]) -> str | None:
         if not content or not (spans := all_spans(content, patterns)):
             return content
         parts, reached = [], 0
@@ -198,7 +234,10 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
             reached = max(reached, end)
         return "".join([*parts, content[reached:]])
 
-    cleaned = with_text_columns(docs, lambda texts: [[clean(t) for t in texts]], f"`{text}` string", text)
+    def measure(rows):
+        return [[clean(r["text"], dict(r["patterns"] or ())) for r in rows]]
+
+    cleaned = with_text_columns(with_patterns(docs, text), measure, f"`{text}` string", "text and patterns", docs.columns)
     return cleaned.select(*(F.col(f"`{c}`") for c in docs.columns))
 
 

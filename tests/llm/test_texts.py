@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from flowlens.llm import personal_data
 from flowlens.llm.components import connected_components
 from flowlens.llm.exact_copies import exact_copies, mark_copies, merge_all
 from flowlens.llm.licenses import find_notices, license_scan
@@ -149,6 +150,16 @@ def test_repeats_and_copies_leave_patterns_trusted(spark):
     assert learn_patterns(odd_docs(spark, texts)) == {"desk phone:": "phone"}
 
 
+@pytest.mark.parametrize("sent", [0, 100])
+def test_patterns_hold_in_a_large_table(spark, monkeypatch, sent):
+    # Made-up customer lines: one useful pattern among 50,000 numbers that follow other words.
+    monkeypatch.setattr(personal_data, "SENT_TEXTS", sent)
+    texts = [f"desk phone: +49 30 55{i:04d} now" for i in range(4)] + ["His desk phone: 5550199 is new"]
+    texts += ["\n".join(f"part{i} no{k} {10**6 + i}" for i in range(k, 50_000, 50)) for k in range(50)]
+    rows = redact(odd_docs(spark, texts)).where("doc_id = 4").collect()
+    assert [r["text"] for r in rows] == ["His desk phone: <phone> is new"]
+
+
 def test_jump_hash_moves_rows_only_into_the_new_shard():
     keys = np.random.default_rng(1).integers(0, 2**63, 20_000).astype(np.uint64)
     for shards in (1, 2, 16, 100):
