@@ -25,7 +25,7 @@ CODE = re.compile(r"(?<![A-Za-z0-9])[A-Za-z0-9](?:[A-Za-z0-9-]*[A-Za-z0-9])?(?![
 CODE_DIGITS = 5
 CUE = re.compile(r"[0-9@]")
 WORD = re.compile(r"\S+")
-#: Rounds in which patterns and identifiers score each other.
+#: Rounds in which patterns and identifiers score each other before trusted patterns add to the seeds.
 ROUNDS = 3
 #: Distinct identifiers a pattern needs, however large the table.
 PATTERN_SUPPORT = 3
@@ -162,12 +162,36 @@ def other_contexts(docs: DataFrame, wanted: Container[str], text: str) -> DataFr
     return found.distinct().groupBy("pattern").agg(F.count("*").alias("others"))
 
 
+def score_identifiers(graph: DataFrame, seeds: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Best score of each identifier, its own as a seed or that of a pattern, with the kind: identifier, score, known, kind."""
+    found = graph.join(patterns, "pattern").select("identifier", F.col("trust").alias("score"), F.lit(False).alias("known"), "kind")
+    best = seeds.unionByName(found).groupBy("identifier").agg(F.max(F.struct("score", "known", "kind")).alias("best"))
+    return best.select("identifier", "best.*")
+
+
+def score_patterns(graph: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Trust in each pattern that seeds lead to: pattern, trust, kind.
+
+    A pattern scores the share of good identifiers in all that follows it, and takes the kind that most of
+    them have.  An identifier scores as its best pattern.  Both are computed in turn.
+    """
+    scores = seeds
+    for left in reversed(range(ROUNDS)):
+        votes = (graph.join(scores, "identifier").groupBy("pattern", "kind")
+                 .agg(F.sum("score").alias("votes"), F.max("contexts").alias("contexts")))
+        patterns = votes.groupBy("pattern").agg((F.sum("votes") / F.max("contexts")).alias("trust"),
+                                                F.max_by("kind", F.struct("votes", "kind")).alias("kind"))
+        if left:
+            scores = score_identifiers(graph, seeds, patterns)
+    return patterns
+
+
 def trusted_patterns(docs: DataFrame, found: DataFrame, text: str) -> DataFrame:
     """Patterns that reliably announce an identifier: pattern, kind.  ``found`` holds the patterns in the texts of ``docs``.
 
-    Identifiers of known form are the seeds.  A pattern scores the share of good identifiers in all that
-    follows it, an identifier the best score of its patterns, and both are computed in turn.  What follows a
-    pattern counts once however often it is repeated, so copied texts and lines change no score.
+    Identifiers of known form are the first seeds.  Those that follow a trusted pattern become seeds too, with
+    its kind, until no further pattern earns trust.  What follows a pattern counts once however often it is
+    repeated, so copied texts and lines change no score.
     """
     edges = found.groupBy("pattern", "identifier").agg(F.max("kind").alias("kind"))
     frequent = materialize(edges.groupBy("pattern").agg(F.count("*").alias("n")).where(F.col("n") >= PATTERN_SUPPORT))
@@ -177,15 +201,15 @@ def trusted_patterns(docs: DataFrame, found: DataFrame, text: str) -> DataFrame:
     contexts = (frequent.join(others, "pattern", "left")
                 .select("pattern", (F.col("n") + F.coalesce("others", F.lit(0))).alias("contexts")))
     graph = materialize(edges.join(contexts, "pattern"))
-    known = graph.groupBy("identifier").agg(F.max(F.col("kind").isNotNull().cast("double")).alias("seed"))
-    scores = known.select("identifier", F.col("seed").alias("score"))
-    for _ in range(ROUNDS):
-        patterns = (graph.join(scores, "identifier").groupBy("pattern")
-                    .agg((F.sum("score") / F.max("contexts")).alias("trust")))
-        scores = (graph.join(patterns, "pattern").groupBy("identifier").agg(F.max("trust").alias("trust"))
-                  .join(known, "identifier").select("identifier", F.greatest("seed", "trust").alias("score")))
-    kinds = graph.where("kind is not null").groupBy("pattern").agg(F.mode("kind", True).alias("kind"))
-    return patterns.where(F.col("trust") >= CONFIDENCE).join(kinds, "pattern").select("pattern", "kind")
+    seeds = (graph.where("kind is not null").groupBy("identifier")
+             .agg(F.lit(1.0).alias("score"), F.lit(True).alias("known"), F.max("kind").alias("kind")))
+    graph, trusted = graph.drop("kind"), 0
+    while True:
+        patterns = materialize(score_patterns(graph, seeds).where(F.col("trust") >= CONFIDENCE))
+        before, trusted = trusted, patterns.count()
+        if trusted <= before:
+            return patterns.select("pattern", "kind")
+        seeds = materialize(score_identifiers(graph, seeds, patterns))
 
 
 def learn_patterns(docs: DataFrame, text: str = "text") -> dict[str, str]:

@@ -160,6 +160,15 @@ def test_patterns_hold_in_a_large_table(spark, monkeypatch, sent):
     assert [r["text"] for r in rows] == ["His desk phone: <phone> is new"]
 
 
+def test_discovered_identifiers_teach_further_patterns(spark):
+    # Made-up customer lines: each cue shares two of its four numbers with the one before; only the first has known forms.
+    cues = ["desk phone:", "ext no:", "room line:", "night bell:", "spare set:", "last resort:"]
+    texts = [f"Call desk phone: +49 30 55{i:04d} now" for i in range(40)]
+    texts += [f"Call {cue} {5550100 + 2 * k + i} now" for k, cue in enumerate(cues) for i in range(4)]
+    texts += [f"Take part no: {7000000 + i} now" for i in range(9)]
+    assert learn_patterns(odd_docs(spark, texts)) == dict.fromkeys(cues, "phone")
+
+
 def test_jump_hash_moves_rows_only_into_the_new_shard():
     keys = np.random.default_rng(1).integers(0, 2**63, 20_000).astype(np.uint64)
     for shards in (1, 2, 16, 100):
