@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import string
 import zlib
-from collections.abc import Container, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +31,8 @@ ROUNDS = 3
 PATTERN_SUPPORT = 3
 #: Bits of the filter that stands for all patterns while texts are read.
 FILTER_BITS = 1 << 27
+#: Words after patterns that a task holds before it hands them on.
+HELD_WORDS = 300_000
 #: Texts with learnt patterns up to which these are sent to every task; more are joined by a shuffle.
 SENT_TEXTS = 100_000
 #: Share of good identifiers in all that follows a pattern, from which it is trusted.
@@ -110,18 +112,25 @@ def identifiers(text: str) -> list[tuple[str, int, int, str | None]]:
 
 
 class PatternFilter:
-    """Which patterns may be in a table (pattern), in at most FILTER_BITS of memory.  Some others pass as well."""
+    """Bounds on the identifiers of each pattern in a table (pattern, n), in a fixed amount of memory.
+
+    Level k holds the patterns with 4 ** k identifiers or more.  Hashes may clash, which only raises a bound.
+    """
 
     def __init__(self, patterns: DataFrame) -> None:
         place = F.pmod(F.crc32(F.col("pattern").cast("binary")), F.lit(FILTER_BITS)) + 1
-        parts = (patterns.groupBy(F.bitmap_bucket_number(place).alias("part"))
-                 .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
-        self.parts = {r["part"] - 1: bytes(r["bits"]) for r in parts}
+        levels = F.sequence(F.lit(0), F.floor(F.log2("n") / 2 + 1e-9).cast("int"))
+        parts = (patterns.select(place.alias("place"), F.explode(levels).alias("level"))
+                 .groupBy("level", F.bitmap_bucket_number("place").alias("part"))
+                 .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect())
+        self.parts = {(r["level"], r["part"] - 1): bytes(r["bits"]) for r in parts}
 
-    def __contains__(self, pattern: str) -> bool:
-        place = zlib.crc32(pattern.encode()) % FILTER_BITS
-        part = self.parts.get(place >> 15)
-        return part is not None and part[place >> 3 & 4095] >> (place & 7) & 1 == 1
+    def below(self, pattern: str) -> int:
+        """A number that the pattern's identifiers do not reach; 0 if it is not in the table."""
+        place, level = zlib.crc32(pattern.encode()) % FILTER_BITS, 0
+        while (part := self.parts.get((level, place >> 15))) and part[place >> 3 & 4095] >> (place & 7) & 1:
+            level += 1
+        return 4 ** level if level else 0
 
 
 def text_key(text: str) -> Column:
@@ -139,27 +148,56 @@ def patterns_in_texts(docs: DataFrame, text: str) -> DataFrame:
     return found.select("text key", F.inline("edges")).distinct()
 
 
-def other_words(text: str, wanted: Container[str]) -> set[tuple[str, str]]:
+def other_words(text: str, wanted: Callable[[str], bool]) -> set[tuple[str, str]]:
     """Wanted patterns with each word after them that begins no identifier there; "" is the end of a line."""
     found = set()
     for line in text.lower().split("\n"):
         words = line.split()
         pairs = map(" ".join, zip(words, words[1:], strict=False))
-        found.update((p, w) for p, w in zip(pairs, [*words[2:], ""], strict=False) if p in wanted)
+        found.update((p, w) for p, w in zip(pairs, [*words[2:], ""], strict=False) if wanted(p))
     if any(CUE.search(w) for _, w in found):
         found.difference_update((p, WORD.match(text, s)[0].lower()) for p, s, _, _ in identifiers(text))
     return found
 
 
-def other_contexts(docs: DataFrame, wanted: Container[str], text: str) -> DataFrame:
-    """How many distinct words other than identifiers follow each wanted pattern: pattern, others."""
+def other_contexts(docs: DataFrame, patterns: PatternFilter, text: str) -> DataFrame:
+    """How many distinct words other than identifiers follow each pattern: pattern, others, hopeless.
+
+    A pattern is hopeless once so many are found that it could not be trusted if all its identifiers were
+    good.  Its other words are then no longer needed, and ``others`` is too low.
+    """
     def find(batches):
-        for batch in batches:
-            found = set().union(*(other_words(t, wanted) for t in batch.column(0).to_pylist() if t))
-            yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.string()) for k in (0, 1)], ["pattern", "word"])
+        found: dict[str, set[str]] = {}
+        hopeless: set[str] = set()
+        held = 0
+
+        def batch() -> pa.RecordBatch:
+            rows = [(p, w) for p, words in found.items() for w in words]
+            return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.string()) for k in (0, 1)], ["pattern", "word"])
+
+        def wanted(pattern: str) -> bool:
+            return patterns.below(pattern) > 0 and pattern not in hopeless
+
+        for part in batches:
+            for content in part.column(0).to_pylist():
+                for pattern, word in other_words(content or "", wanted):
+                    if pattern in hopeless:
+                        continue
+                    words = found.setdefault(pattern, set())
+                    held -= len(words)
+                    words.add(word)
+                    if len(words) > patterns.below(pattern) * (1 / CONFIDENCE - 1):
+                        hopeless.add(pattern)
+                        words = found[pattern] = {None}
+                    held += len(words)
+            if held > HELD_WORDS:
+                yield batch()
+                found.clear()
+                held = 0
+        yield batch()
 
     found = docs.select(F.col(f"`{text}`")).mapInArrow(find, "pattern string, word string")
-    return found.distinct().groupBy("pattern").agg(F.count("*").alias("others"))
+    return found.distinct().groupBy("pattern").agg(F.count("word").alias("others"), F.bool_or(F.isnull("word")).alias("hopeless"))
 
 
 def score_identifiers(graph: DataFrame, seeds: DataFrame, patterns: DataFrame) -> DataFrame:
@@ -191,15 +229,17 @@ def trusted_patterns(docs: DataFrame, found: DataFrame, text: str) -> DataFrame:
 
     Identifiers of known form are the first seeds.  Those that follow a trusted pattern become seeds too, with
     its kind, until no further pattern earns trust.  What follows a pattern counts once however often it is
-    repeated, so copied texts and lines change no score.
+    repeated, so copied texts and lines change no score.  A pattern that identifiers follow too seldom to ever
+    earn trust vouches for none.
     """
     edges = found.groupBy("pattern", "identifier").agg(F.max("kind").alias("kind"))
     frequent = materialize(edges.groupBy("pattern").agg(F.count("*").alias("n")).where(F.col("n") >= PATTERN_SUPPORT))
     if frequent.isEmpty():
         return frequent.select("pattern", F.lit("").alias("kind"))
     others = other_contexts(docs, PatternFilter(frequent), text)
-    contexts = (frequent.join(others, "pattern", "left")
-                .select("pattern", (F.col("n") + F.coalesce("others", F.lit(0))).alias("contexts")))
+    contexts = (frequent.join(others, "pattern", "left").where("hopeless is null or not hopeless")
+                .select("pattern", "n", (F.col("n") + F.coalesce("others", F.lit(0))).alias("contexts"))
+                .where(F.col("n") >= CONFIDENCE * F.col("contexts")).drop("n"))
     graph = materialize(edges.join(contexts, "pattern"))
     seeds = (graph.where("kind is not null").groupBy("identifier")
              .agg(F.lit(1.0).alias("score"), F.lit(True).alias("known"), F.max("kind").alias("kind")))

@@ -169,6 +169,12 @@ def test_discovered_identifiers_teach_further_patterns(spark):
     assert learn_patterns(odd_docs(spark, texts)) == dict.fromkeys(cues, "phone")
 
 
+def test_bounds_on_identifiers_hold(spark):
+    sizes = {f"number {n}": n for n in [3, 4, 15, 16, 17, 63, 64, 65, 4 ** 9 - 1, 4 ** 9]}
+    bounds = personal_data.PatternFilter(spark.createDataFrame(list(sizes.items()), "pattern string, n long"))
+    assert all(n < bounds.below(p) <= 4 * n for p, n in sizes.items()) and bounds.below("of the") == 0
+
+
 def test_jump_hash_moves_rows_only_into_the_new_shard():
     keys = np.random.default_rng(1).integers(0, 2**63, 20_000).astype(np.uint64)
     for shards in (1, 2, 16, 100):
