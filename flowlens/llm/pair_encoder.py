@@ -2,10 +2,10 @@
 
 A sequence of tokens is the byte-pair encoding of its bytes exactly when every two
 neighbours would stay apart if they were encoded together.  ``PairEncoder`` therefore
-takes the longest vocabulary match at each position, found by one Aho-Corasick pass,
-keeps it if it is compatible with the token before, and otherwise tries shorter matches
-or steps back.  A position that led nowhere is never tried again, so the work is linear
-in the text.
+takes the longest vocabulary match at each position, found by a walk down a trie of all
+tokens, keeps it if it is compatible with the token before, and otherwise tries shorter
+matches or steps back.  A position that led nowhere is never tried again, so the work is
+at most the length of the text times that of the longest token.
 """
 
 from __future__ import annotations
