@@ -51,7 +51,7 @@ def checksums(content: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.nda
             found[alike] = [zlib.crc32(content[s:s + n]) for s, n in zip(starts[alike], lengths[alike], strict=True)]
             continue
         length = int(lengths[alike[0]])
-        step = max(MATRIX_FEATURES, MATRIX_BYTES // length)
+        step = max(MATRIX_FEATURES, MATRIX_BYTES // max(1, length))
         for part in (alike[first:first + step] for first in range(0, len(alike), step)):
             state = np.full(len(part), 0xFFFFFFFF, np.uint32)
             for column in data[starts[part] + np.arange(length)[:, None]]:
