@@ -29,7 +29,7 @@ SAMPLE = 1 / 16
 #: Bits of a phrase filter for each phrase in it, and at most.
 PHRASE_BITS, FILTER_BITS = 16, 1 << 30
 #: Bytes of text that a task counts at a time.
-PART_BYTES = 8 << 20
+PART_BYTES = 3 << 20
 #: A-Z in lower case, tabs as spaces, and marks that end a piece of text as line ends.
 PLAIN = bytes(b + 32 if 65 <= b <= 90 else 32 if b == 9 else 10 if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
 #: Columns of counted phrases.
@@ -97,18 +97,29 @@ def counted_runs(words: list[bytes], piece: np.ndarray, proposed: PhraseFilter |
             hopeful[old] = known[old] | missed.has(codes[old])
 
 
+def parts_of(text: bytes) -> Iterator[bytes]:
+    """A text in parts of about ``PART_BYTES``, cut only where a piece ends."""
+    first = 0
+    while 0 <= (end := text.find(b"\n", first + PART_BYTES)):
+        yield text[first:end]
+        first = end
+    yield text[first:]
+
+
 def count_phrases(docs: DataFrame, proposed: PhraseFilter | None = None, missed: PhraseFilter | None = None) -> DataFrame:
     """Occurrences of the runs that ``counted_runs`` picks in texts (lang, text): lang, phrase, n.
 
-    The empty phrase counts all words of a language.  Texts are cut into parts between pieces, so a task's memory
-    does not grow with a text.
+    The empty phrase counts all words of a language.  Long texts are cut into parts between pieces, so a task's
+    memory does not grow with a text.
     """
     sc = docs.sparkSession.sparkContext
     filters = sc.broadcast((proposed, missed))  # at most 128 MB each
 
-    def count(lang: str, pieces: list[list[bytes]]) -> pa.RecordBatch:
-        words = list(chain.from_iterable(pieces))
+    def count(lang: str, parts: list[bytes]) -> pa.RecordBatch:
+        pieces = [piece.split() for piece in b"\n".join(parts).split(b"\n")]
         piece = np.repeat(np.arange(len(pieces)), [len(p) for p in pieces])
+        words = list(chain.from_iterable(pieces))
+        del pieces
         content = b" ".join(words)
         ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
         starts = np.concatenate([[0], ends[:-1] + 1]) if words else ends
@@ -123,25 +134,20 @@ def count_phrases(docs: DataFrame, proposed: PhraseFilter | None = None, missed:
                                           ["lang", "phrase", "n"])
 
     def run(batches):
-        waiting: dict[str, list[list[bytes]]] = {}
-        held: dict[str, int] = {}
+        waiting: dict[str, list[bytes]] = {}
         for batch in (b.slice(first, PART_ROWS) for b in batches for first in range(0, b.num_rows, PART_ROWS)):
             for lang, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                pieces = waiting.setdefault(lang, [])
-                for piece in text.encode().translate(PLAIN).split(b"\n"):
-                    if words := piece.split():
-                        pieces.append(words)
-                        held[lang] = held.get(lang, 0) + len(piece)
-                        if held[lang] > PART_BYTES:
-                            yield count(lang, pieces)
-                            pieces.clear()
-                            held[lang] = 0
-            if sum(held.values()) > PART_BYTES:
+                for part in parts_of(text.encode().translate(PLAIN)):
+                    waiting.setdefault(lang, []).append(part)
+                    if len(part) >= PART_BYTES:
+                        yield count(lang, waiting.pop(lang))
+            held = {lang: sum(map(len, parts)) for lang, parts in waiting.items()}
+            while sum(held.values()) > PART_BYTES:
                 largest = max(held, key=held.get)
+                del held[largest]
                 yield count(largest, waiting.pop(largest))
-                held.pop(largest)
-        for lang, pieces in waiting.items():
-            yield count(lang, pieces)
+        for lang, parts in waiting.items():
+            yield count(lang, parts)
 
     return docs.select("lang", "text").mapInArrow(run, COUNTED).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
