@@ -23,14 +23,15 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each text, the one with the largest id."""
-    return mark_copies(docs).where("kept").select(docs.columns)
+    """One document of each text, the one with the largest id; one row if that was delivered more than once."""
+    return mark_copies(docs).where("kept").dropDuplicates(["text_sha256", "doc_id"]).select(docs.columns)
 
 
 def drop_similar_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of similar ones, the one with the smallest id."""
-    dropped = similar_groups(docs).where("id <> component_id").select(F.col("id").alias("doc_id"))
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of similar ones.  Rows are told apart by id and text, so a repeated id is no copy."""
+    keyed = docs.withColumn("row key", F.xxhash64("doc_id", "text"))
+    dropped = similar_groups(keyed, key="row key").where("id <> component_id").select(F.col("id").alias("row key"))
+    return keyed.join(dropped, "row key", "left_anti").select(docs.columns)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
