@@ -4,6 +4,9 @@ Jaccard distance is a metric, so pivots can divide documents into Voronoi cells
 one: with links up to distance r, a document also belongs to every cell whose pivot is at most 2r further
 than its nearest.  Unrelated texts all lie at distance 1 from each other and from any pivot, where cells
 cannot part them.  So regions are first drawn by shared rare shingles, and pivots divide each region.
+
+A large region is joined in blocks.  Some of its documents are pivots that every block holds, and what is linked
+through them needs no further comparison: only documents that this leaves apart meet the other blocks.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -27,8 +30,8 @@ LINK = 80
 #: Smallest hashes of a set that stand for it while regions are drawn, and how many of them two linked
 #: documents share at least.  A linked pair shares fewer with a probability under 1e-11.
 SKETCH, SHARED = 64, 24
-#: Documents of a region that one task holds from each of at most two blocks.
-BLOCK = 500
+#: Documents of a region that one task holds from each of at most two blocks, and pivots of a region of several blocks.
+BLOCK, SHARED_PIVOTS = 500, 16
 #: Documents that are compared directly, and pivots that divide more.
 LEAF, PIVOTS = 100, 8
 
@@ -131,35 +134,78 @@ def candidate_edges(sketches: DataFrame) -> DataFrame:
     return kept.join(hubs, "hash").where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
 
 
-def region_links(docs: DataFrame, regions: DataFrame, key: str, text: str) -> DataFrame:
-    """Links (a, b) that connect all similar documents of each region (id, digest, component).
+def region_sets(docs: DataFrame, regions: DataFrame, key: str, text: str) -> DataFrame:
+    """Shingle sets of the documents in ``regions`` (node, id, digest, region): node, region, documents (its size), shingles."""
+    def measure(texts):
+        packed = [shingle_set(t).tobytes() for t in texts]
+        return [packed, [hashlib.blake2b(p, digest_size=16).digest() for p in packed]]
 
-    A region of more than one block is joined block by block, each pair of blocks in a task of its own, so
-    no task holds a whole large region.
-    """
-    sizes = regions.groupBy("component").agg(F.count("*").alias("documents"))
-    blocks = F.ceil(F.col("documents") / BLOCK).cast("int")
-    placed = (regions.join(sizes, "component").withColumn("blocks", blocks)
-              .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")))
-    members = docs.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text")).join(placed, "id")
+    sizes = regions.groupBy("region").agg(F.count("*").alias("documents"))
+    texts = docs.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text"))
+    members = texts.join(regions.join(sizes, "region"), "id")
+    sets = with_text_columns(members, measure, "shingles binary, found binary", "text", carry=["node", "digest", "region", "documents"])
+    return sets.where("found = digest").select("node", "region", "documents", "shingles")  # not another row with the same id
 
-    sets = with_text_columns(members, lambda texts: [[shingle_set(t).tobytes() for t in texts]], "shingles binary", "text",
-                             carry=["id", "digest", "component", "blocks", "block"])
-    meeting = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "id", "digest", "shingles", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
 
+def linked_labels(meeting: DataFrame) -> DataFrame:
+    """Pairs (a, b) of labels that links connect within each group (region, low, high) of labelled sets.
+
+    No group returns more pairs than it has labels, however many links it holds.
+    """
     def join(table: pa.Table) -> pa.Table:
-        rows = {}
-        for one, digest, packed in zip(*(table.column(c).to_pylist() for c in ("id", "digest", "shingles")), strict=True):
-            if hashlib.blake2b(packed, digest_size=16).digest() == digest:  # not another row with the same id
-                rows[one] = np.frombuffer(packed, np.uint64)
-        ids = sorted(rows)
-        found = [rows[i] for i in ids]
-        order = np.argsort([len(s) for s in found], kind="stable")
-        pairs = spanning_links(metric_links(found, order), len(ids)) if len(ids) > 1 else []
-        return pa.table({"a": pa.array([ids[a] for a, _ in pairs], pa.int64()), "b": pa.array([ids[b] for _, b in pairs], pa.int64())})
+        rows = {node: (label, np.frombuffer(packed, np.uint64))
+                for node, label, packed in zip(*(table.column(c).to_pylist() for c in ("node", "label", "shingles")), strict=True)}
+        labels, found = zip(*rows.values(), strict=True)
+        names = sorted(set(labels))
+        if len(names) > 1:
+            at = np.searchsorted(names, labels)
+            order = np.argsort([len(s) for s in found], kind="stable")
+            pairs = spanning_links(((at[a], at[b]) for a, b in metric_links(found, order)), len(names))
+        else:
+            pairs = []
+        return pa.table({"a": pa.array([names[a] for a, _ in pairs], pa.int64()), "b": pa.array([names[b] for _, b in pairs], pa.int64())})
+
+    return meeting.select("region", "low", "high", "node", "label", "shingles").groupBy("region", "low", "high").applyInArrow(join, "a long, b long")
 
-    return meeting.groupBy("component", "low", "high").applyInArrow(join, "a long, b long")
+
+def block_of(blocks: str) -> Column:
+    """Block of a document among so many."""
+    return F.pmod(F.xxhash64("node"), F.col(blocks)).cast("int")
+
+
+def join_regions(sets: DataFrame) -> DataFrame:
+    """Component of every document that links with another in its region: node, component (the smallest node).
+
+    First each block is joined with itself and with the region's pivots.  Then a region's largest component is done
+    with: its documents meet only the others, in pairs of blocks, and these meet each other.  So a group of near
+    copies costs as much as it has documents; only documents that share much and yet do not link cost more.
+    """
+    blocks = F.ceil(F.col("documents") / BLOCK).cast("int")
+    pivot = F.pmod(F.xxhash64("node", F.lit(1)), F.ceil(F.col("documents") / SHARED_PIVOTS)) == 0
+    everywhere = F.when((F.col("blocks") > 1) & pivot, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(block_of("blocks")))
+    first = sets.withColumn("blocks", blocks).withColumn("low", F.explode(everywhere)).withColumns({"high": F.col("low"), "label": F.col("node")})
+    components = connected_components(linked_labels(first))
+
+    large = sets.where(F.col("documents") > BLOCK).select("node", "region")
+    labelled = materialize(large.join(components, "node", "left").select("node", "region", F.coalesce("component", "node").alias("label")))
+    parts = labelled.groupBy("region", "label").agg(F.count("*").alias("size"))
+    split = (parts.groupBy("region").agg(F.max(F.struct("size", "label")).alias("main"), F.sum("size").alias("all"))
+             .where("all > main.size")
+             .select("region", F.col("main.label").alias("main"), F.ceil((F.col("all") - F.col("main.size")) / BLOCK).alias("apart"),
+                     F.ceil(F.col("main.size") / BLOCK).alias("joined")))
+    if split.isEmpty():
+        return components
+    place = F.when(F.col("label") == F.col("main"), F.col("apart") + block_of("joined")).otherwise(block_of("apart")).cast("int")
+    partners = F.when(F.col("label") == F.col("main"), F.col("apart")).otherwise(F.col("apart") + F.col("joined")).cast("int")
+    second = (sets.drop("region").join(labelled.join(split, "region"), "node").withColumns({"block": place, "partners": partners})
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
+              .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}))
+    merged = materialize(linked_labels(second))
+    if merged.isEmpty():
+        return components
+    merged = connected_components(merged).select(F.col("node").alias("label"), F.col("component").alias("further"))
+    known = components.select("node", F.col("component").alias("label")).union(merged.select("label", "label")).distinct()
+    return known.join(merged, "label", "left").select("node", F.coalesce("further", "label").alias("component"))
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -170,12 +216,15 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     their texts.  Other columns are left out.
     """
     measured = materialize(shingled(docs, key, text))
-    sets = materialize(measured.where("digest is not null and id is not null").groupBy("digest").agg(F.min("id").alias("first")))
-    firsts = measured.join(sets.withColumnRenamed("first", "id"), ["id", "digest"])
-    regions = connected_components(candidate_edges(firsts)).withColumnRenamed("node", "id")
-    links = region_links(docs, regions.join(sets.select(F.col("first").alias("id"), "digest"), "id"), key, text)
-    components = connected_components(links).withColumnRenamed("node", "first")
-    groups = sets.join(components, "first", "left").select("digest", F.coalesce("component", "first").alias("component_id"))
+    sets = measured.where("digest is not null and id is not null").groupBy("digest").agg(
+        F.min("id").alias("id"), F.any_value("n_shingles").alias("n_shingles"), F.any_value("sketch").alias("sketch"))
+    sets = materialize(sets.withColumn("node", F.xxhash64("digest")))
+    regions = connected_components(candidate_edges(sets.select(F.col("node").alias("id"), "n_shingles", "sketch")))
+    regions = regions.withColumnRenamed("component", "region").join(sets.select("node", "id", "digest"), "node")
+    linked = join_regions(materialize(region_sets(docs, regions, key, text))).join(sets.select("node", "id"), "node")
+    least = linked.groupBy("component").agg(F.min("id").alias("component_id"))
+    linked = linked.join(least, "component").select("node", "component_id")
+    groups = sets.join(linked, "node", "left").select("digest", F.coalesce("component_id", "id").alias("component_id"))
     return measured.join(groups, "digest", "left").select("id", "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
 
 

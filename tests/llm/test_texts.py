@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from flowlens.llm import personal_data
+from flowlens.llm import personal_data, similar_texts
 from flowlens.llm.components import connected_components
 from flowlens.llm.exact_copies import exact_copies, mark_copies, merge_all
 from flowlens.llm.licenses import find_notices, license_scan
@@ -229,6 +229,52 @@ def test_similar_groups_of_variants_and_odd_rows(spark):
     assert got == brute_components(dict(enumerate(texts)))
 
 
+def changed_copies(rng, count, share):
+    """Texts of 60 words, each word of the first one changed with probability ``share``."""
+    base = [f"w{i}" for i in range(60)]
+    return [" ".join(f"x{rng.random()}" if rng.random() < share else w for w in base) for _ in range(count)]
+
+
+def test_large_regions_are_joined_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similar_texts, "BLOCK", 20)
+    rng = random.Random(6)
+    texts = changed_copies(rng, 150, 0.02) + changed_copies(rng, 60, 0.06)
+    rng.shuffle(texts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["id"]: (r["n_shingles"], r["component_id"]) for r in similar_groups(docs).collect()}
+    assert got == brute_components(dict(enumerate(texts)))
+    assert 1 < len({component for _, component in got.values()}) < 200
+
+
+def test_links_grow_with_the_size_of_a_group(spark, monkeypatch):
+    found = []
+
+    def counted(edges):
+        found.append(edges.count())
+        return connected_components(edges)
+
+    monkeypatch.setattr(similar_texts, "BLOCK", 20)
+    monkeypatch.setattr(similar_texts, "connected_components", counted)
+    rng = random.Random(7)
+    for size in (200, 400):
+        docs = spark.createDataFrame(list(enumerate(changed_copies(rng, size, 0.01))), "doc_id long, text string")
+        assert similar_groups(docs).select("component_id").distinct().count() < size / 5
+    half = len(found) // 2
+    assert sum(found[half:]) < 2.3 * sum(found[:half])
+
+
+def test_rows_that_share_an_id_are_told_apart(spark):
+    rng = random.Random(8)
+    one, other = changed_copies(rng, 2, 0.01), [" ".join(f"v{i}" for i in range(60)), "something else altogether in a few words"]
+    rows = [(1, one[0]), (2, one[1]), (2, other[0]), (3, other[0] + " more"), (3, other[0] + " more"), (4, other[1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = {(r["id"], r["component_id"]) for r in similar_groups(docs).collect()}
+    assert groups == {(1, 1), (2, 1), (2, 2), (3, 2), (4, 4)}
+    kept = corpus_pipeline.drop_similar_texts(spark, corpus_pipeline.drop_exact_copies(spark, docs, ""), "").collect()
+    assert len(kept) == 3
+    assert sum(r["text"] in one for r in kept) == 1 and sum(r["text"].startswith("v0") for r in kept) == 1
+
+
 def test_metric_links_lose_nothing():
     rng = np.random.default_rng(4)
     centres = [rng.choice(10_000, 80, replace=False) for _ in range(12)]
