@@ -7,14 +7,15 @@ is seeded so that refits repeat.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.classification import (DecisionTreeClassifier,
+from pyspark.ml.classification import (DecisionTreeClassificationModel, DecisionTreeClassifier,
                                        GBTClassifier, LogisticRegression, LogisticRegressionModel,
                                        NaiveBayes, RandomForestClassifier)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SEED = 1
@@ -127,71 +128,25 @@ def objective_rows(model: LogisticRegressionModel) -> list[tuple[int, float]]:
     return [(i, float(v)) for i, v in enumerate(model.summary.objectiveHistory)]
 
 
-def tree_nodes(spark: SparkSession, model_path: str) -> list[dict]:
-    """Nodes of a saved decision tree (id, prediction, children, split), read from its data."""
-    nodes = spark.read.parquet(f"{model_path}/data").select(
-        "id", "prediction", "leftChild", "rightChild",
-        F.col("split.featureIndex").alias("feature"),
-        F.col("split.leftCategoriesOrThreshold").alias("left"),
-        F.col("split.numCategories").alias("categories")).collect()
-    return [r.asDict() for r in nodes]
+def tree_leaf_rules(tree: DecisionTreeClassificationModel, names: Sequence[str],
+                    slot_values: Mapping[int, Mapping[int, float]]) -> list[tuple[str, int, float]]:
+    """(rule, depth, prediction) of every leaf, in the order in which the tree numbers its leaves.
 
-
-def _fmt(v: float) -> str:
-    return repr(float(v))
-
-
-def tree_leaf_rules(nodes: Sequence[dict], names: Sequence[str],
-                    slot_values: Mapping[int, Mapping[int, float]]) -> list[dict]:
-    """Root-to-leaf rules of a tree, with conditions on the original feature values.
-
-    A continuous split sends ``value <= threshold`` left.  A categorical split sends
-    the listed categories left; ``slot_values`` maps a slot's categories back to the
-    values they stand for, so both sides are written as explicit value lists.
-    Returns one dict per leaf: leaf_id, depth, prediction, conditions and text.
+    Rules are read from the tree's description and speak of the original feature values: ``slot_values`` maps the
+    categories of a slot back to the values they stand for.
     """
-    by_id = {n["id"]: n for n in nodes}
-    leaves = []
-    stack = [(min(by_id), 0, [])]
-    while stack:
-        node_id, depth, conds = stack.pop()
-        n = by_id[node_id]
-        if n["leftChild"] < 0:
-            leaves.append(dict(leaf_id=node_id, depth=depth, prediction=n["prediction"], conditions=conds))
+    leaves, path = [], []
+    lines = tree.toDebugString.splitlines()[1:]
+    margin = len(lines[0]) - len(lines[0].lstrip())
+    for line in filter(str.strip, lines):
+        path = path[:len(line) - len(line.lstrip()) - margin]
+        if leaf := re.search(r"Predict: (\S+)", line):
+            leaves.append((" AND ".join(path) or "TRUE", len(path), float(leaf[1])))
             continue
-        slot, name = n["feature"], names[n["feature"]]
-        if n["categories"] > 0:
-            values = slot_values[slot]
-            left = sorted(values[int(c)] for c in n["left"])
-            right = sorted(v for c, v in values.items() if float(c) not in set(n["left"]))
-            lc = (name, "in", left)
-            rc = (name, "in", right)
-        else:
-            lc = (name, "<=", n["left"][0])
-            rc = (name, ">", n["left"][0])
-        stack.append((n["rightChild"], depth + 1, conds + [rc]))
-        stack.append((n["leftChild"], depth + 1, conds + [lc]))
-    for leaf in leaves:
-        parts = []
-        for name, op, v in leaf["conditions"]:
-            if op == "in":
-                parts.append(f"{name} IN ({', '.join(_fmt(x) for x in v)})")
-            else:
-                parts.append(f"{name} {op} {_fmt(v)}")
-        leaf["rule"] = " AND ".join(parts) if parts else "TRUE"
-    return sorted(leaves, key=lambda x: x["leaf_id"])
-
-
-def condition_column(conditions: Sequence[tuple[str, str, object]], value_of: Mapping[str, Column]) -> Column:
-    """A leaf's conditions as one boolean column over the feature value columns."""
-    expr = F.lit(True)
-    for name, op, v in conditions:
-        x = value_of[name]
-        if op == "in":
-            term = x.isin([float(u) for u in v])
-        elif op == "<=":
-            term = x <= F.lit(float(v))
-        else:
-            term = x > F.lit(float(v))
-        expr = expr & term
-    return expr
+        slot, test, operand = re.search(r"feature (\d+) (<=|>|in|not in) ([^)]+)", line).groups()
+        if test.endswith("in"):
+            listed = {int(float(c)) for c in operand.strip("{}").split(",")}
+            values = sorted(v for c, v in slot_values[int(slot)].items() if (c in listed) == (test == "in"))
+            test, operand = "IN", f"({', '.join(map(repr, values))})"
+        path.append(f"{names[int(slot)]} {test} {operand}")
+    return leaves

@@ -312,6 +312,8 @@ def box_stats(df: DataFrame, col: str, by: Sequence[str] = (), weight: str | Non
     ``weight`` names a column of row counts when ``df`` is aggregated already.
     """
     data, keys = _grouped(df.select(*by, F.col(col).cast("double").alias("x"), _row_count(weight).alias("w")), by)
+    if not by:  # the one group has its row without values too
+        data = data.union(df.sparkSession.createDataFrame([(None, 0, 0)], "x double, w int, _all int"))
     values = materialize(data.groupBy(*keys, "x").agg(F.sum("w").alias("w")))
     present = values.where(F.col("x").isNotNull())
     groups = values.groupBy(*keys).agg(F.sum(F.when(F.col("x").isNotNull(), F.col("w")).otherwise(0)).alias("n"))
@@ -338,31 +340,42 @@ def kernel_density(df: DataFrame, col: str, by: Sequence[str] = (), grid: int =
     """Gaussian kernel density on ``grid`` evenly spaced points from min to max.
 
     Bandwidth h = s * n^(-1/5) (Scott's rule, s the sample standard deviation)
-    unless ``bandwidth`` fixes it.  Equal values are first collapsed into (value, rows)
-    pairs; each pair is expanded to the grid points in its own task, and the weighted
-    kernel is summed per group and point with map-side pre-aggregation.  density is
-    NULL when h is 0 or NULL; empty groups give no rows.  ``weight`` names a column of row
-    counts when ``df`` is aggregated already.
+    unless ``bandwidth`` fixes it.  Every task adds up the kernels of its own rows, equal values at once, and
+    ships one sum per group and grid point.  density is NULL when h is 0 or NULL; empty groups give no rows.
+    ``weight`` names a column of row counts when ``df`` is aggregated already.
     """
     data, keys = _grouped(df.select(*by, F.col(col).cast("double").alias("_x"), _row_count(weight).alias("_w")), by)
-    weights = data.where(F.col("_x").isNotNull()).groupBy(*keys, "_x").agg(F.sum("_w").alias("_w"))
-    weights = materialize(weights)
+    data = data.where(F.col("_x").isNotNull())
     mean = F.sum(F.col("_x") * F.col("_w")) / F.sum("_w")
-    centres = weights.groupBy(*keys).agg(F.sum("_w").alias("_n"), mean.alias("_mean"), F.min("_x").alias("_lo"), F.max("_x").alias("_hi"))
-    spread = attach_small(weights, centres, keys).groupBy(*keys, "_n", "_lo", "_hi").agg(
+    centres = data.groupBy(*keys).agg(F.sum("_w").alias("_n"), mean.alias("_mean"), F.min("_x").alias("_lo"), F.max("_x").alias("_hi"))
+    spread = attach_small(data, materialize(centres), keys).groupBy(*keys, "_n", "_lo", "_hi").agg(
         F.sum(F.col("_w") * F.pow(F.col("_x") - F.col("_mean"), 2)).alias("_ss"))
     scott = F.sqrt(F.try_divide("_ss", F.col("_n") - 1)) * F.pow(F.col("_n").cast("double"), F.lit(-0.2))
     h = F.when(F.col("_lo") == F.col("_hi"), 0.0).otherwise(scott) if bandwidth is None else F.lit(float(bandwidth))
-    params = spread.select(*keys, "_n", "_lo", "_hi", h.alias("_h"))
-    points = attach_small(weights, params, keys).withColumn("_point", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))))
+    params = materialize(spread.select(*keys, "_n", "_lo", "_hi", h.alias("_h")))
+
+    def kernels(batches):
+        sums: dict[tuple, np.ndarray] = {}
+        for batch in batches:
+            for group, rows in batch.groupby(keys, sort=False):
+                low, high, width = rows[["_lo", "_hi", "_h"]].iloc[0]
+                points = np.append(low + np.arange(grid - 1) * ((high - low) / max(1, grid - 1)), high)
+                values, place = np.unique(rows["_x"], return_inverse=True)
+                counts = np.bincount(place, rows["_w"])
+                total = sums.setdefault(group, np.zeros(grid))
+                for part in range(0, len(values), 1000):
+                    apart = (values[part:part + 1000, None] - points) / width
+                    total += counts[part:part + 1000] @ np.exp(-0.5 * apart * apart)
+        for group, total in sums.items():
+            yield pd.DataFrame({**{k: [v] * grid for k, v in zip(keys, group, strict=True)}, "_point": np.arange(grid), "_k": total})
+
+    found = T.StructType([*(params.schema[k] for k in keys), T.StructField("_point", T.IntegerType()), T.StructField("_k", T.DoubleType())])
+    sums = attach_small(data, params.where("_h > 0"), keys).mapInPandas(kernels, found).groupBy(*keys, "_point").agg(F.sum("_k").alias("_k"))
+    points = params.withColumn("_point", F.explode(F.sequence(F.lit(0), F.lit(grid - 1)))).join(sums, [*keys, "_point"], "left")
     at = F.when(F.col("_point") == grid - 1, F.col("_hi")).otherwise(
         F.col("_lo") + F.col("_point") * ((F.col("_hi") - F.col("_lo")) / F.lit(grid - 1)))
-    points = points.withColumn("_at", at)
-    kernel = F.col("_w") * F.exp(F.lit(-0.5) * F.pow(F.try_divide(F.col("_x") - F.col("_at"), F.col("_h")), 2))
-    sums = points.groupBy(*keys, "_point", "_at", "_n", "_h").agg(F.sum(kernel).alias("_k"))
     norm = F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi))
-    return sums.select(*by, F.col("_point").cast("int").alias("point"), F.col("_at").alias("x"),
-                       F.when(F.col("_h") > 0, F.try_divide("_k", norm)).alias("density"))
+    return points.select(*by, F.col("_point").cast("int").alias("point"), at.alias("x"), F.try_divide("_k", norm).alias("density"))
 
 
 def linear_fit(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
@@ -448,20 +461,21 @@ def missing_value_profile(df: DataFrame) -> DataFrame:
     """NULL, '-' sentinel and blank (empty or white-space) cells of every column.
 
     Each row is unpivoted into one flag row per column and the flags are summed
-    per column, pre-aggregated in every task.
+    per column, pre-aggregated in every task.  Every column has its row, also without any cells.
     """
     zero = F.lit(0)
 
     def flags(i: int, f) -> Column:
         c = F.col(f"`{f.name}`")
         text_col = isinstance(f.dataType, T.StringType)
-        return F.struct(F.lit(i + 1).alias("position"), F.lit(f.name).alias("column_name"),
+        return F.struct(F.lit(i + 1).alias("position"), F.lit(f.name).alias("column_name"), F.lit(1).alias("rows"),
                         c.isNull().cast("int").alias("nul"),
                         ((c == "-").cast("int") if text_col else zero).alias("dash"),
                         (c.rlike(r"^\s*$").cast("int") if text_col else zero).alias("blank"))
 
     long = df.select(F.inline(F.array(*[flags(i, f) for i, f in enumerate(df.schema.fields)])))
-    return long.groupBy("position", "column_name").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("nul").cast("bigint").alias("nulls"),
+    named = df.sparkSession.createDataFrame([(i + 1, c, 0, 0, 0, 0) for i, c in enumerate(df.columns)], long.schema)
+    return long.union(named).groupBy("position", "column_name").agg(
+        F.sum("rows").alias("rows"), F.sum("nul").cast("bigint").alias("nulls"),
         F.coalesce(F.sum("dash"), zero).cast("bigint").alias("dashes"),
         F.coalesce(F.sum("blank"), zero).cast("bigint").alias("blanks")).orderBy("position")

@@ -28,14 +28,20 @@ def ingest_lines(lines: DataFrame, path: str) -> None:
     classified.write.mode("overwrite").partitionBy("kind").parquet(path)
 
 
+def _ingested(spark: SparkSession, path: str) -> DataFrame:
+    """The classified lines at ``path``, with their columns even if there are no lines."""
+    columns = lines_io.classify_lines(spark.createDataFrame([], "file_name string, line_no bigint, line string")).schema
+    return spark.read.schema(columns).parquet(path)
+
+
 def typed_table(spark: SparkSession, path: str) -> DataFrame:
     """Typed flow rows of an ingest written by ``ingest_lines``."""
-    return lines_io.typed_rows(spark.read.parquet(path))
+    return lines_io.typed_rows(_ingested(spark, path))
 
 
 def quarantine_table(spark: SparkSession, path: str) -> DataFrame:
     """Bad lines of an ingest written by ``ingest_lines``, with the reason they failed."""
-    return lines_io.quarantined(spark.read.parquet(path))
+    return lines_io.quarantined(_ingested(spark, path))
 
 
 def ingest_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:

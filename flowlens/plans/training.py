@@ -13,16 +13,15 @@ from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.classification import DecisionTreeClassificationModel, LogisticRegressionModel
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlens import schema
-from flowlens.operators import counting, evaluation, features, models, splitting
-from flowlens.operators.upsert import read_if_exists
-from flowlens.plans.flows import CLEAN_FLOWS_CTE, cleaned
+from flowlens.operators import counting, evaluation, features, model_store, models, splitting
+from flowlens.plans.flows import CLEAN_FLOWS_CTE, cleaned, raw_flows
 from flowlens.workspace import job_path, materialize
 
 CATEGORICAL = list(schema.CATEGORICAL_FEATURES)
@@ -42,8 +41,8 @@ def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Deal the rows evenly over the session's shuffle partitions, once, since a fit passes over them many times."""
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    """Deal the rows evenly, once, over partitions whose number follows their bytes, since a fit passes over them many times."""
+    return df.hint("rebalance")
 
 
 @contextmanager
@@ -111,8 +110,7 @@ def _category_vectors(flows: DataFrame) -> DataFrame:
 def categorical_slot_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categorical slots (at most 15 values) of the 24-feature vectors and their value numbering."""
     vectors = _category_vectors(cleaned(spark, data_dir)).select("features")
-    model = features.vector_indexer(15).fit(vectors)
-    rows = features.slot_maps(model, CATEGORY_FEATURES)
+    rows = [] if vectors.isEmpty() else features.slot_maps(features.vector_indexer(15).fit(vectors), CATEGORY_FEATURES)
     return spark.createDataFrame(rows, "slot int, feature string, value double, category int")
 
 
@@ -223,50 +221,62 @@ def naive_bayes_detector(spark: SparkSession, data_dir: str) -> DataFrame:
                                          classes=(0.0, 1.0))
 
 
-def _binary_paths(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    base = ("models", "binary_detector")
-    return {k: job_path(spark, data_dir, *base, k)
-            for k in ("encoding", "model", "predictions", "objective", "coefficients")}
+def _detector_base(spark: SparkSession, data_dir: str) -> str:
+    return job_path(spark, data_dir, "models", "binary_detector")
+
+
+def fit_detector(encoding: PipelineModel, data: DataFrame, run: str) -> LogisticRegressionModel:
+    """Fit the elastic-net detector on the train rows of ``data`` and save it to ``run`` with its encoding and tables."""
+    spark = data.sparkSession
+    model = models.logistic_elastic_net().fit(data.where(F.col("split") == "train"))
+    names = features.encoding_feature_names(encoding, CATEGORICAL, NUMERIC)
+    encoding.write().save(f"{run}/encoding")
+    model.write().save(f"{run}/model")
+    spark.createDataFrame(models.objective_rows(model), "iteration int, objective double").coalesce(1).write.parquet(f"{run}/objective")
+    spark.createDataFrame(models.coefficient_rows(model, names), "feature_index int, feature string, coefficient double") \
+        .coalesce(1).write.parquet(f"{run}/coefficients")
+    return model
 
 
 def binary_detector_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole binary job: clean, split, encode on train rows, fit the elastic-net detector,
-    evaluate on test rows; save encoding and model and write test predictions."""
-    paths = _binary_paths(spark, data_dir)
+    evaluate on test rows; save encoding, model and test predictions, and put them in use."""
+    base = _detector_base(spark, data_dir)
+    run, rows_seen = model_store.new_run(base), model_store.fingerprint(raw_flows(spark, data_dir))
     encoding, rows = encoded_rows(spark, data_dir)
     with persisted(rows) as data:
-        train = data.where(F.col("split") == "train")
-        model = models.logistic_elastic_net().fit(train)
+        model = fit_detector(encoding, data, run)
         r = binary_report(model, data)
         auc_train = evaluation.area_under_roc(
-            models.score_rows(model, train, keep=["label"]), "p_attack", "label").first()["auc"]
-    encoding.write().overwrite().save(paths["encoding"])
-    model.write().overwrite().save(paths["model"])
+            models.score_rows(model, data.where(F.col("split") == "train"), keep=["label"]), "p_attack", "label").first()["auc"]
     r["scored"].select("flow_id", F.col("p_attack").alias("probability"),
-                       F.col("prediction").cast("int").alias("prediction")
-                       ).write.mode("overwrite").parquet(paths["predictions"])
-    spark.createDataFrame(models.objective_rows(model), "iteration int, objective double") \
-        .coalesce(1).write.mode("overwrite").parquet(paths["objective"])
-    names = features.encoding_feature_names(encoding, CATEGORICAL, NUMERIC)
-    spark.createDataFrame(models.coefficient_rows(model, names), "feature_index int, feature string, coefficient double") \
-        .coalesce(1).write.mode("overwrite").parquet(paths["coefficients"])
+                       F.col("prediction").cast("int").alias("prediction")).write.parquet(f"{run}/predictions")
+    model_store.list_run(spark, base, run, rows_seen, in_use=True)
     return spark.createDataFrame(
         [(r["train_rows"], r["test_rows"], auc_train, r["auc"], r["accuracy"])],
         "train_rows bigint, test_rows bigint, auc_train double, auc_test double, accuracy_test double")
 
 
 def saved_detector(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, LogisticRegressionModel]:
-    """The saved encoding and detector; trains them first when none is saved yet."""
-    paths = _binary_paths(spark, data_dir)
-    if read_if_exists(spark, paths["coefficients"]) is None:  # written last
+    """The encoding and detector in use; trains them first when there is none."""
+    base = _detector_base(spark, data_dir)
+    if model_store.latest_run(spark, base) is None:
         binary_detector_training(spark, data_dir)
-    return PipelineModel.load(paths["encoding"]), LogisticRegressionModel.load(paths["model"])
+    run = model_store.latest_run(spark, base)
+    return PipelineModel.load(f"{run}/encoding"), LogisticRegressionModel.load(f"{run}/model")
 
 
 def _fitted_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table about the detector, fitted anew on the flows as they are now."""
-    binary_detector_training(spark, data_dir)
-    return spark.read.parquet(_binary_paths(spark, data_dir)[name])
+    """A table about the detector fitted on the flows as they are now; the one in use stays in use."""
+    base, rows_seen = _detector_base(spark, data_dir), model_store.fingerprint(raw_flows(spark, data_dir))
+    run = model_store.latest_run(spark, base, rows_seen)
+    if run is None:
+        run = model_store.new_run(base)
+        encoding, rows = encoded_rows(spark, data_dir)
+        with persisted(rows) as data:
+            fit_detector(encoding, data, run)
+        model_store.list_run(spark, base, run, rows_seen, in_use=False)
+    return spark.read.parquet(f"{run}/{name}")
 
 
 def coefficient_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -371,34 +381,38 @@ def category_encoding(flows: DataFrame) -> PipelineModel:
     ]).fit(flows)
 
 
-def _category_paths(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    return {k: job_path(spark, data_dir, "models", "category_tree", k)
-            for k in ("encoding", "tree", "predictions")}
-
+def fit_category_tree(spark: SparkSession, data_dir: str, in_use: bool) -> tuple[str, dict]:
+    """Fit label and slot indexes on all rows and a depth-5 tree on train rows; the run's folder and row counts.
 
-def attack_category_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole ten-class job: fit label and slot indexes on all rows, a depth-5 tree on train
-    rows, held-out accuracy; saves indexes and tree and writes test predictions."""
-    paths = _category_paths(spark, data_dir)
+    The run holds the indexes, the tree and every test row's true and predicted category with the leaf it reached.
+    """
+    base, rows_seen = job_path(spark, data_dir, "models", "category_tree"), model_store.fingerprint(raw_flows(spark, data_dir))
+    run = model_store.new_run(base)
     rows = spread(with_split(cleaned(spark, data_dir)))
     encoding = category_encoding(rows)
     data = encoding.transform(rows).select("flow_id", "split", "attack_cat", "class_label", "indexed")
-    tree = models.decision_tree(label="class_label", features="indexed", maxDepth=5)
+    tree = models.decision_tree(label="class_label", features="indexed", maxDepth=5, leafCol="leaf")
     with persisted(data) as d:
         model = tree.fit(d.where(F.col("split") == "train"))
-        labels = encoding.stages[0].labels
-        named = IndexToString(inputCol="prediction", outputCol="predicted_cat", labels=labels)
+        named = IndexToString(inputCol="prediction", outputCol="predicted_cat", labels=encoding.stages[0].labels)
         test = named.transform(model.transform(d.where(F.col("split") == "test")))
-        test.select("flow_id", F.col("attack_cat").alias("true_cat"), "predicted_cat") \
-            .write.mode("overwrite").parquet(paths["predictions"])
+        test.select("flow_id", F.col("attack_cat").alias("true_cat"), "predicted_cat", F.col("leaf").cast("int").alias("leaf_id")) \
+            .write.parquet(f"{run}/predictions")
         sides = d.groupBy().agg(F.count_if(F.col("split") == "train").alias("train_rows"),
                                 F.count_if(F.col("split") == "test").alias("test_rows")).first()
-    encoding.write().overwrite().save(paths["encoding"])
-    model.write().overwrite().save(paths["tree"])
-    preds = spark.read.parquet(paths["predictions"])
-    acc = evaluation.accuracy(preds, "predicted_cat", "true_cat").first()["accuracy"]
+    encoding.write().save(f"{run}/encoding")
+    model.write().save(f"{run}/tree")
+    model_store.list_run(spark, base, run, rows_seen, in_use)
+    return run, sides.asDict() | {"classes": len(encoding.stages[0].labels)}
+
+
+def attack_category_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole ten-class job: fit label and slot indexes on all rows, a depth-5 tree on train
+    rows, held-out accuracy; saves indexes, tree and test predictions, and puts them in use."""
+    run, sizes = fit_category_tree(spark, data_dir, in_use=True)
+    found = evaluation.accuracy(spark.read.parquet(f"{run}/predictions"), "predicted_cat", "true_cat").first()
     return spark.createDataFrame(
-        [(sides["train_rows"], sides["test_rows"], len(labels), acc, None if acc is None else 1.0 - acc)],
+        [(sizes["train_rows"], sizes["test_rows"], sizes["classes"], found["accuracy"], found["error"])],
         "train_rows bigint, test_rows bigint, classes int, accuracy double, test_error double")
 
 
@@ -422,35 +436,23 @@ def workflow_random_split_category_tree(spark: SparkSession, data_dir: str) -> D
 
 
 def tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per leaf of the saved ten-class tree: rule, depth, class, and test rows there.
+    """One row per leaf of the ten-class tree: rule, depth, class, and the test rows that reach it.
 
-    Each leaf's rule is evaluated as a column expression on the test rows, so every
-    test row is assigned by the rules themselves.
+    The tree is the one fitted on the flows as they are now, fitted anew if there is none.  The tree itself says
+    which leaf a row reaches, so every test row counts under exactly one rule.
     """
-    paths = _category_paths(spark, data_dir)
-    if read_if_exists(spark, f"{paths['tree']}/data") is None:
-        attack_category_training(spark, data_dir)
-    encoding = PipelineModel.load(paths["encoding"])
+    base = job_path(spark, data_dir, "models", "category_tree")
+    run = model_store.latest_run(spark, base, model_store.fingerprint(raw_flows(spark, data_dir)))
+    run = run or fit_category_tree(spark, data_dir, in_use=False)[0]
+    encoding, tree = PipelineModel.load(f"{run}/encoding"), DecisionTreeClassificationModel.load(f"{run}/tree")
     labels = encoding.stages[0].labels
-    indexer = encoding.stages[-1]
-    slot_values = {int(s): {int(c): float(v) for v, c in m.items()} for s, m in indexer.categoryMaps.items()}
-    leaves = models.tree_leaf_rules(models.tree_nodes(spark, paths["tree"]), CATEGORY_FEATURES, slot_values)
-    test = with_split(cleaned(spark, data_dir)).where(F.col("split") == "test")
-    values = {c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in CATEGORY_FEATURES}
-    leaf = F.lit(None).cast("int")
-    for lf in reversed(leaves):
-        leaf = F.when(models.condition_column(lf["conditions"], values), F.lit(lf["leaf_id"])).otherwise(leaf)
-    info = spark.createDataFrame(
-        [(lf["leaf_id"], lf["rule"], lf["depth"], labels[int(lf["prediction"])]) for lf in leaves],
+    slot_values = {int(s): {int(c): float(v) for v, c in m.items()} for s, m in encoding.stages[-1].categoryMaps.items()}
+    leaves = spark.createDataFrame(
+        [(i, rule, depth, labels[int(c)]) for i, (rule, depth, c) in enumerate(models.tree_leaf_rules(tree, CATEGORY_FEATURES, slot_values))],
         "leaf_id int, rule string, depth int, predicted string")
-    per_leaf = (test.select(leaf.alias("leaf_id"), "attack_cat")
-                .join(F.broadcast(info.select("leaf_id", "predicted")), "leaf_id")
-                .groupBy("leaf_id").agg(F.count(F.lit(1)).alias("test_rows"),
-                                        F.count_if(F.col("attack_cat") == F.col("predicted")).alias("correct")))
-    out = info.join(per_leaf, "leaf_id", "left")
-    return out.select("leaf_id", "rule", "depth", "predicted",
-                      F.coalesce("test_rows", F.lit(0)).alias("test_rows"),
-                      F.coalesce("correct", F.lit(0)).alias("correct"))
+    reached = spark.read.parquet(f"{run}/predictions").groupBy("leaf_id").agg(
+        F.count("*").alias("test_rows"), F.count_if(F.col("true_cat") == F.col("predicted_cat")).alias("correct"))
+    return leaves.join(reached, "leaf_id", "left").na.fill(0, ["test_rows", "correct"])
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

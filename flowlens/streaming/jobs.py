@@ -22,7 +22,7 @@ from flowlens import schema
 from flowlens.operators import cleaning, evaluation, upsert
 from flowlens.plans import detectors, ingest, training
 from flowlens.plans.detectors import BINARY_ACCURACY_SQL
-from flowlens.plans.flows import CLEAN_FLOWS_CTE, DEDUPE_FLOWS_SQL, raw_flows
+from flowlens.plans.flows import CLEAN_FLOWS_CTE, DEDUPE_FLOWS_SQL
 from flowlens.plans.ingest import INGEST_EXPORT_LINES_SQL, REVIEW_LABEL_UPSERT_SQL
 from flowlens.sources import export_lines as lines_io
 from flowlens.sources.tables import read_table
@@ -30,6 +30,7 @@ from flowlens.workspace import job_path
 
 # A flow reaching the collector more than this long after its last packet is late.
 LATE_AFTER_SECONDS = 3600
+WINDOW_SECONDS = 600
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
@@ -89,26 +90,23 @@ def late_condition() -> F.Column:
     return F.unix_micros(F.col("ingest_ts")) > (F.col("Ltime") + LATE_AFTER_SECONDS) * 1_000_000
 
 
-def run_windowed_attack_counts(flows: DataFrame, out: str, late_out: str, checkpoint: str,
-                               longest_flow: int = 3600, available_now: bool = True) -> None:
+def run_windowed_attack_counts(flows: DataFrame, out: str, late_out: str, checkpoint: str, available_now: bool = True) -> None:
     """Count on-time flows per 10-minute window of start time and cleaned category.
 
-    Windows are emitted (append mode) once the watermark on start time passes
-    their end, so each is written once, final.  Repeats of a flow are dropped
-    within the watermark.  Late rows go to ``late_out`` instead.  An on-time row arrives
-    at most an hour after its last packet, so batches in order of arrival lose no flow of
-    up to ``longest_flow`` seconds.
+    Each batch adds its own counts to ``out``, as a partition that a replay of the batch overwrites.  So counts are
+    published while the stream runs, and a flow of any length still counts in its window.  Repeats of
+    a flow_id are dropped by the query's state, across restarts.  Late rows go to ``late_out`` instead.
     """
-    rows = flows.withColumn("start", F.timestamp_seconds(F.col("Stime")))
-    on_time = (rows.where(~late_condition()).withWatermark("start", f"{LATE_AFTER_SECONDS + longest_flow} seconds")
-               .dropDuplicates(["flow_id", "start"]))
-    counts = (cleaning.clean_text(on_time, ["attack_cat"])
-              .groupBy(F.window("start", "10 minutes").alias("window"), "attack_cat")
-              .agg(F.count(F.lit(1)).alias("flows")))
-    late = cleaning.clean_flows(rows.where(late_condition()))
+    def count(batch: DataFrame, batch_id: int) -> None:
+        start = F.timestamp_seconds(F.col("Stime") - F.pmod(F.col("Stime"), F.lit(WINDOW_SECONDS)))
+        counts = cleaning.clean_text(batch, ["attack_cat"]).groupBy(start.alias("window_start"), "attack_cat").agg(F.count("*").alias("flows"))
+        (counts.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(out))
+
+    on_time = flows.where(~late_condition()).select("flow_id", "Stime", "attack_cat").dropDuplicates(["flow_id"])
+    late = cleaning.clean_flows(flows.where(late_condition()))
     queries = [
-        _start(counts.writeStream.format("parquet").option("path", out)
-               .option("checkpointLocation", f"{checkpoint}/counts").outputMode("append"), available_now),
+        _start(on_time.writeStream.foreachBatch(count).option("checkpointLocation", f"{checkpoint}/counts"), available_now),
         _start(late.writeStream.format("parquet").option("path", late_out)
                .option("checkpointLocation", f"{checkpoint}/late").outputMode("append"), available_now),
     ]
@@ -117,37 +115,20 @@ def run_windowed_attack_counts(flows: DataFrame, out: str, late_out: str, checkp
             _finish(q)
 
 
-def open_window_counts(spark: SparkSession, checkpoint: str) -> DataFrame | None:
-    """Windows still held in the count query's state (not yet closed by the watermark)."""
-    operators = spark.read.format("state-metadata").load(f"{checkpoint}/counts").where("operatorName = 'stateStoreSave'")
-    found = operators.select("operatorId").distinct().collect()
-    if not found:
-        return None
-    state = spark.read.format("statestore").option("operatorId", found[0][0]).load(f"{checkpoint}/counts")
-    return state.select(F.col("key.window").alias("window"), F.col("key.attack_cat").alias("attack_cat"),
-                        F.col("value.count").alias("flows"))
-
-
-def windowed_counts_table(spark: SparkSession, out: str, checkpoint: str) -> DataFrame:
-    """Final counts: windows emitted as closed plus windows still open in state."""
-    emitted = upsert.read_if_exists(spark, out)
-    parts = [p for p in (emitted, open_window_counts(spark, checkpoint)) if p is not None]
-    if not parts:
+def windowed_counts_table(spark: SparkSession, out: str) -> DataFrame:
+    """Counts per window and category over all batches so far."""
+    counts = upsert.read_if_exists(spark, out)
+    if counts is None:
         return spark.createDataFrame([], "window_start timestamp, attack_cat string, flows bigint")
-    allw = parts[0]
-    for p in parts[1:]:
-        allw = allw.unionByName(p)
-    return allw.select(F.col("window.start").alias("window_start"), "attack_cat", "flows")
+    return counts.groupBy("window_start", "attack_cat").agg(F.sum("flows").alias("flows"))
 
 
 def stream_windowed_attack_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming per-window attack counts of on-time flows; late rows written aside."""
     out = job_path(spark, data_dir, "stream", "window_counts")
-    checkpoint = job_path(spark, data_dir, "stream", "checkpoints", "window_counts")
-    longest = raw_flows(spark, data_dir).agg(F.max(F.col("Ltime") - F.col("Stime"))).first()[0]
-    run_windowed_attack_counts(read_stream(spark, data_dir, "flow_records", files_per_batch=0), out,
-                               job_path(spark, data_dir, "stream", "late_flows"), checkpoint, max(longest or 0, 0))
-    return windowed_counts_table(spark, out, checkpoint)
+    run_windowed_attack_counts(read_stream(spark, data_dir, "flow_records"), out, job_path(spark, data_dir, "stream", "late_flows"),
+                               job_path(spark, data_dir, "stream", "checkpoints", "window_counts"))
+    return windowed_counts_table(spark, out)
 
 
 # ---------------------------------------------------------------- review upsert

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from flowlens.functions import text
 from flowlens.operators import features, models, profiling
+from flowlens.plans import flows, ingest, profile, training
+from flowlens.sources.tables import read_table
 
 
 def test_density_of_a_constant_column_is_null(spark):
@@ -53,3 +55,14 @@ def test_statistics_of_an_empty_table_keep_their_rows(spark):
     assert [(r["column_name"], r["n"], r["mean"]) for r in profiling.describe_columns(empty, ["a", "b"]).collect()] == [("a", 0, None), ("b", 0, None)]
     assert [(r["n"], r["skewness"]) for r in profiling.shape_moments(empty, ["a"]).collect()] == [(0, None)]
     assert [tuple(r) for r in profiling.pair_covariance(empty, [("a", "b")]).collect()] == [("a", "b", 0, None)]
+
+
+def test_jobs_on_empty_tables_keep_their_rows_and_columns(spark, sf0001, scratch):
+    for name in ("flow_records", "export_lines"):
+        read_table(spark, sf0001, name).limit(0).write.parquet(f"{scratch}/{name}.parquet")
+    assert [tuple(r) for r in profile.box_plot_stats(spark, scratch).collect()] == [(0, *[None] * 7)]
+    cells = flows.null_sentinel_profile(spark, scratch).collect()
+    assert len(cells) == 52 and {tuple(r)[2:] for r in cells} == {(0, 0, 0, 0)}
+    assert training.categorical_slot_maps(spark, scratch).count() == 0
+    lines = ingest.ingest_export_lines(spark, scratch)
+    assert lines.count() == 0 and lines.columns == ingest.ingest_export_lines(spark, sf0001).columns

@@ -5,12 +5,12 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from flowlens.operators import models
 from flowlens.plans import training
+from flowlens.sources.tables import read_table
 from flowlens.streaming import jobs
 
 
@@ -57,7 +57,6 @@ def test_score_flows_uses_saved_model(spark, sf001, trained):
     assert bad.count() == 0
     per_flow = scored.groupBy("flow_id").agg(F.countDistinct("p_attack").alias("k"))
     assert per_flow.where("k > 1").count() == 0
-    assert LogisticRegressionModel.load(training._binary_paths(spark, sf001)["model"]) is not None
 
 
 @pytest.mark.parametrize("job", ["decision_tree_detector", "random_forest_detector", "logistic_ridge_detector"])
@@ -110,3 +109,35 @@ def test_streamed_scores_equal_batch_scores(spark, sf001, trained):
     streamed = {r.flow_id: r.p_attack for r in jobs.stream_flow_scoring(spark, sf001).collect()}
     assert set(streamed) == set(batch)
     assert all(abs(streamed[k] - batch[k]) <= 1e-9 for k in streamed)
+
+
+def test_tree_rules_follow_new_flows(spark, sf0001, scratch):
+    flows = read_table(spark, sf0001, "flow_records")
+    flows.where("flow_id % 3 = 0").write.parquet(f"{scratch}/flow_records.parquet")
+    training.attack_category_training(spark, scratch)
+    flows.where("flow_id % 3 > 0").write.mode("append").parquet(f"{scratch}/flow_records.parquet")
+    rules = training.tree_rules(spark, scratch).collect()
+    whole = training.attack_category_training(spark, scratch).first()
+    assert sum(r.test_rows for r in rules) == whole.test_rows
+    assert sum(r.correct for r in rules) / whole.test_rows == pytest.approx(whole.accuracy)
+    test = training.with_split(training.cleaned(spark, scratch)).where("split = 'test'").na.fill(0)
+    for r in rules:  # the rule's text finds the same rows
+        assert test.where(r.rule).count() == r.test_rows
+
+
+def test_reports_and_broken_runs_leave_the_saved_detector(spark, sf0001, scratch, monkeypatch):
+    flows = read_table(spark, sf0001, "flow_records")
+    flows.where("flow_id % 2 = 0").write.parquet(f"{scratch}/flow_records.parquet")
+    training.binary_detector_training(spark, scratch)
+    before = training.saved_detector(spark, scratch)[1].uid
+    flows.where("flow_id % 2 = 1").write.mode("append").parquet(f"{scratch}/flow_records.parquet")
+    assert training.coefficient_table(spark, scratch).count() > 40
+    assert training.saved_detector(spark, scratch)[1].uid == before
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(training, "binary_report", stop)
+    with pytest.raises(RuntimeError):
+        training.binary_detector_training(spark, scratch)
+    assert training.saved_detector(spark, scratch)[1].uid == before

@@ -92,7 +92,7 @@ def test_windowed_counts_equal_batch_counts(spark, sf0001, scratch):
     _land(slices[1], landing, "p1")
     _land(slices[2], landing, "p2")
     jobs.run_windowed_attack_counts(_stream(spark, landing, raw.schema), out, late, ck)
-    got = jobs.windowed_counts_table(spark, out, ck)
+    got = jobs.windowed_counts_table(spark, out)
     on_time = raw.where(~jobs.late_condition()).dropDuplicates(["flow_id"])
     expected = cleaning.clean_text(on_time).groupBy(
         F.timestamp_seconds(F.col("Stime") - F.pmod("Stime", F.lit(600))).alias("w"), "attack_cat").count()
@@ -125,13 +125,14 @@ def test_incremental_ingest_keeps_files_that_span_batches(spark, sf0001, scratch
     assert _rows(jobs.incremental_table(spark, out)) == _rows(ingest.typed_table(spark, f"{scratch}/batch"))
 
 
-def test_windowed_counts_of_shuffled_files_and_long_flows(spark, sf0001, scratch):
+def test_long_flows_count_after_a_restart(spark, sf0001, scratch):
     raw = read_table(spark, sf0001, "flow_records").limit(400)
-    longer = raw.withColumn("Stime", F.when(F.col("flow_id") % 5 == 0, F.col("Stime") - 10_800).otherwise(F.col("Stime")))
-    longer.repartition(3).write.parquet(f"{scratch}/flow_records.parquet")
-    stored = read_table(spark, scratch, "flow_records")
+    early, long = raw.where("flow_id % 5 > 0"), raw.where("flow_id % 5 = 0").withColumn("Stime", F.col("Stime") - 21_600)
+    early.write.parquet(f"{scratch}/flow_records.parquet")
+    jobs.stream_windowed_attack_counts(spark, scratch)
+    long.write.mode("append").parquet(f"{scratch}/flow_records.parquet")
     got = jobs.stream_windowed_attack_counts(spark, scratch)
-    on_time = stored.where(~jobs.late_condition()).dropDuplicates(["flow_id"])
+    on_time = early.union(long).where(~jobs.late_condition()).dropDuplicates(["flow_id"])
     expected = cleaning.clean_text(on_time).groupBy(
         F.timestamp_seconds(F.col("Stime") - F.pmod("Stime", F.lit(600))).alias("w"), "attack_cat").count()
     assert _rows(got) == _rows(expected)
