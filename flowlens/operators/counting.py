@@ -7,6 +7,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowlens.workspace import materialize
+
 
 def row_count(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Rows per group of ``by`` (one total row when ``by`` is empty), as ``rows``."""
@@ -55,3 +57,15 @@ def top_k_per_group(df: DataFrame, keys: Iterable[str], k: int, order: Sequence[
 def preview_rows(df: DataFrame, n: int, order_by: Sequence[str] | None = None) -> DataFrame:
     """The first ``n`` rows; in a repeatable order when ``order_by`` is given."""
     return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
+def with_position(df: DataFrame, *order: str) -> DataFrame:
+    """``df`` with each row's ``position`` (0, 1, ...) in ascending ``order``.
+
+    Rows are put into ranges of the order and numbered within each, so no task sorts them all.
+    """
+    ranges = materialize(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = ranges.groupBy("_range").count().select("_range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order)) - 1 + F.col("_before")
+    return ranges.join(before, "_range").withColumn("position", place).drop("_range", "_before")

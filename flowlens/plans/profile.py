@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens import schema
-from flowlens.operators import profiling
+from flowlens.operators import profiling, projection
 from flowlens.plans.flows import CLEAN_FLOWS_CTE, cleaned
+from flowlens.sources.tables import read_table
 from flowlens.workspace import job_path, materialize
 
 B = list(schema.NUMERIC_MODEL_COLUMNS)
@@ -94,6 +97,21 @@ def chi_square_independence(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.chi_square_test(cleaned(spark, data_dir), "is_ftp_login", "ct_ftp_cmd")
 
 
+def discovered_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation and range of every numeric column that the five input tables have, whatever these are."""
+    found = []
+    for table in ("flow_records", "export_lines", "feature_catalog", "detector_scores", "label_reviews"):
+        rows = read_table(spark, data_dir, table)
+        numeric = projection.select_numeric(rows)
+        if not numeric.columns:
+            continue
+        places = [(f"c{i}", table, rows.columns.index(c) + 1, c) for i, c in enumerate(numeric.columns)]
+        stats = profiling.describe_columns(projection.rename_positional(numeric, [p[0] for p in places]), [p[0] for p in places])
+        named = spark.createDataFrame(places, "place string, table_name string, position int, column_name string")
+        found.append(named.join(stats.withColumnRenamed("column_name", "place"), "place").drop("place"))
+    return reduce(DataFrame.union, found)
+
+
 def flow_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole profiling job: per-column statistics and shape of set B, plus side tables.
 

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from flowlens.plans import detectors, flows, ingest, profile, training
+from flowlens.plans import detectors, flows, hosts, ingest, profile, training
 from flowlens.streaming import jobs as streams
 from tests.compare import assert_same_rows, duckdb_rows
 
-MODULES = (flows, profile, detectors, training, ingest, streams)
+MODULES = (flows, hosts, profile, detectors, training, ingest, streams)
 
 
 def _cases():
