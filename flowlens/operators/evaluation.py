@@ -38,6 +38,19 @@ def score_counts(df: DataFrame, score: str, label: str, keys: Sequence[str] = ()
             .agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg")))
 
 
+def binned_scores(df: DataFrame, score: str, keys: Sequence[str], bins: int) -> DataFrame:
+    """``df`` with each score lowered to the nearest of at most ``bins`` thresholds of its group.
+
+    The thresholds are scores that stand for about equally many rows, from one mergeable sketch per group.  How many
+    rows reach a threshold does not change, so a curve over them consists of points of the exact one.
+    """
+    shares = F.array(*[F.lit(i / bins) for i in range(bins)])
+    value = F.col(score).cast("double")
+    edges = df.groupBy(*keys).agg(F.array_distinct(F.concat(F.array(F.min(value)), F.percentile_approx(value, shares, 20 * bins))).alias("_edges"))
+    lower = F.array_max(F.filter("_edges", lambda edge: edge <= value))
+    return attach_small(df, edges, keys).withColumn(score, lower).drop("_edges")
+
+
 def cumulative_counts(counts: DataFrame, keys: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
     """Add running totals over scores >= each score: cum_pos, cum_neg and point (1, 2, ...).
 
@@ -79,9 +92,13 @@ def _totals(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.count(F.lit(1)).alias("m"))
 
 
-def roc_curve(df: DataFrame, score: str, label: str, keys: Sequence[str] = ()) -> DataFrame:
-    """ROC points per group: (0, 0), one point per distinct score descending, then (1, 1)."""
+def roc_curve(df: DataFrame, score: str, label: str, keys: Sequence[str] = (), bins: int | None = None) -> DataFrame:
+    """ROC points per group: (0, 0), one point per distinct score descending, then (1, 1).
+
+    ``bins`` bounds the points between the two; each is a point of the exact curve.
+    """
     keys = list(keys)
+    df = binned_scores(df, score, keys, bins) if bins else df
     counts = materialize(score_counts(df, score, label, keys))
     cum = cumulative_counts(counts, keys)
     totals = _totals(counts, keys)
@@ -97,9 +114,13 @@ def roc_curve(df: DataFrame, score: str, label: str, keys: Sequence[str] = ()) -
     return start.unionByName(mid).unionByName(end)
 
 
-def pr_curve(df: DataFrame, score: str, label: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Precision-recall points per group; point 0 has recall 0 and the first point's precision."""
+def pr_curve(df: DataFrame, score: str, label: str, keys: Sequence[str] = (), bins: int | None = None) -> DataFrame:
+    """Precision-recall points per group; point 0 has recall 0 and the first point's precision.
+
+    ``bins`` bounds the other points; each is a point of the exact curve.
+    """
     keys = list(keys)
+    df = binned_scores(df, score, keys, bins) if bins else df
     counts = materialize(score_counts(df, score, label, keys))
     cum = cumulative_counts(counts, keys)
     pts = attach_small(cum, _totals(counts, keys), keys)

@@ -13,21 +13,25 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import (OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler,
                                 VectorIndexer, VectorIndexerModel)
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowlens.operators.counting import with_position
+from flowlens.workspace import materialize
+
 
 def frequency_index(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Index 0..k-1 of every value of each column: most rows first, ties by value.
 
-    One unpivoted grouped count over all columns; the window that numbers the
-    values runs over the small table of distinct values only.
+    One unpivoted grouped count over all columns.  The distinct values are numbered in ranges of their order, so a
+    column of very many values is not left to one task.
     """
     stacked = df.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols])))
     counts = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
-    order = Window.partitionBy("column_name").orderBy(F.col("rows").desc(), F.col("value").asc())
-    return counts.withColumn("index", (F.row_number().over(order) - 1).cast("int"))
+    placed = materialize(with_position(counts.withColumn("_fewer", -F.col("rows")), "column_name", "_fewer", "value"))
+    first = placed.groupBy("column_name").agg(F.min("position").alias("_first"))
+    return placed.join(first, "column_name").select("column_name", "value", "rows", (F.col("position") - F.col("_first")).cast("int").alias("index"))
 
 
 def string_indexer(cols: Sequence[str], handle_invalid: str = "error") -> StringIndexer:

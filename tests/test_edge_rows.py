@@ -7,7 +7,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from flowlens.functions import text
-from flowlens.operators import features, models, profiling
+from flowlens.operators import evaluation, features, models, profiling
 from flowlens.plans import flows, ingest, profile, training
 from flowlens.sources.tables import read_table
 
@@ -66,3 +66,15 @@ def test_jobs_on_empty_tables_keep_their_rows_and_columns(spark, sf0001, scratch
     assert training.categorical_slot_maps(spark, scratch).count() == 0
     lines = ingest.ingest_export_lines(spark, scratch)
     assert lines.count() == 0 and lines.columns == ingest.ingest_export_lines(spark, sf0001).columns
+
+
+def test_binned_curves_hold_points_of_the_exact_ones(spark):
+    scores = spark.range(20_000).select(F.pmod("id", F.lit(2)).alias("g"), (F.rand(3) * F.rand(4)).alias("p"), (F.rand(5) < 0.3).cast("int").alias("y"))
+    scores = scores.withColumn("p", F.when(F.col("p") > 0.5, 0.5).otherwise(F.col("p"))).cache()
+    for curve, x, y in ((evaluation.roc_curve, "fpr", "tpr"), (evaluation.pr_curve, "recall", "precision")):
+        exact = {(r["g"], r["threshold"]): (r[x], r[y]) for r in curve(scores, "p", "y", ["g"]).collect()}
+        few = [r for r in curve(scores, "p", "y", ["g"], bins=50).collect() if r["threshold"] is not None]
+        assert len(few) <= 2 * 51 and all(exact[r["g"], r["threshold"]] == (r[x], r[y]) for r in few)
+        for g in (0, 1):
+            along = sorted(r[x] for r in few if r["g"] == g)
+            assert max(b - a for a, b in zip(along, along[1:])) < 0.05
