@@ -1,14 +1,15 @@
 """Frequent phrases and how firmly their words belong together, by Toivonen's sampling method.
 
 A sample proposes phrases.  One pass over all texts counts the proposed phrases and their negative border: those
-not proposed whose parts all are.  If none of the border is frequent, nothing was missed.  Otherwise a
-further pass counts what the missed phrases may extend to.
+not proposed whose parts all are.  If none of the border is frequent, nothing was missed.  Otherwise an expansion
+pass counts the missed ones with all that they may be part of.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -19,82 +20,81 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from flowlens.llm.shingles import PLACES, mixed
-from flowlens.llm.texts import PART_ROWS, read_documents, with_text_columns
+from flowlens.llm.texts import PART_ROWS, read_documents
 from flowlens.workspace import materialize
 
 #: Words of the longest phrase.
 LONGEST = 5
 #: Share of the documents that propose phrases.
 SAMPLE = 1 / 16
-#: Bits of a phrase filter for each phrase in it, and at most.
+#: Bits of the code that stands for a phrase of the border.  Two phrases with one code only make both be counted again.
+CODE_BITS = 40
+#: Bits of a filter for each phrase in it, and at most.
 PHRASE_BITS, FILTER_BITS = 16, 1 << 30
 #: Bytes of text that a task counts at a time.
-PART_BYTES = 3 << 20
+PART_BYTES = 2 << 20
+#: Rows of one batch of counts.
+BATCH_ROWS = 50_000
 #: A-Z in lower case, tabs as spaces, and marks that end a piece of text as line ends.
 PLAIN = bytes(b + 32 if 65 <= b <= 90 else 32 if b == 9 else 10 if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
-#: Columns of counted phrases.
-COUNTED = "lang string, phrase string, n long"
+#: Columns of counted phrases; one of the border has a code in place of its words.
+COUNTED = "lang string, phrase string, code long, n long"
+
+#: Sets of phrases as bitmaps of bounded size.  They may hold others too, which only makes more be counted.
+Filters = tuple[np.ndarray, ...]
 
 
 def run_codes(words: list[bytes]) -> Iterator[np.ndarray]:
-    """64-bit codes of the runs of 1, 2, ... words from each word on."""
+    """Codes of the runs of 1, 2, ... words from each word on."""
     codes = mixed(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)))
     total = np.zeros(len(words), np.uint64)
     for width, place in enumerate(PLACES[:min(LONGEST, len(words))]):
         total = total[:len(words) - width] + codes[width:] * place
-        yield mixed(total + np.uint64(width))
-
-
-class PhraseFilter:
-    """A set of phrases as a bitmap of bounded size.  It may hold others too, which only makes more be counted."""
-
-    def __init__(self, bits: np.ndarray) -> None:
-        self.bits = bits
-
-    @classmethod
-    def of(cls, phrases: DataFrame) -> PhraseFilter:
-        """The filter of a table's ``phrase`` column, put together by Spark."""
-        size = 1 << 15
-        while size < min(FILTER_BITS, PHRASE_BITS * phrases.count()):
-            size *= 2
-
-        def places(texts):
-            return [[int([*run_codes(t.encode().split(b" "))][-1][0]) % size + 1 for t in texts]]
-
-        marked = with_text_columns(phrases, places, "place long", "phrase", carry=[])
-        parts = marked.groupBy(F.bitmap_bucket_number("place").alias("part")).agg(
-            F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
-        bits = np.zeros(size >> 3, np.uint8)
-        for part, content in ((r["part"] - 1, r["bits"]) for r in parts.collect()):  # 4 kB each, at most 128 MB
-            bits[part << 12:(part + 1) << 12] = np.frombuffer(bytes(content), np.uint8)
-        return cls(bits)
-
-    def has(self, codes: np.ndarray) -> np.ndarray:
-        """Whether each code is in the filter."""
-        place = codes & np.uint64(8 * len(self.bits) - 1)
-        return (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-
-
-def counted_runs(words: list[bytes], piece: np.ndarray, proposed: PhraseFilter | None,
-                 missed: PhraseFilter | None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Runs to count, as (words in a run, first words, codes).
-
-    Without ``missed``: all single words, and runs whose two largest parts are proposed.  With it: runs that
-    this left out, but whose parts are proposed, missed, or left out as well.
+        yield mixed(total + np.uint64(width)) >> np.uint64(64 - CODE_BITS)
+
+
+def code_filter(phrases: DataFrame) -> np.ndarray:
+    """The bitmap of a table's ``code`` column, put together by Spark."""
+    size = 1 << 15
+    while size < min(FILTER_BITS, PHRASE_BITS * phrases.count()):
+        size *= 2
+    place = F.col("code") % size + 1
+    parts = phrases.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    bits = np.zeros(size >> 3, np.uint8)
+    for part, content in ((r["part"] - 1, r["bits"]) for r in parts.collect()):  # 4 kB each, at most 128 MB
+        bits[part << 12:(part + 1) << 12] = np.frombuffer(bytes(content), np.uint8)
+    return bits
+
+
+def held_by(filters: Filters, codes: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """Which of the codes marked in ``among`` are in any of the filters."""
+    held = np.zeros(len(codes), bool)
+    at = np.flatnonzero(among)
+    for bits in filters:
+        place = codes[at] & np.uint64(8 * len(bits) - 1)
+        held[at] |= (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+    return held
+
+
+def runs_to_count(words: list[bytes], piece: np.ndarray, proposed: Filters, counted: Filters | None,
+                  expand: bool) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For runs of 1, 2, ... words: their length, their codes, which are proposed, and which form the border.
+
+    A run is in the border if both parts that are one word shorter are proposed, but not the run itself.  What an
+    earlier pass with the filters ``counted`` picked is left out.  ``expand`` treats the border as proposed, so
+    that it has none.
     """
-    known = hopeful = np.ones(len(words) + 1, bool)  # whether the runs one word shorter are proposed; may be frequent
+    known = np.ones(len(words) + 1, bool)
+    before = np.full(len(words) + 1, counted is not None)
     for width, codes in enumerate(run_codes(words), start=1):
-        within = piece[:len(codes)] == piece[width - 1:]
-        before = within & known[:len(codes)] & known[1:len(codes) + 1]
-        able = within & hopeful[:len(codes)] & hopeful[1:len(codes) + 1]
-        at = np.flatnonzero(before if missed is None else able & ~before)
-        yield width, at, codes[at]
-        known, hopeful = np.zeros(len(codes), bool), able & ~before
-        old = np.flatnonzero(before)
-        if proposed is not None:
-            known[old] = proposed.has(codes[old])
-        if missed is not None:
-            hopeful[old] = known[old] | missed.has(codes[old])
+        n = len(codes)
+        able = (piece[:n] == piece[width - 1:]) & known[:n] & known[1:n + 1]
+        seen = able & before[:n] & before[1:n + 1]
+        known, before = held_by(proposed, codes, able), held_by(counted or (), codes, seen)
+        border = able & ~known & ~seen
+        if expand:
+            known, border = known | border, np.zeros(n, bool)
+        yield width, codes, np.flatnonzero(known & ~before), np.flatnonzero(border)
 
 
 def parts_of(text: bytes) -> Iterator[bytes]:
@@ -106,16 +106,15 @@ def parts_of(text: bytes) -> Iterator[bytes]:
     yield text[first:]
 
 
-def count_phrases(docs: DataFrame, proposed: PhraseFilter | None = None, missed: PhraseFilter | None = None) -> DataFrame:
-    """Occurrences of the runs that ``counted_runs`` picks in texts (lang, text): lang, phrase, n.
+def count_phrases(docs: DataFrame, support: int, proposed: Filters, counted: Filters | None = None, expand: bool = False) -> DataFrame:
+    """Frequent ones among the runs that ``runs_to_count`` picks in texts (lang, text): lang, phrase, code, n.
 
-    The empty phrase counts all words of a language.  Long texts are cut into parts between pieces, so a task's
-    memory does not grow with a text.
+    The empty phrase counts all words of a language, in the first pass.  Long texts are cut into parts between
+    pieces, so a task's memory does not grow with a text.
     """
-    sc = docs.sparkSession.sparkContext
-    filters = sc.broadcast((proposed, missed))  # at most 128 MB each
+    filters = docs.sparkSession.sparkContext.broadcast((proposed, counted, expand))  # at most 128 MB a filter
 
-    def count(lang: str, parts: list[bytes]) -> pa.RecordBatch:
+    def count(lang: str, parts: list[bytes]) -> Iterator[pa.RecordBatch]:
         pieces = [piece.split() for piece in b"\n".join(parts).split(b"\n")]
         piece = np.repeat(np.arange(len(pieces)), [len(p) for p in pieces])
         words = list(chain.from_iterable(pieces))
@@ -124,14 +123,21 @@ def count_phrases(docs: DataFrame, proposed: PhraseFilter | None = None, missed:
         ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
         starts = np.concatenate([[0], ends[:-1] + 1]) if words else ends
         phrases, counts = ([b""], [np.array([len(words)])]) if filters.value[1] is None else ([], [np.zeros(0, np.int64)])
-        for width, at, codes in counted_runs(words, piece, *filters.value):
-            _, first, n = np.unique(codes, return_index=True, return_counts=True)
-            first = at[first]
+        border, border_counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for width, codes, named, outside in runs_to_count(words, piece, *filters.value):
+            _, first, n = np.unique(codes[named], return_index=True, return_counts=True)
+            first = named[first]
             phrases += [content[s:e] for s, e in zip(starts[first].tolist(), ends[first + width - 1].tolist(), strict=True)]
             counts.append(n)
-        texts = pa.array(phrases, pa.binary()).cast(pa.string())
-        return pa.RecordBatch.from_arrays([pa.array([lang] * len(texts), pa.string()), texts, pa.array(np.concatenate(counts))],
-                                          ["lang", "phrase", "n"])
+            for column, values in zip((border, border_counts), np.unique(codes[outside], return_counts=True), strict=True):
+                column.append(values)
+        codes = np.concatenate(border).astype(np.int64)
+        texts = pa.concat_arrays([pa.array(phrases, pa.binary()).cast(pa.string()), pa.nulls(len(codes), pa.string())])
+        counted = pa.RecordBatch.from_arrays([
+            pa.array([lang] * len(texts), pa.string()), texts, pa.concat_arrays([pa.nulls(len(phrases), pa.int64()), pa.array(codes)]),
+            pa.array(np.concatenate(counts + border_counts))], ["lang", "phrase", "code", "n"])
+        for first in range(0, len(texts), BATCH_ROWS):
+            yield counted.slice(first, BATCH_ROWS)
 
     def run(batches):
         waiting: dict[str, list[bytes]] = {}
@@ -140,38 +146,45 @@ def count_phrases(docs: DataFrame, proposed: PhraseFilter | None = None, missed:
                 for part in parts_of(text.encode().translate(PLAIN)):
                     waiting.setdefault(lang, []).append(part)
                     if len(part) >= PART_BYTES:
-                        yield count(lang, waiting.pop(lang))
+                        yield from count(lang, waiting.pop(lang))
             held = {lang: sum(map(len, parts)) for lang, parts in waiting.items()}
             while sum(held.values()) > PART_BYTES:
                 largest = max(held, key=held.get)
                 del held[largest]
-                yield count(largest, waiting.pop(largest))
+                yield from count(largest, waiting.pop(largest))
         for lang, parts in waiting.items():
-            yield count(lang, parts)
+            yield from count(lang, parts)
+
+    sums = docs.select("lang", "text").mapInArrow(run, COUNTED).groupBy("lang", "phrase", "code").agg(F.sum("n").alias("n"))
+    return materialize(sums.where((F.col("n") >= support) | (F.col("phrase") == "")))
+
 
-    return docs.select("lang", "text").mapInArrow(run, COUNTED).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+def propose_phrases(sample: DataFrame, support: int) -> Filters:
+    """Phrases that occur ``support`` times in a sample, found by growing the border one word at a time."""
+    levels, found = (), []
+    for _ in range(LONGEST):
+        border = count_phrases(sample, support, levels, levels[:-1] if levels else None).where("code is not null")
+        if border.isEmpty():
+            break
+        found.append(border)
+        levels = (*levels, code_filter(border))
+    return (code_filter(reduce(DataFrame.union, found)),) if found else ()
 
 
-def frequent_phrases(docs: DataFrame, support: int, proposed: PhraseFilter | None = None) -> DataFrame:
-    """All phrases of up to five words with ``support`` occurrences in a language: lang, phrase, n, exact.
+def frequent_phrases(docs: DataFrame, support: int, proposed: Filters = ()) -> DataFrame:
+    """All phrases of up to five words with ``support`` occurrences in a language: lang, phrase, n.
 
-    The first pass counts all words, and the proposed phrases with their border.  A second one follows only if
-    that finds frequent phrases which were not proposed.  It counts everything these may be part of, so a
-    third is never needed.
+    The first pass counts the proposed phrases by their words, and the border by codes alone.  Only if a code of the
+    border is frequent, a second one counts the phrases behind such codes and everything these may be part of, so
+    a third is never needed.
     """
-    found = materialize(count_phrases(docs, proposed).where((F.col("n") >= support) | (F.col("phrase") == "")))
-    phrases = found.where("phrase <> ''").select("phrase").distinct()
-    if proposed is not None:
-        def unknown(texts):
-            codes = np.array([[*run_codes(t.encode().split(b" "))][-1][0] for t in texts], np.uint64)
-            return [~proposed.has(codes)]
-
-        phrases = with_text_columns(phrases, unknown, "missed boolean", "phrase").where("missed").select("phrase")
-    phrases = materialize(phrases)
-    if phrases.isEmpty():
+    counts = count_phrases(docs, support, proposed)
+    found = counts.where("phrase is not null").select("lang", "phrase", "n")
+    missed = counts.where("phrase is null")
+    if missed.isEmpty():
         return found
-    more = count_phrases(docs, proposed, PhraseFilter.of(phrases)).where(F.col("n") >= support)
-    return found.union(materialize(more))
+    more = count_phrases(docs, support, (*proposed, code_filter(missed)), proposed, expand=True)
+    return found.union(more.select("lang", "phrase", "n"))
 
 
 def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", support: int = 100, best: int = 2000) -> DataFrame:
@@ -183,8 +196,7 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", suppor
     texts hold no phrases.  Repeated rows count as often as they occur.
     """
     texts = docs.select(F.coalesce(F.col(f"`{lang}`"), F.lit("und")).alias("lang"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
-    hints = frequent_phrases(texts.sample(SAMPLE, seed=1), max(2, math.ceil(support * SAMPLE / 2)))
-    proposed = PhraseFilter.of(materialize(hints.where("phrase <> ''").select("phrase").distinct()))
+    proposed = propose_phrases(materialize(texts.sample(SAMPLE, seed=1)), max(2, math.ceil(support * SAMPLE / 2)))
     counts = frequent_phrases(texts, support, proposed)
     words = counts.where("phrase = ''").select("lang", F.col("n").alias("words"))
 
