@@ -1,62 +1,22 @@
-"""Licence notices in texts, found through their rarest words and the places of these."""
+"""Licence notices in texts, found through each text's own rarest licence words and their places."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlens.llm.license_notices import FAMILIES, NOTICES, Notice
 from flowlens.llm.texts import read_documents, whole_text
 
-
-@dataclass(frozen=True)
-class Notice:
-    """A licence's usual notice, with the phrase in it that a text must hold word for word."""
-
-    label: str
-    text: str
-    phrase: str
-
-    @property
-    def words(self) -> list[str]:
-        return self.text.split()
-
-    @property
-    def phrase_words(self) -> list[str]:
-        return self.phrase.split()
-
-    @property
-    def phrase_at(self) -> int:
-        """Word of the notice at which the phrase begins."""
-        n = len(self.phrase_words)
-        return next(i for i in range(len(self.words)) if self.words[i:i + n] == self.phrase_words)
-
-
-#: Families of licences, recognised by name alone.
-FAMILIES = (
-    Notice("gpl", "this work is licensed under the gnu general public license", "gnu general public license"),
-    Notice("apache", "licensed under the apache license", "apache license"),
-    Notice("cc-by", "licensed under cc by", "cc by"),
-    Notice("mit", "released under the mit license", "mit license"),
-)
-NOTICES = (
-    *FAMILIES,
-    Notice("gpl-3.0", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
-    Notice("gpl-2.0", "licensed under the gnu general public license version 2", "gnu general public license version 2"),
-    Notice("lgpl", "licensed under the gnu lesser general public license", "gnu lesser general public license"),
-    Notice("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2 0"),
-    Notice("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
-    Notice("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
-    Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy", "permission is hereby granted free of charge"),
-    Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
-           "redistribution and use in source and binary forms"),
-    Notice("mpl", "subject to the terms of the mozilla public license version 2 0", "mozilla public license"),
-)
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Words by which a notice's later phrases may stand off their place, for numbering and small edits.
+SLACK = 12
+#: Words of each opening phrase, rarest first, whose places are looked up.
+INDEXED_WORDS = 4
 
 
 def words_of(text: str) -> Column:
@@ -74,45 +34,81 @@ def word_weights(docs: DataFrame, notices: Sequence[Notice], text: str = "text")
     return {w: math.log(1 + (1 + total) / (1 + found.get(w, 0))) for w in known}
 
 
+def word_map(values: dict[str, object]) -> Column:
+    """A constant map from words to values."""
+    return F.create_map(*(F.lit(x) for pair in values.items() for x in pair))
+
+
+def rare_words(weights: dict[str, float], indexed: Sequence[str]) -> Column:
+    """A text's licence words with their places, best first: array of (weight, word, places).
+
+    A word weighs its inverse document frequency, shared among its places in this text.
+    """
+    placed = F.transform(F.array_distinct(F.col("licence words")["word"]), lambda w: F.struct(
+        w.alias("word"), F.filter("licence words", lambda h: h["word"] == w)["at"].alias("places")))
+    idf = word_map({w: weights[w] for w in indexed})
+    return F.sort_array(F.transform(placed, lambda h: F.struct(
+        (idf[h["word"]] / F.size(h["places"])).alias("weight"), h["word"].alias("word"), h["places"].alias("places"))), asc=False)
+
+
 def notice_places(notice: Notice, weights: dict[str, float]) -> Column:
     """Where ``notice`` is found: array of (label, phrase, start, score).
 
-    Each of the phrase's two rarest words says where the phrase would begin.  Places on which both
-    agree are compared with the whole phrase.  The score is the share of the notice's weight that
-    stands around it in the right order.
+    The text's two best words of the opening phrase each say where the phrase would begin.  Where both
+    agree, the phrase is compared in full, and the later phrases must follow within SLACK words of their
+    place.  The score is the share of the notice's weight that stands around it.
     """
-    phrase = notice.phrase_words
-    rare = sorted(range(len(phrase)), key=lambda i: -weights[phrase[i]])[:2]
+    (opening_at, opening), *later = notice.placed_phrases
+    postings = word_map({w: [i for i, other in enumerate(opening) if other == w] for w in dict.fromkeys(opening)})
+    own = F.filter("rare words", lambda h: h["word"].isin(opening))
+
+    def starts(hit: Column) -> Column:
+        return F.flatten(F.transform(postings[hit["word"]], lambda i: F.transform(hit["places"], lambda at: at - i)))
+
+    def stands(phrase: list[str], at: Column) -> Column:
+        return (at >= 0) & (F.slice("words", F.greatest(at, F.lit(0)) + 1, len(phrase)) == F.lit(phrase))
+
+    def follows(phrase: list[str], place: Column) -> Column:
+        return F.exists(F.sequence(place - SLACK, place + SLACK), lambda at: stands(phrase, at))
 
-    def starts(i: int) -> Column:
-        return F.transform(F.filter("rare words", lambda h: h["word"] == phrase[i]), lambda h: h["at"] - i)
+    def complete(start: Column) -> Column:
+        found = stands(opening, start)
+        for at, phrase in later:
+            found &= follows(phrase, start + (at - opening_at))
+        return found
 
-    agreed = F.filter(F.array_intersect(*map(starts, rare)), lambda s: (s >= 0) & (F.slice("words", s + 1, len(phrase)) == F.lit(phrase)))
-    total = sum(weights[w] for w in notice.words)
+    known = {w: weights[w] for w in notice.words}
+    shares = word_map({w: weight / sum(known.values()) for w, weight in known.items()})
 
     def score(start: Column) -> Column:
-        aligned = [F.when(F.get("words", start + (i - notice.phrase_at)) == w, weights[w]).otherwise(0.0) for i, w in enumerate(notice.words)]
-        return F.least(F.lit(1.0), sum(aligned[1:], aligned[0]) / total)
+        first = F.greatest(start - (opening_at + SLACK), F.lit(0))
+        around = F.array_intersect(F.slice("words", first + 1, len(notice.words) + 2 * SLACK), F.lit(list(known)))
+        return F.least(F.lit(1.0), F.aggregate(around, F.lit(0.0), lambda total, w: total + shares[w]))
 
-    return F.transform(agreed, lambda s: F.struct(
-        F.lit(notice.label).alias("label"), F.lit(notice.phrase).alias("phrase"), s.alias("start"), score(s).alias("score")))
+    agreed = F.array_intersect(starts(F.get(own, F.lit(0))), starts(F.coalesce(F.get(own, F.lit(1)), F.get(own, F.lit(0)))))
+    return F.transform(F.filter(agreed, complete), lambda s: F.struct(
+        F.lit(notice.label).alias("label"), F.lit(notice.phrases[0]).alias("phrase"), s.alias("start"), score(s).alias("score")))
 
 
 def find_notices(docs: DataFrame, notices: Sequence[Notice] = NOTICES, text: str = "text") -> DataFrame:
     """``docs`` with ``n_words`` and ``notices``, an array of (label, phrase, start, score).
 
-    ``start`` counts words from 0.  Only texts that hold a rare licence word are searched by place.  A
-    null or empty text has no words and no notices.  Input columns of the two names are replaced.
+    ``start`` counts words from 0.  Only texts that hold the rarest word of some opening phrase are searched
+    by place.  A null or empty text has no words and no notices.  Input columns of the two names are replaced.
     """
     weights = word_weights(docs, notices, text)
-    rare = sorted({w for n in notices for w in sorted(n.phrase_words, key=lambda w: -weights[w])[:2]})
-    docs = docs.drop("n_words", "notices", "words", "rare words")
+    openings = [sorted(set(n.placed_phrases[0][1]), key=lambda w: (-weights[w], w)) for n in notices]
+    rarest = sorted({words[0] for words in openings})
+    indexed = sorted({w for words in openings for w in words[:INDEXED_WORDS]})
+    docs = docs.drop("n_words", "notices", "words", "licence words", "rare words")
     none = F.array().cast("array<struct<label string, phrase string, start int, score double>>")
-    rare_words = F.filter(F.transform("words", lambda w, i: F.struct(w.alias("word"), i.alias("at"))), lambda h: h["word"].isin(rare))
+    placed = F.filter(F.transform("words", lambda w, i: F.struct(w.alias("word"), i.alias("at"))), lambda h: h["word"].isin(indexed))
+    found = F.concat(*(F.coalesce(notice_places(n, weights), none) for n in notices))
     return (docs.withColumn("words", words_of(text))
-            .withColumn("rare words", F.when(F.arrays_overlap("words", F.lit(rare)), rare_words))
+            .withColumn("licence words", F.when(F.arrays_overlap("words", F.lit(rarest)), placed))
+            .withColumn("rare words", rare_words(weights, indexed))
             .select(*(F.col(f"`{c}`") for c in docs.columns), F.size("words").cast("long").alias("n_words"),
-                    F.when(F.size("rare words") > 0, F.concat(*(notice_places(n, weights) for n in notices))).otherwise(none).alias("notices")))
+                    F.when(F.size("rare words") > 0, found).otherwise(none).alias("notices")))
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +117,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per document: doc_id, n_words; places of the four licence families' names (n_base, first_word,
     last_word, base_labels); labels (all licences found) and score (the best notice's).
     """
-    families = [n.phrase for n in FAMILIES]
+    families = [n.phrases[0] for n in FAMILIES]
     found = find_notices(read_documents(spark, data_dir).select("doc_id", "text"))
     named = found.withColumn("named", F.filter("notices", lambda n: n["phrase"].isin(families)))
 
