@@ -13,7 +13,7 @@ import uuid
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -112,15 +112,22 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     ordered.mapInArrow(run, schema).write.parquet(path)
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """The documents of token files: key, start (ids of all documents before it), n_tokens, and ids.
+def segment_tokens() -> Column:
+    """Number of tokens in a segment."""
+    return F.aggregate("counts", F.lit(0).cast("long"), lambda total, n: total + n)
 
-    The first token of each part comes from the token counts of the parts, one row per written file.
-    """
-    segments = spark.read.parquet(path)
-    parts = segments.groupBy("part").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, n: a + n)).alias("tokens"))
+
+def first_tokens(segments: DataFrame) -> DataFrame:
+    """For each part, the tokens of all parts before it: part, first.  One row per written file."""
+    parts = segments.groupBy("part").agg(F.sum(segment_tokens()).alias("tokens"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = parts.select("part", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("first"))
+    return parts.select("part", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("first"))
+
+
+def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+    """The documents of token files: key, start (ids of all documents before it), n_tokens, and ids."""
+    segments = spark.read.parquet(path)
+    firsts = first_tokens(segments)
     schema = T.StructType([T.StructField("key", segments.schema["keys"].dataType.elementType),
                            *T.StructType.fromDDL("part int, start long, n_tokens long, ids binary").fields])
     arrow = to_arrow_schema(schema)
@@ -143,6 +150,31 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return documents.join(F.broadcast(firsts), "part").select("key", (F.col("start") + F.col("first")).alias("start"), "n_tokens", "ids")
 
 
+def read_tokens(spark: SparkSession, path: str, positions: DataFrame, position: str = "position") -> DataFrame:
+    """Single tokens of token files: position and token, one row per distinct position asked for.
+
+    Positions count from 0 over all documents; null ones and those outside the files give no row.  Each
+    token is read from its place in its segment, whose other tokens are not decoded.
+    """
+    segments = spark.read.parquet(path)
+    spans = (segments.select("part", "start", segment_tokens().alias("tokens")).join(first_tokens(segments), "part")
+             .withColumn("from", F.col("first") + F.col("start")).withColumn("to", F.col("from") + F.col("tokens")))
+    shelves = F.explode(F.sequence(F.floor(F.col("from") / SEGMENT_TOKENS), F.floor((F.col("to") - 1) / SEGMENT_TOKENS)))
+    asked = positions.select(F.col(f"`{position}`").cast("long").alias("position")).distinct()
+    wanted = (asked.withColumn("shelf", F.floor(F.col("position") / SEGMENT_TOKENS)).join(spans.withColumn("shelf", shelves), "shelf")
+              .where((F.col("position") >= F.col("from")) & (F.col("position") < F.col("to")))
+              .groupBy("part", "start", "from").agg(F.collect_list("position").alias("positions")))  # at most a segment's tokens
+
+    def run(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                tokens = [token_at(row["levels"], at - row["from"]) for at in row["positions"]]
+                yield pa.RecordBatch.from_arrays([pa.array(row["positions"], pa.int64()), pa.array(tokens, pa.int64())], ["position", "token"])
+
+    found = segments.select("part", "start", "levels").join(wanted, ["part", "start"])
+    return found.select("from", "positions", "levels").mapInArrow(run, "position long, token long")
+
+
 def document_token_files(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Writes all documents to token files in the shared checkpoint folder and reads them back.
 

@@ -11,10 +11,13 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from flowlens.llm import token_files
 from flowlens.llm.encoding import encoding_round_trip, tokenizer_file
 from flowlens.llm.packing import pack, pack_documents, packed_documents, sequence_rooms
 from flowlens.llm.text_encoder import TextEncoder, packed, read_tokenizer
-from flowlens.llm.token_files import document_token_files, from_levels, read_token_files, to_levels, token_at, write_token_files
+from flowlens.llm.token_files import (
+    document_token_files, from_levels, read_token_files, read_tokens, to_levels, token_at, write_token_files,
+)
 
 # Made up for the test: white space of every kind, special tokens, scripts, long runs.
 ODD_TEXTS = ["", " ", "\n\n  a  b\t c \x1c\x1d x\x85y \xa0 z", "don't I'LL <|endoftext|>x <|startoftext|> ", "ΣΑΣ İstanbul ß ﬁ é́ 日本語 🙂 ½",
@@ -61,6 +64,19 @@ def test_token_files_of_documents(spark, sf0001):
         start += len(ids)
 
 
+def test_single_tokens_equal_decoded_files(spark, sf0001, scratch, monkeypatch):
+    monkeypatch.setattr(token_files, "SEGMENT_TOKENS", 5000)
+    docs = spark.read.parquet(os.path.join(sf0001, "documents.parquet")).repartition(4)
+    write_token_files(docs, f"{scratch}/tokens", tokenizer_file("word_bpe_49k.json"), end_id=2)
+    assert spark.read.parquet(f"{scratch}/tokens").count() > 8
+    ids = np.frombuffer(b"".join(r["ids"] for r in read_token_files(spark, f"{scratch}/tokens").orderBy("start").collect()), "<u4")
+    asked = [0, 0, len(ids) - 1, len(ids), -1, None, *range(3, len(ids), 97)]
+    positions = spark.createDataFrame([(at, "mine") for at in asked], "position long, token string")
+    found = [tuple(r) for r in read_tokens(spark, f"{scratch}/tokens", positions).collect()]
+    assert sorted(found) == [(at, ids[at]) for at in sorted({at for at in asked if at is not None and 0 <= at < len(ids)})]
+    assert read_tokens(spark, f"{scratch}/tokens", positions.limit(0)).count() == 0
+
+
 def test_token_files_of_odd_rows(spark, scratch):
     docs = spark.createDataFrame([(3, None, "x"), (None, "a b", "y"), (1, "", None), (1, "", None)], "doc_id long, text string, part string")
     write_token_files(docs, f"{scratch}/tokens", tokenizer_file("word_bpe_49k.json"), end_id=2)
