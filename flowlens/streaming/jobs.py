@@ -133,6 +133,16 @@ def stream_windowed_attack_counts(spark: SparkSession, data_dir: str) -> DataFra
 
 # ---------------------------------------------------------------- review upsert
 
+#: Batches after which a stream compacts the table it keeps up to date.
+COMPACT_EVERY = 100
+
+
+def merge_batch(table: str, rows: DataFrame, keys: list[str], order: list[str], batch_id: int) -> None:
+    """Merge one batch into a keep-the-latest table, and compact the table now and then."""
+    upsert.upsert_latest(rows.sparkSession, table, rows, keys, order, str(batch_id))
+    if (batch_id + 1) % COMPACT_EVERY == 0:
+        upsert.compact(rows.sparkSession, table, keys, order)
+
 
 def run_review_upsert(reviews: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Merge each batch of arriving reviews into the table of verdicts at ``table``.
@@ -141,8 +151,7 @@ def run_review_upsert(reviews: DataFrame, table: str, checkpoint: str, available
     review arriving later loses, and a replayed batch changes nothing.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert.upsert_latest(batch.sparkSession, table, ingest.usable_reviews(batch), ingest.LABEL_KEYS,
-                             ingest.LABEL_ORDER, str(batch_id))
+        merge_batch(table, ingest.usable_reviews(batch), ingest.LABEL_KEYS, ingest.LABEL_ORDER, batch_id)
 
     query = _start(reviews.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint),
                    available_now)
@@ -195,8 +204,7 @@ SCORE_COLUMNS = ["flow_id", "detector", "scored_at", "score_id", "p_attack", "pr
 def run_latest_scores(scores: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep the latest score per (flow_id, detector) in ``table`` as messages arrive."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert.upsert_latest(batch.sparkSession, table, batch.select(*SCORE_COLUMNS), SCORE_KEYS, SCORE_ORDER,
-                             str(batch_id))
+        merge_batch(table, batch.select(*SCORE_COLUMNS), SCORE_KEYS, SCORE_ORDER, batch_id)
 
     query = _start(scores.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint),
                    available_now)
