@@ -269,70 +269,73 @@ def _grouped(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
     return df.withColumn("_all", F.lit(0)), ["_all"]
 
 
-def exact_quantiles(values: DataFrame, keys: Sequence[str], probs: Sequence[float]) -> DataFrame:
-    """Exact quantiles per group, linearly interpolated at 0-based position p * (n - 1).
-
-    ``values`` holds one row per group and distinct non-NULL value ``x`` with its
-    row count ``w`` (materialised by the caller).  Running counts over the values
-    in ascending order come from balanced range partitions, so no task holds a
-    whole group; the two values around each position are then picked by an
-    equi-join on the group with the small table of wanted ranks.
+def exact_quantiles(rows: DataFrame, key: str, probs: Sequence[float], margin: float = 0.0004,
+                    accuracy: int = 10_000) -> DataFrame:
+    """Exact quantiles q0, q1, ... per group, linearly interpolated at 0-based position p * (n - 1).
+
+    ``rows`` holds non-NULL values ``x``, each standing for ``w`` rows.  A first pass keeps one bounded sketch per
+    group, which names a narrow range of values around every quantile: those between the shares p - ``margin`` and
+    p + ``margin``.  A second pass keeps the distinct values within these ranges.  Rows outside are counted at the
+    nearest edge below them, so ranks stay exact while only a small share of the values is shuffled and put in order.
+    Should a range miss its quantile, wider ones are tried.  Groups of up to ``accuracy`` rows are kept whole.
     """
-    keys = list(keys)
-    as_scores = values.select(*keys, (-F.col("x")).alias("score"), F.col("w").alias("pos"),
-                              F.lit(0).cast("bigint").alias("neg"))
-    cum = cumulative_counts(as_scores, keys)
-    ranked = cum.select(*keys, (-F.col("score")).alias("x"),
-                        (F.col("cum_pos") - F.col("pos")).alias("below"), F.col("cum_pos").alias("upto"))
-    totals = values.groupBy(*keys).agg(F.sum("w").alias("n"))
-    wanted = []
-    for i, p in enumerate(probs):
-        h = F.lit(float(p)) * (F.col("n") - 1)
-        wanted += [F.struct(F.lit(i).alias("q"), F.lit(0).alias("side"), F.floor(h).alias("r"), h.alias("h")),
-                   F.struct(F.lit(i).alias("q"), F.lit(1).alias("side"), F.ceil(h).alias("r"), h.alias("h"))]
-    ranks = totals.select(*keys, F.inline(F.array(*wanted)))
-    picked = (attach_small(ranked, ranks, keys)
-              .where((F.col("below") <= F.col("r")) & (F.col("r") < F.col("upto"))))
-    per_q = picked.groupBy(*keys, "q").agg(
-        F.max(F.when(F.col("side") == 0, F.col("x"))).alias("x_lo"),
-        F.max(F.when(F.col("side") == 1, F.col("x"))).alias("x_hi"),
-        F.max(F.col("h") - F.floor(F.col("h"))).alias("frac"))
-    value = F.col("x_lo") + F.col("frac") * (F.col("x_hi") - F.col("x_lo"))
-    return per_q.groupBy(*keys).agg(*[
-        F.max(F.when(F.col("q") == i, value)).alias(f"q{i}") for i in range(len(probs))])
+    k, x = len(probs), F.col("x")
+    while True:
+        shares = [max(0.0, p - margin) for p in probs] + [min(1.0, p + margin) for p in probs]
+        sketched = F.percentile_approx(x, F.array(*map(F.lit, shares)), accuracy)
+        whole = F.array(*[F.min(x)] * k, *[F.max(x)] * k)
+        edges = rows.groupBy(key).agg(F.min(x).alias("_lowest"),
+                                      F.when(F.count(x) <= accuracy, whole).otherwise(sketched).alias("_edges"))
+        ranges = [(F.col("_edges")[i], F.col("_edges")[i + k]) for i in range(k)]
+        place = F.greatest("_lowest", *[F.when(x >= high, high) for _, high in ranges])
+        for low, high in ranges:
+            place = F.when(x.between(low, high), x).otherwise(place)
+        placed = attach_small(rows, edges, [key]).withColumn("_place", place)
+        counts = placed.groupBy(key, (-F.col("_place")).alias("score")).agg(
+            F.sum("w").alias("pos"), F.sum(F.when(x == F.col("_place"), F.col("w")).otherwise(0)).alias("neg"))
+        ranked = cumulative_counts(counts, [key]).withColumn("below", F.col("cum_pos") - F.col("pos"))
+        wanted = []
+        for i, p in enumerate(probs):
+            h = F.lit(float(p)) * (F.col("n") - 1)
+            wanted += [F.struct(F.lit(i).alias("q"), F.lit(side).alias("side"), r.alias("r"), (h - F.floor(h)).alias("part"))
+                       for side, r in enumerate((F.floor(h), F.ceil(h)))]
+        ranks = ranked.groupBy(key).agg(F.sum("pos").alias("n")).select(key, F.inline(F.array(*wanted)))
+        picked = (attach_small(ranked, ranks, [key]).where((F.col("below") <= F.col("r")) & (F.col("r") < F.col("cum_pos")))
+                  .withColumn("known", F.col("r") < F.col("below") + F.col("neg")))
+
+        def value(i: int) -> Column:
+            low, high = (F.max(F.when((F.col("q") == i) & (F.col("side") == side), -F.col("score"))) for side in (0, 1))
+            return low + F.max(F.when(F.col("q") == i, F.col("part"))) * (high - low)
+
+        found = materialize(picked.groupBy(key).agg(F.bool_and("known").alias("known"), *[value(i).alias(f"q{i}") for i in range(k)]))
+        if found.where("not known").isEmpty():
+            return found.drop("known")
+        margin = 10 * margin + 1 / accuracy
 
 
 def box_stats(df: DataFrame, col: str, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """Quartiles (linear interpolation), whiskers and outlier count per group.
 
-    The column is read once into a materialised table of distinct (group, value,
-    rows), pre-aggregated in every task.  Exact quartiles come from running counts
-    over those values (``exact_quantiles``); whiskers and outliers are conditional
-    min, max and sum over the same table with each group's fences attached.
+    Three passes read the column: two for the exact quartiles (``exact_quantiles``), and one for the whiskers and
+    outliers, as conditional min, max and sum with each group's fences attached.  No pass shuffles all values.
+    A group without values has its row too, as has an empty table without ``by``.
     ``weight`` names a column of row counts when ``df`` is aggregated already.
     """
-    data, keys = _grouped(df.select(*by, F.col(col).cast("double").alias("x"), _row_count(weight).alias("w")), by)
-    if not by:  # the one group has its row without values too
-        data = data.union(df.sparkSession.createDataFrame([(None, 0, 0)], "x double, w int, _all int"))
-    values = materialize(data.groupBy(*keys, "x").agg(F.sum("w").alias("w")))
-    present = values.where(F.col("x").isNotNull())
-    groups = values.groupBy(*keys).agg(F.sum(F.when(F.col("x").isNotNull(), F.col("w")).otherwise(0)).alias("n"))
-    quart = exact_quantiles(present, keys, (0.25, 0.5, 0.75)).select(
-        *keys, F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
-    quart = quart.withColumn("iqr", F.col("q3") - F.col("q1"))
-    fences = quart.select(*keys, (F.col("q1") - 1.5 * F.col("iqr")).alias("lo"),
-                          (F.col("q3") + 1.5 * F.col("iqr")).alias("hi"))
-    marked = attach_small(present, fences, keys)
-    tails = marked.groupBy(*keys).agg(
-        F.min(F.when(F.col("x") >= F.col("lo"), F.col("x"))).alias("lower_whisker"),
-        F.max(F.when(F.col("x") <= F.col("hi"), F.col("x"))).alias("upper_whisker"),
-        F.sum(F.when((F.col("x") < F.col("lo")) | (F.col("x") > F.col("hi")), F.col("w")).otherwise(0))
-        .alias("outliers"))
-    out = groups.join(quart, keys, "left").join(tails, keys, "left")
-    out = out.withColumn("outliers", F.when(F.col("n") > 0, F.coalesce(F.col("outliers"), F.lit(0))))
-    cols = [*by, F.col("n").cast("bigint").alias("n"), "q1", "median", "q3", "iqr", "lower_whisker",
-            "upper_whisker", F.col("outliers").cast("bigint").alias("outliers")]
-    return out.select(*cols)
+    group = F.struct(*by) if by else F.struct(F.lit(0))
+    rows = df.select(group.alias("_group"), F.col(col).cast("double").alias("x"), _row_count(weight).alias("w"))
+    if not by:
+        rows = rows.union(df.sparkSession.range(1).select(group, F.lit(None).cast("double"), F.lit(0)))
+    x, w = F.col("x"), F.col("w")
+    quart = exact_quantiles(rows.where(x.isNotNull()), "_group", (0.25, 0.5, 0.75), 1.0 if weight else 0.0004).select(
+        "_group", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"), (F.col("q2") - F.col("q0")).alias("iqr"))
+    low, high = F.col("q1") - 1.5 * F.col("iqr"), F.col("q3") + 1.5 * F.col("iqr")
+    stats = attach_small(rows, quart, ["_group"], "left").groupBy("_group", "q1", "median", "q3", "iqr").agg(
+        F.sum(F.when(x.isNotNull(), w).otherwise(0)).alias("n"),
+        F.min(F.when(x >= low, x)).alias("lower_whisker"), F.max(F.when(x <= high, x)).alias("upper_whisker"),
+        F.sum(F.when((x < low) | (x > high), w).otherwise(0)).alias("outliers"))
+    return stats.select(*[F.col("_group")[b].alias(b) for b in by], F.col("n").cast("bigint").alias("n"),
+                        "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker",
+                        F.when(F.col("n") > 0, F.col("outliers").cast("bigint")).alias("outliers"))
 
 
 def kernel_density(df: DataFrame, col: str, by: Sequence[str] = (), grid: int = 100,

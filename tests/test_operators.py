@@ -267,6 +267,26 @@ def test_box_stats_match_numpy_per_group(spark):
         assert r.outliers == int(((v < lo) | (v > hi)).sum())
 
 
+def test_quantiles_are_exact_however_narrow_the_first_ranges(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(11)
+    groups = {"wide": rng.lognormal(0, 8, 4000), "ties": rng.integers(0, 3, 3000).astype(float), "few": np.array([3.0, 1.0, 2.0, 9.0])}
+    rows = [(g, float(v), 1) for g, vs in groups.items() for v in vs]
+    df = spark.createDataFrame(rows, "g string, x double, w int").repartition(6)
+    probs = (0.0, 0.25, 0.5, 0.999, 1.0)
+    for margin in (0.03, 0.0):  # ranges without width miss their quantile at first
+        got = {r.g: r for r in profiling.exact_quantiles(df, "g", probs, margin, accuracy=100).collect()}
+        for g, vs in groups.items():
+            assert [got[g][f"q{i}"] for i in range(5)] == pytest.approx(list(np.quantile(vs, probs)), rel=1e-12), (margin, g)
+
+
+def test_box_stats_of_a_null_group(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 3.0), ("a", 5.0)], "g string, x double")
+    got = {r.g: (r.n, r.median) for r in profiling.box_stats(df, "x", by=["g"]).collect()}
+    assert got == {None: (2, 2.0), "a": (1, 5.0)}
+
+
 def test_density_matches_numpy_for_discrete_and_continuous(spark):
     import numpy as np
 
