@@ -7,12 +7,14 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.llm.shingles import shingle_set
+from flowlens.llm.shingles import mixed, shingle_set
 from flowlens.llm.texts import read_documents, with_text_columns
+from flowlens.workspace import materialize
 
 #: Labelled documents that the word list is learnt from, about; a larger table is sampled by id.
 LABELLED_DOCUMENTS = 200_000
@@ -24,6 +26,10 @@ CAUTION = 1.64
 DRIFT = 0.5
 #: Distinct words that a task counts before it hands the counts on.
 COUNTED_WORDS = 300_000
+#: Each number puts the shingles into another order, to compare documents by the first one.
+ORDERS = np.arange(1, 9, dtype=np.uint64)
+#: Parts of a document in which near copies share its weight.
+PARTS = 1_000_000
 #: ASCII letters in lower case, everything else in ASCII as a space.
 PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
@@ -80,21 +86,27 @@ def toxicity(words: Sequence[bytes], model: ToxicWords) -> tuple[float, list[tup
     return math.exp(-expected * math.exp(-best)) * -math.expm1(-best), significant
 
 
-def one_of_similar(labelled: DataFrame, text: str, toxic: str) -> DataFrame:
-    """Text and label of one document for each smallest shingle, which most near copies share.
+def with_shares(labelled: DataFrame) -> DataFrame:
+    """``text``, ``toxic`` and ``share`` of each document with words: PARTS, divided among the documents like it.
 
-    Otherwise the words of a much copied document would seem to mark its label.
+    Near copies so count as about one document together; otherwise the words of a much copied one would seem to
+    mark its label.  Two documents begin with the same shingle in as many of the ORDERS as they are similar, on
+    average.  A share is the mean over the orders of one over the number of documents with the same beginning, so
+    documents that merely have a passage in common keep most of their weight.
     """
-    def smallest(texts):
-        return [[int(s[0]) >> 1 if len(s := shingle_set(t)) else None for t in texts]]
+    def beginnings(texts):
+        return [[[int(mixed(s ^ order).min()) >> 1 for order in ORDERS] if len(s := shingle_set(t)) else None for t in texts]]
 
-    marked = with_text_columns(labelled, smallest, "smallest long", text, carry=[text, toxic])
-    one = marked.groupBy("smallest").agg(F.min(F.struct(text, toxic)).alias("one"))
-    return one.select("one.*")
+    marked = with_text_columns(labelled.select("text", "toxic"), beginnings, "beginnings array<long>").where("beginnings is not null")
+    alike = materialize(marked.groupBy("beginnings").agg(F.count("*").alias("n")))
+    each = alike.select("beginnings", "n", F.posexplode("beginnings").alias("order", "first"))
+    crowds = each.groupBy("order", "first").agg(F.sum("n").alias("crowd"))
+    share = F.ceil(PARTS * F.avg(1 / F.col("crowd"))).alias("share")
+    return marked.join(each.join(crowds, ["order", "first"]).groupBy("beginnings").agg(share), "beginnings").drop("beginnings")
 
 
-def word_counts(labelled: DataFrame, text: str, toxic: str) -> DataFrame:
-    """Number of toxic and of clean documents with each word: word, toxic, clean."""
+def word_counts(labelled: DataFrame) -> DataFrame:
+    """Shares of the toxic and of the clean documents with each word, added up: word, toxic, clean."""
     schema = "word binary, toxic long, clean long"
 
     def batch(counts) -> pa.RecordBatch:
@@ -105,15 +117,15 @@ def word_counts(labelled: DataFrame, text: str, toxic: str) -> DataFrame:
     def count(batches):
         counts: dict[bytes, list[int]] = defaultdict(lambda: [0, 0])
         for part in batches:
-            for content, label in zip(*(c.to_pylist() for c in part.columns), strict=True):
+            for content, label, share in zip(*(c.to_pylist() for c in part.columns), strict=True):
                 for word in set(plain_words(content)):
-                    counts[word][label] += 1
+                    counts[word][label] += share
                 if len(counts) >= COUNTED_WORDS:
                     yield batch(counts)
                     counts.clear()
         yield batch(counts)
 
-    return (labelled.select(F.col(text), (F.col(toxic) == 1).cast("int")).mapInArrow(count, schema)
+    return (labelled.select("text", "toxic", "share").mapInArrow(count, schema)
             .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
 
 
@@ -125,17 +137,18 @@ def learn_toxic_words(labelled: DataFrame, text: str = "text", toxic: str = "tox
     asks for a minimal share of all words, which bounds their number whatever the vocabulary.  Without
     toxic or clean documents no word is toxic.
     """
-    labelled = labelled.where(F.col(toxic).isNotNull())
-    labelled = one_of_similar(labelled, text, toxic).persist()
-    counts = word_counts(labelled, text, toxic).persist()
+    labelled = labelled.where(F.col(toxic).isNotNull()).select(F.col(text).alias("text"), (F.col(toxic) == 1).cast("int").alias("toxic"))
+    labelled = with_shares(labelled).persist()
+    counts = word_counts(labelled).persist()
     sums = counts.agg(F.sum("toxic"), F.sum("clean")).first()
-    n_toxic, n_clean = (v or 0 for v in sums)
+    n_toxic, n_clean = ((v or 0) / PARTS for v in sums)
     if not n_toxic or not n_clean:
         labelled.unpersist()
         counts.unpersist()
         return ToxicWords({}, 1.0)
-    prior = PRIOR_WORDS * (F.col("toxic") + F.col("clean")) / (n_toxic + n_clean)
-    hot, cold = F.col("toxic") + prior, F.col("clean") + prior
+    hot, cold = F.col("toxic") / PARTS, F.col("clean") / PARTS
+    prior = PRIOR_WORDS * (hot + cold) / (n_toxic + n_clean)
+    hot, cold = hot + prior, cold + prior
     odds = F.log(hot / (n_toxic + PRIOR_WORDS - hot)) - F.log(cold / (n_clean + PRIOR_WORDS - cold))
     kept = counts.select("word", (odds - CAUTION * F.sqrt(1 / hot + 1 / cold)).alias("weight")).where("weight > 0").collect()
     counts.unpersist()
@@ -148,8 +161,8 @@ def learn_toxic_words(labelled: DataFrame, text: str = "text", toxic: str = "tox
             scaled.append(len(words) * math.exp(-best))
         return [scaled]
 
-    clean = with_text_columns(labelled.where(F.col(toxic) == 0), rarity, "scaled double", text, carry=[])
-    mean = clean.agg(F.avg("scaled")).first()[0]
+    clean = with_text_columns(labelled.where("toxic = 0"), rarity, "scaled double", carry=["share"])
+    mean = clean.agg(F.sum(F.col("scaled") * F.col("share")) / F.sum("share")).first()[0]
     labelled.unpersist()
     return ToxicWords(weights, 1 / max(mean or 1.0, 1.0))
 

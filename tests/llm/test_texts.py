@@ -20,7 +20,7 @@ from flowlens.llm.personal_data import find_personal_data, known_forms, learn_pa
 from flowlens.llm.quality import RULES, TextMeasures, apply_rules, quality_verdicts
 from flowlens.llm.sharding import assign_shards, jump_hash
 from flowlens.llm.similar_texts import metric_links, similar_documents, similar_groups, spanning_links
-from flowlens.llm.toxicity import ToxicWords, learn_toxic_words, passages, score_toxicity, toxic_documents
+from flowlens.llm.toxicity import PARTS, ToxicWords, learn_toxic_words, passages, score_toxicity, toxic_documents, with_shares
 
 SCHEMA = "doc_id long, text string, kept string, Score int, spans int"
 
@@ -310,6 +310,19 @@ def test_toxicity_on_held_out_labels(spark, sf001, data_root):
     assert np.mean(caught) > 0.85 and sum(caught) > 0.8 * sum(r["toxic"] for r in rows)
 
 
+def test_copies_share_the_weight_of_one_document(spark):
+    """The texts are made up of numbered words: one copied text, and many that have only a passage in common."""
+    copied = " ".join(f"copy{i}" for i in range(100))
+    passage = " ".join(f"common{i}" for i in range(30))
+    rows = [(f"{copied} end{i}", 1) for i in range(50)]
+    rows += [(f"{passage} " + " ".join(f"own{i}x{k}" for k in range(100)), 0) for i in range(50)]
+    rows += [(None, 0), ("", 1), ("alone", 0)]
+    shares = {r["text"]: r["share"] / PARTS for r in with_shares(spark.createDataFrame(rows, "text string, toxic int")).collect()}
+    assert len(shares) == 101 and shares["alone"] == 1
+    assert sum(v for t, v in shares.items() if t.startswith("copy")) < 5
+    assert sum(v for t, v in shares.items() if t.startswith("common")) > 25
+
+
 def test_toxicity_of_odd_rows(spark):
     rows = score_toxicity(odd_docs(spark, ["", "fine bad BAD day", "fine day"]), ToxicWords({b"bad": 6.0}, 0.01)).collect()
     scores = {r["doc_id"]: r["score"] for r in rows}
