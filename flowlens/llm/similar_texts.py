@@ -119,19 +119,24 @@ def candidate_edges(sketches: DataFrame) -> DataFrame:
 
     Two linked documents share at least a known number of sketch hashes.  So they still share one after
     each has dropped its most frequent hashes, one fewer than that number.  All documents that keep a hash
-    are connected through the smallest of them.
+    are connected through the smallest of them, its hub.  A document has many hubs, which near copies share, so it
+    is connected with the smallest one only, and its other hubs with that.
+
+    Spark takes an array for a single value when it estimates sizes.  So it must be told not to broadcast hashes.
     """
     hashes = sketches.select("id", "n_shingles", F.size("sketch").alias("size"), F.explode("sketch").alias("hash"))
     frequent = hashes.groupBy("hash").agg(F.count("*").alias("documents")).where("documents > 1")
     least = F.when(100 * SKETCH >= 125 * F.col("n_shingles"), F.ceil(F.col("n_shingles") * LINK / 100)).otherwise(SHARED)
     own = Window.partitionBy("id")
-    kept = (hashes.join(frequent, "hash")
+    kept = (hashes.join(frequent.hint("merge"), "hash")
             .withColumns({"rank": F.row_number().over(own.orderBy("documents", "hash")), "common": F.count("*").over(own)})
             .where(F.col("size") - F.col("common") + F.col("rank") <= F.col("size") - least + 1)
             .select("hash", "id"))
     kept = materialize(kept)
     hubs = kept.groupBy("hash").agg(F.min("id").alias("hub"), F.count("*").alias("documents")).where("documents > 1")
-    return kept.join(hubs, "hash").where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
+    found = (kept.join(hubs.hint("merge"), "hash").where("id <> hub").groupBy("id")
+             .agg(F.min("hub").alias("b"), F.collect_set("hub").alias("hubs")))
+    return found.select(F.explode(F.array_append("hubs", F.col("id"))).alias("a"), "b").where("a <> b").distinct()
 
 
 def region_sets(docs: DataFrame, regions: DataFrame, key: str, text: str) -> DataFrame:

@@ -19,7 +19,7 @@ from flowlens.llm.licenses import find_notices, license_scan
 from flowlens.llm.personal_data import find_personal_data, known_forms, learn_patterns, redact
 from flowlens.llm.quality import RULES, TextMeasures, apply_rules, quality_verdicts
 from flowlens.llm.sharding import assign_shards, jump_hash
-from flowlens.llm.similar_texts import metric_links, similar_documents, similar_groups, spanning_links
+from flowlens.llm.similar_texts import candidate_edges, metric_links, similar_documents, similar_groups, spanning_links
 from flowlens.llm.toxicity import PARTS, ToxicWords, learn_toxic_words, passages, score_toxicity, toxic_documents, with_shares
 
 SCHEMA = "doc_id long, text string, kept string, Score int, spans int"
@@ -296,6 +296,22 @@ def test_components_of_long_chains(spark):
     assert found == {i: 0 for i in range(31)} | {40: 40, 41: 40, 50: 40}
 
 
+def test_estimated_sizes_do_not_grow_with_the_rounds(spark, capsys):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(60)], "a long, b long")
+    found = connected_components(edges)
+    connected_components(found.selectExpr("node AS a", "component AS b")).explain("cost")
+    assert "sizeInBytes=" in (plan := capsys.readouterr().out) and "E+" not in plan
+
+
+def test_near_copies_are_connected_by_few_edges(spark):
+    texts = changed_copies(random.Random(9), 200, 0.01)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sketches = similar_texts.shingled(docs, "doc_id", "text")
+    edges = candidate_edges(sketches)
+    assert edges.count() < 2 * len(texts)
+    assert {r["component"] for r in connected_components(edges).collect()} == {0}
+
+
 def test_passages_are_the_maximal_segments():
     weights = {b"a": 2.0, b"b": 3.0}
     assert passages(b"x a y b x x x x x x x x a".split(), weights) == [(1, 4, 4.5), (12, 13, 2.0)]
