@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,3 +48,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def write_table(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, whose size on disk Spark knows.
+
+    A checkpoint keeps the size that was estimated for its plan.  For joins that may be a product, so in a loop
+    of joins the digits of that number multiply with every round, until they fill the driver's memory.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/tables/{uuid.uuid4()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
