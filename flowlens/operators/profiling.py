@@ -463,22 +463,16 @@ def chi_square_test(df: DataFrame, a: str, b: str) -> DataFrame:
 def missing_value_profile(df: DataFrame) -> DataFrame:
     """NULL, '-' sentinel and blank (empty or white-space) cells of every column.
 
-    Each row is unpivoted into one flag row per column and the flags are summed
-    per column, pre-aggregated in every task.  Every column has its row, also without any cells.
+    All columns are counted in one row, pre-aggregated in every task, which is then unpivoted.
     """
-    zero = F.lit(0)
-
-    def flags(i: int, f) -> Column:
+    counts, out = [F.count("*").alias("rows")], []
+    for i, f in enumerate(df.schema.fields):
         c = F.col(f"`{f.name}`")
-        text_col = isinstance(f.dataType, T.StringType)
-        return F.struct(F.lit(i + 1).alias("position"), F.lit(f.name).alias("column_name"), F.lit(1).alias("rows"),
-                        c.isNull().cast("int").alias("nul"),
-                        ((c == "-").cast("int") if text_col else zero).alias("dash"),
-                        (c.rlike(r"^\s*$").cast("int") if text_col else zero).alias("blank"))
-
-    long = df.select(F.inline(F.array(*[flags(i, f) for i, f in enumerate(df.schema.fields)])))
-    named = df.sparkSession.createDataFrame([(i + 1, c, 0, 0, 0, 0) for i, c in enumerate(df.columns)], long.schema)
-    return long.union(named).groupBy("position", "column_name").agg(
-        F.sum("rows").alias("rows"), F.sum("nul").cast("bigint").alias("nulls"),
-        F.coalesce(F.sum("dash"), zero).cast("bigint").alias("dashes"),
-        F.coalesce(F.sum("blank"), zero).cast("bigint").alias("blanks")).orderBy("position")
+        dashes = blanks = F.lit(0).cast("bigint")
+        counts.append(F.count(c).alias(f"n{i}"))
+        if isinstance(f.dataType, T.StringType):
+            counts += [F.count_if(c == "-").alias(f"d{i}"), F.count_if(c.rlike(r"^\s*$")).alias(f"b{i}")]
+            dashes, blanks = F.col(f"d{i}"), F.col(f"b{i}")
+        out.append(F.struct(F.lit(i + 1).alias("position"), F.lit(f.name).alias("column_name"), F.col("rows"),
+                            (F.col("rows") - F.col(f"n{i}")).alias("nulls"), dashes.alias("dashes"), blanks.alias("blanks")))
+    return df.agg(*counts).select(F.inline(F.array(*out)))
