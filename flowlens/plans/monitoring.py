@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import vector_to_array
@@ -16,6 +18,8 @@ from flowlens.workspace import job_path, materialize
 #: Numeric inputs compared over time; the two that are times themselves always move.
 COMPARED = [c for c in training.NUMERIC if c not in ("Stime", "Ltime")]
 CLUSTERS = 10
+#: Columns whose values are counted together.  A task holds the distinct values of all of them in its part of the flows.
+COUNTED = 5
 
 
 def compared_weeks(cells: DataFrame, weeks: list) -> DataFrame:
@@ -51,14 +55,15 @@ def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ["week_start", "column_name"]
     found = []
     for names, kind in ((COMPARED, "double"), (training.CATEGORICAL, "string")):
-        counts = materialize(compared_weeks(cells(names, kind), weeks))
+        parts = [compared_weeks(cells(names[i:i + COUNTED], kind), weeks) for i in range(0, len(names), COUNTED)]
+        counts = materialize(reduce(DataFrame.union, parts))
         totals = counts.groupBy(*keys).agg(F.sum("neg").alias("n_before"), F.sum("pos").alias("n_week"))
         if kind == "double":
             curve = evaluation.cumulative_counts(counts, keys).select(*keys, F.col("cum_pos").alias("pos"), F.col("cum_neg").alias("neg"))
             distance = F.max(F.abs(F.try_divide("pos", "n_week") - F.try_divide("neg", "n_before")))
         else:
             curve, distance = counts, F.sum(F.abs(F.try_divide("pos", "n_week") - F.try_divide("neg", "n_before"))) / 2
-        found.append(curve.join(totals, keys).groupBy(*keys, "n_before", "n_week").agg(distance.alias("drift")))
+        found.append(curve.join(F.broadcast(totals), keys).groupBy(*keys, "n_before", "n_week").agg(distance.alias("drift")))
     grid = spark.createDataFrame([(w, c) for w in weeks[1:] for c in columns], "week_start date, column_name string")
     return grid.join(found[0].union(found[1]), keys, "left").na.fill(0, ["n_before", "n_week"])
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from flowlens.plans import alerts, hosts, monitoring, profile, training
+from flowlens.plans import alerts, flows, hosts, monitoring, profile, training
 from flowlens.sources.tables import read_table
 from tests.compare import assert_same_rows, duckdb_rows
 
@@ -110,3 +110,19 @@ def test_numeric_columns_are_discovered(spark, sf0001, scratch):
     assert found["detector_scores", 1, "score_id"] == tuple(ids) and ("detector_scores", 5, "p_attack") not in found
     assert found["flow_records", 3, "a.b"] == (0, None, None) and ("flow_records", 2, "srcip") not in found
     assert found["feature_catalog", 1, "feature_no"] == (49, 1.0, 49.0)
+
+
+def test_drift_does_not_gather_a_column_in_one_task(spark, sf0001, capsys):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        monitoring.feature_drift_report(spark, sf0001).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert capsys.readouterr().out.count("BroadcastHashJoin [week_start") == 2
+
+
+def test_missing_cells_are_counted_before_they_are_listed(spark, sf0001, capsys):
+    flows.null_sentinel_profile(spark, sf0001).explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Generate") < plan.index("Aggregate")
