@@ -31,18 +31,17 @@ from flowlens.workspace import job_path
 # A flow reaching the collector more than this long after its last packet is late.
 LATE_AFTER_SECONDS = 3600
 WINDOW_SECONDS = 600
+#: Bytes of files that a batch reads.  Each batch has a fixed cost, which one file alone may not be worth.
+BATCH_BYTES = 1_000_000_000
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Stream the Parquet table ``name`` of ``data_dir`` (a file or a folder of files).
 
-    ``files_per_batch`` 0 reads all that has arrived as one batch.
+    A batch takes as many of the files that have arrived as ``batch_bytes`` holds, but at least one.
     """
     batch_schema = read_table(spark, data_dir, name).schema
-    stream = spark.readStream.schema(batch_schema).option("basePath", data_dir)
-    if files_per_batch:
-        stream = stream.option("maxFilesPerTrigger", files_per_batch)
-    return (stream
+    return (spark.readStream.schema(batch_schema).option("basePath", data_dir).option("maxBytesPerTrigger", batch_bytes)
             .parquet(f"{data_dir.rstrip('/')}/{name}.parquet*"))
 
 

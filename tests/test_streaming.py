@@ -160,3 +160,12 @@ def test_labels_follow_new_flows(spark, sf0001, scratch):
     assert ingest.review_label_upsert(spark, scratch).count() == len(ids) // 2 + 1
     flows_table.where(F.col("flow_id") > ids[len(ids) // 2]).write.mode("append").parquet(f"{scratch}/flow_records.parquet")
     assert _rows(ingest.review_label_upsert(spark, scratch)) == _rows(ingest.review_label_upsert(spark, sf0001))
+
+
+def test_small_files_share_a_batch(spark, scratch):
+    spark.range(100).repartition(5).write.parquet(f"{scratch}/numbers.parquet")
+    batches = []
+    query = (jobs.read_stream(spark, scratch, "numbers").writeStream.foreachBatch(lambda rows, _: batches.append(rows.count()))
+             .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert batches == [100]
