@@ -85,11 +85,11 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
             return pa.RecordBatch.from_arrays(
                 [pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), arrow, strict=True)], schema=arrow)
 
-        encode = text_encoder(vocabulary.value).encode
+        encode_all = text_encoder(vocabulary.value).encode_all
         for batch in batches:
-            for one, content in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            for one, encoded in zip(batch.column(0).to_pylist(), encode_all(batch.column(1)), strict=True):
                 keys.append(one)
-                ids.append(encode(content or "") + end)
+                ids.append(encoded + end)
                 tokens += len(ids[-1]) // 4
                 if tokens >= BLOCK_TOKENS:
                     yield packed()

@@ -88,7 +88,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches):
-        encode = text_encoder(vocabulary.value).encode
+        encode_all = text_encoder(vocabulary.value).encode_all
         part, start, keys, ids, tokens = TaskContext.get().partitionId(), 0, [], [], 0
 
         def segment() -> pa.RecordBatch:
@@ -97,9 +97,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, arrow, strict=True)], schema=arrow)
 
         for batch in batches:
-            for one, content in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for one, encoded in zip(batch.column(0).to_pylist(), encode_all(batch.column(1)), strict=True):
                 keys.append(one)
-                ids.append(encode(content or "") + end)
+                ids.append(encoded + end)
                 tokens += len(ids[-1]) // 4
                 if tokens >= SEGMENT_TOKENS:
                     yield segment()

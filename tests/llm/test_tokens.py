@@ -8,10 +8,11 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from flowlens.llm import token_files
+from flowlens.llm import text_encoder, token_files
 from flowlens.llm.encoding import encoding_round_trip, tokenizer_file
 from flowlens.llm.packing import pack, pack_documents, packed_documents, sequence_rooms
 from flowlens.llm.text_encoder import TextEncoder, packed, read_tokenizer
@@ -34,6 +35,28 @@ def test_encoder_equals_library(name):
         assert encoder.encode(text) == packed(known.ids), ascii(text[:80])
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_many_texts_at_once_equal_library(name, monkeypatch):
+    monkeypatch.setattr(text_encoder, "BLOCK_BYTES", 5000)
+    described = read_tokenizer(tokenizer_file(name))
+    rng = random.Random(6)
+    # Made up for the test: words of mixed scripts and marks, in texts with and without odd white space.
+    words = ["".join(rng.choices("aabcdeETths'.,!01²éİŉßñ\0日б", k=rng.randint(1, 9))) for _ in range(300)]
+    texts = ODD_TEXTS + [rng.choice(" \n\u3000").join(rng.choices(words, k=rng.randint(0, 40))) for _ in range(800)]
+    known = Tokenizer.from_str(described).encode_batch(texts, add_special_tokens=False)
+    encoded = list(TextEncoder(described).encode_all(pa.array([*texts, None])))
+    assert encoded == [*(packed(k.ids) for k in known), b""]
+
+
+def test_distinct_words_are_encoded_once_a_block(monkeypatch):
+    encoder, calls = TextEncoder(read_tokenizer(tokenizer_file("word_bpe_49k.json"))), []
+    ranks = encoder.ranks
+    monkeypatch.setattr(encoder, "ranks", lambda closed: calls.append(closed) or ranks(closed))
+    texts = [f"alpha beta{k % 7}, gamma" for k in range(500)]
+    assert len(list(encoder.encode_all(pa.array(texts)))) == 500
+    assert len(calls) == 1 and calls[0].count("alpha") == 1
+
+
 def test_round_trip_of_documents(spark, sf0001):
     library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     texts = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(os.path.join(sf0001, "documents.parquet")).collect()}
